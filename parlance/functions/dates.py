@@ -60,7 +60,7 @@ def iso_utc_epoch_seconds(col: Column | str) -> Column:
 
 def local_wall_clock(epoch_seconds: Column, zone: str) -> Column:
     """TIMESTAMP_NTZ wall-clock time in ``zone`` of an epoch-seconds instant."""
-    utc_ntz = F.timestampadd("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    utc_ntz = F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz)
 
 

@@ -8,27 +8,50 @@ so the returned rows are exactly what later runs and readers see.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parlance.operators.history import date_range_replace, read_history
-from parlance.plans import billing
+from parlance.functions import iso_record_date
+from parlance.operators import details as det
+from parlance.operators.flatten import ANSWER_COLUMNS, SESSION_TAG_COLUMNS, answers, session_tags
+from parlance.operators.history import date_range_replace, read_history, snapshot_overwrite
+from parlance.operators.sessions import session_bounds as _session_bounds
+from parlance.operators.sessions import session_token_usage as _session_token_usage
+from parlance.plans import billing, call_flow, conversations, interactions, listings
 from parlance.sources.tables import read_table
 from parlance.store import job_folder
 
+# Run date of the API refresh window in the business time zone.
+REFRESH_AS_OF = dt.date(2024, 3, 15)
+# Landings from this day on are treated as the newer batch when replaying history.
+REPLAY_CUTOFF = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _refresh(spark: SparkSession, job: str, batch: DataFrame, columns: list[str]) -> DataFrame:
+    path = f"{job_folder(spark, job)}/{job}"
+    date_range_replace(spark, batch, path)
+    return read_history(spark, path).select(*columns)
+
+
+def _snapshot(spark: SparkSession, job: str, source: DataFrame) -> DataFrame:
+    path = f"{job_folder(spark, job)}/{job}"
+    snapshot_overwrite(source, path)
+    return spark.read.parquet(path)
+
+
 # --------------------------------------------------------------------------- billing
 
 
 def billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily billing figures, written to a day-partitioned report table by range replacement."""
     report = billing.billing_report(_t(spark, data_dir, "user_interaction"), _t(spark, data_dir, "genai_requests_usage"))
-    path = f"{job_folder(spark, 'billing_report')}/billing_report"
-    date_range_replace(spark, report, path)
-    return read_history(spark, path).select(*billing.REPORT_COLUMNS)
+    return _refresh(spark, "billing_report", report, billing.REPORT_COLUMNS)
 
 
 def billing_session_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +65,292 @@ def monthly_billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly billing totals rolled up from the daily billing figures."""
     daily = billing.billing_report(_t(spark, data_dir, "user_interaction"), _t(spark, data_dir, "genai_requests_usage"))
     return billing.monthly_billing_summary(daily)
+
+
+def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session first and last time, duration, interaction count and days touched."""
+    return _session_bounds(_t(spark, data_dir, "user_interaction"))
+
+
+def session_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session LLM request count, total tokens and billed whole-number mean."""
+    return _session_token_usage(_t(spark, data_dir, "genai_requests_usage"))
+
+
+def token_usage_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LLM usage whose session has no interaction, which billing ignores."""
+    return interactions.token_usage_orphans(
+        _t(spark, data_dir, "genai_requests_usage"), _t(spark, data_dir, "user_interaction")
+    )
+
+
+# --------------------------------------------------------------------------- call flow
+
+
+def call_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily IVR funnel from the go-live day, written to a day-partitioned report table."""
+    report = call_flow.call_flow_report(_t(spark, data_dir, "conversation_list"))
+    return _refresh(spark, "call_flow_report", report, call_flow.REPORT_COLUMNS)
+
+
+def weekly_call_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly roll-up of the IVR funnel."""
+    return call_flow.weekly_call_flow_report(_t(spark, data_dir, "conversation_list"))
+
+
+def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session and start day, the outcome flags behind the funnel."""
+    return call_flow.session_outcomes(_t(spark, data_dir, "conversation_list"))
+
+
+# --------------------------------------------------------------------------- API histories
+
+
+def session_tags_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed conversations flattened per flow and tag, refreshed into the session tags history."""
+    return _refresh(spark, "session_tags_table", session_tags(_t(spark, data_dir, "conversation_list")), SESSION_TAG_COLUMNS)
+
+
+def answers_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed bot messages flattened per answer name, refreshed into the answers history."""
+    return _refresh(spark, "answers_table", answers(_t(spark, data_dir, "message_list")), ANSWER_COLUMNS)
+
+
+def conversations_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest usable dated detail per session, refreshed into the conversations history.
+
+    Fetches that cannot become conversations are written to a quarantine table
+    beside it in the same run.
+    """
+    raw = _t(spark, data_dir, "conversation_details")
+    folder = job_folder(spark, "conversations_table")
+    snapshot_overwrite(det.quarantine(raw), f"{folder}/payload_quarantine")
+    path = f"{folder}/conversations"
+    date_range_replace(spark, det.latest_conversations(raw), path)
+    return read_history(spark, path).select(*det.CONVERSATION_COLUMNS)
+
+
+def messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept conversations flattened per message and NLP response, refreshed into the messages history."""
+    batch = det.message_rows(det.latest_conversations(_t(spark, data_dir, "conversation_details")))
+    return _refresh(spark, "messages_table", batch, det.MESSAGE_ROW_COLUMNS)
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail responses that cannot become conversations, with the reason, in their own table."""
+    return _snapshot(spark, "payload_quarantine", det.quarantine(_t(spark, data_dir, "conversation_details")))
+
+
+def json_parse_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detail response parsed with the pinned conversations schema, raw body kept."""
+    parsed = det.parse_pinned(_t(spark, data_dir, "conversation_details"))
+    return parsed.select("fetch_id", "session_code", "channel", "messages", "raw_api_response")
+
+
+def payload_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields in usable detail bodies that the pinned schema does not hold."""
+    return det.extra_payload_fields(_t(spark, data_dir, "conversation_details"))
+
+
+def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed sessions without a usable detail response."""
+    return conversations.missing_details(_t(spark, data_dir, "conversation_list"), _t(spark, data_dir, "conversation_details"))
+
+
+def intent_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily user-input messages and sessions per recognised intent."""
+    return conversations.intent_daily_counts(det.latest_conversations(_t(spark, data_dir, "conversation_details")))
+
+
+def no_match_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of user inputs flagged as not matched."""
+    return conversations.no_match_rate_daily(det.latest_conversations(_t(spark, data_dir, "conversation_details")))
+
+
+def nlp_response_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily NLP responses by type and name."""
+    return conversations.nlp_response_daily_counts(det.latest_conversations(_t(spark, data_dir, "conversation_details")))
+
+
+# --------------------------------------------------------------------------- listed conversations
+
+
+def tag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per tag per start day, every tag."""
+    return listings.tag_daily_counts(_t(spark, data_dir, "conversation_list"))
+
+
+def flow_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions through each flow per start day."""
+    return listings.flow_daily_visits(_t(spark, data_dir, "conversation_list"))
+
+
+def flow_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and rows per ordered flow path."""
+    return listings.flow_path_counts(_t(spark, data_dir, "conversation_list"))
+
+
+def satisfaction_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily survey satisfaction of listed conversations."""
+    return listings.satisfaction_daily(_t(spark, data_dir, "conversation_list"))
+
+
+def channel_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and mean handle time per channel per day."""
+    return listings.channel_daily_volume(_t(spark, data_dir, "conversation_list"))
+
+
+def hourly_call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversation starts by local day and hour in the business time zone."""
+    return listings.hourly_call_volume(_t(spark, data_dir, "conversation_list"))
+
+
+def late_listing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late listings land, per start day."""
+    return listings.late_listing_lag(_t(spark, data_dir, "conversation_list"))
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions listed more than once and how the copies differ."""
+    return listings.duplicate_listings(_t(spark, data_dir, "conversation_list"))
+
+
+def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag pairs set in the same session."""
+    return listings.tag_cooccurrence(_t(spark, data_dir, "conversation_list"))
+
+
+def transfer_rate_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sessions through each flow that were transferred to an agent."""
+    return listings.transfer_rate_by_flow(_t(spark, data_dir, "conversation_list"))
+
+
+def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct sessions per start day."""
+    return listings.approx_daily_sessions(_t(spark, data_dir, "conversation_list"))
+
+
+def handle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily p50, p90 and p99 handle time."""
+    return listings.handle_time_quantiles(_t(spark, data_dir, "conversation_list"))
+
+
+def lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed conversations inside the 30-day refresh window before the run date."""
+    return listings.lookback_window(_t(spark, data_dir, "conversation_list"), REFRESH_AS_OF, 30)
+
+
+def list_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed conversation records rendered as JSON text."""
+    return listings.records_as_json(_t(spark, data_dir, "conversation_list"))
+
+
+def api_db_session_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions seen by the API list and by the interactions table, with durations."""
+    return listings.api_db_session_reconciliation(
+        _t(spark, data_dir, "conversation_list"), _t(spark, data_dir, "user_interaction")
+    )
+
+
+# --------------------------------------------------------------------------- database tables
+
+
+def interactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot of the interactions table with the original text and a markup-free copy."""
+    return _snapshot(spark, "interactions_table", interactions.clean_interactions(_t(spark, data_dir, "user_interaction")))
+
+
+def token_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot of the LLM usage table, unchanged."""
+    return _snapshot(spark, "token_usage_table", _t(spark, data_dir, "genai_requests_usage"))
+
+
+def tags_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot of the tag catalog, unchanged."""
+    return _snapshot(spark, "tags_table", _t(spark, data_dir, "tag"))
+
+
+def tag_uses_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot of the tag-use table, unchanged."""
+    return _snapshot(spark, "tag_uses_table", _t(spark, data_dir, "tag_use"))
+
+
+def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a stored table's rows and schema with the freshly read tag-use table."""
+    return _snapshot(spark, "snapshot_overwrite", _t(spark, data_dir, "tag_use"))
+
+
+def first_user_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest non-blank user utterance of every session."""
+    return interactions.first_user_request(_t(spark, data_dir, "user_interaction"))
+
+
+def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered, cleaned transcript per session per day."""
+    return interactions.conversation_transcripts(_t(spark, data_dir, "user_interaction"))
+
+
+def bot_response_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bot response time to user turns."""
+    return interactions.bot_response_time_daily(_t(spark, data_dir, "user_interaction"))
+
+
+def top_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent user requests per day."""
+    return interactions.top_user_requests(_t(spark, data_dir, "user_interaction"))
+
+
+def frequent_user_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User requests making up at least 0.1% of all user turns."""
+    counts = interactions.request_text_counts(_t(spark, data_dir, "user_interaction")).checkpoint(eager=True)
+    total = counts.agg(F.sum("requests")).first()[0] or 0
+    return interactions.frequent_user_texts(counts, total)
+
+
+def tag_use_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tag uses from the database joined to the tag catalog."""
+    return interactions.tag_use_daily_counts(_t(spark, data_dir, "tag_use"), _t(spark, data_dir, "tag"))
+
+
+# --------------------------------------------------------------------------- history maintenance
+
+
+def replay_answers_by_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay message-list landings as two refreshes: rows landed before the cutoff, then after.
+
+    The second refresh replaces every stored day from its first to its last date,
+    so the result shows range replacement on real landings.
+    """
+    rows = _t(spark, data_dir, "message_list").select(
+        "message_id", "session_code", "delivered_at", "fetched_at", iso_record_date("delivered_at").alias("record_date")
+    ).where(F.col("record_date").isNotNull())
+    path = f"{job_folder(spark, 'date_range_replace')}/answers_replay"
+    cutoff = F.lit(REPLAY_CUTOFF).cast("timestamp")
+    date_range_replace(spark, rows.where(F.col("fetched_at") < cutoff), path)
+    date_range_replace(spark, rows.where(F.col("fetched_at") >= cutoff), path)
+    return read_history(spark, path).select("message_id", "session_code", "delivered_at", "fetched_at", "record_date")
+
+
+def adopt_language_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen a detail-fetch history with the languageCode field that newer bodies carry.
+
+    Fetches landed before the cutoff are stored without the field; later fetches
+    are refreshed in with it, adding the column; older rows read NULL.
+    """
+    rows = _t(spark, data_dir, "conversation_details").select(
+        "fetch_id",
+        "original_session_code",
+        "fetched_at",
+        "payload",
+        iso_record_date("conversation_started_at").alias("record_date"),
+    ).where(F.col("record_date").isNotNull())
+    path = f"{job_folder(spark, 'schema_merge')}/detail_fetches"
+    cutoff = F.lit(REPLAY_CUTOFF).cast("timestamp")
+    old = rows.where(F.col("fetched_at") < cutoff).select("fetch_id", "original_session_code", "record_date")
+    language = F.when(det.is_json_object(F.col("payload")), F.get_json_object("payload", "$.languageCode"))
+    new = rows.where(F.col("fetched_at") >= cutoff).select(
+        "fetch_id", "original_session_code", "record_date", language.alias("language_code")
+    )
+    date_range_replace(spark, old, path)
+    date_range_replace(spark, new, path)
+    return read_history(spark, path).select("fetch_id", "original_session_code", "record_date", "language_code")
