@@ -73,3 +73,22 @@ def utc_date(col: Column | str) -> Column:
 def whole_seconds(col: Column | str) -> Column:
     """Epoch seconds of a timestamp, fractions truncated (00.9 s and 01.1 s are 0 and 1)."""
     return F.unix_seconds(_c(col))
+
+
+def iso_record_date_sql(expr: str) -> str:
+    """DuckDB SQL for ``iso_record_date``, used by the reference queries that check the jobs."""
+    return (
+        f"(CASE WHEN regexp_full_match({expr}, '{ISO_TIMESTAMP_PATTERN[1:-1]}') "
+        f"AND try_strptime(substr({expr}, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL "
+        f"THEN CAST(substr({expr}, 1, 10) AS DATE) END)"
+    )
+
+
+def utc_date_sql(expr: str) -> str:
+    """DuckDB SQL for ``utc_date`` of a TIMESTAMPTZ column."""
+    return f"CAST(timezone('UTC', {expr}) AS DATE)"
+
+
+def half_up_div_sql(a: str, b: str) -> str:
+    """DuckDB SQL for ``half_up_div``: a / b rounded half away from zero, NULL unless b > 0."""
+    return f"(CASE WHEN ({b}) > 0 THEN sign({a}) * ((2 * abs({a}) + ({b})) // (2 * ({b}))) END)"

@@ -38,3 +38,19 @@ def normalise_request(col: Column | str) -> Column:
     collapsed = F.regexp_replace(trim_white_space(strip_markup(col)), WHITE_SPACE_RUN, " ")
     lowered = F.lower(collapsed)
     return F.when(lowered != "", lowered)
+
+
+def strip_markup_sql(expr: str) -> str:
+    """DuckDB SQL for ``strip_markup``, used by the reference queries that check the jobs."""
+    return f"regexp_replace({expr}, '{MARKUP_PATTERN}', '', 'g')"
+
+
+def trim_white_space_sql(expr: str) -> str:
+    """DuckDB SQL for ``trim_white_space``."""
+    return f"regexp_replace({expr}, '^[ \\t\\n\\x{{0B}}\\f\\r]+|[ \\t\\n\\x{{0B}}\\f\\r]+$', '', 'g')"
+
+
+def normalise_request_sql(expr: str) -> str:
+    """DuckDB SQL for ``normalise_request`` (NULL when blank)."""
+    inner = f"lower(regexp_replace({trim_white_space_sql(strip_markup_sql(expr))}, '{WHITE_SPACE_RUN}', ' ', 'g'))"
+    return f"nullif({inner}, '')"

@@ -354,3 +354,42 @@ def adopt_language_code(spark: SparkSession, data_dir: str) -> DataFrame:
     date_range_replace(spark, old, path)
     date_range_replace(spark, new, path)
     return read_history(spark, path).select("fetch_id", "original_session_code", "record_date", "language_code")
+
+
+def _replay_sql() -> tuple[str, str]:
+    from parlance.functions.dates import iso_record_date_sql
+
+    cutoff = REPLAY_CUTOFF.strftime("%Y-%m-%d %H:%M:%S+00")
+    answers_sql = f"""
+WITH r AS (
+    SELECT message_id, session_code, delivered_at, fetched_at, {iso_record_date_sql('delivered_at')} AS record_date
+    FROM message_list
+), d AS (SELECT * FROM r WHERE record_date IS NOT NULL),
+b AS (SELECT * FROM d WHERE fetched_at >= TIMESTAMPTZ '{cutoff}'),
+s AS (SELECT * FROM d WHERE fetched_at < TIMESTAMPTZ '{cutoff}')
+SELECT * FROM s WHERE record_date < (SELECT min(record_date) FROM b) OR record_date > (SELECT max(record_date) FROM b)
+   OR (SELECT count(*) FROM b) = 0
+UNION ALL SELECT * FROM b
+"""
+    language = (
+        "CASE WHEN coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) "
+        "THEN json_extract_string(payload, '$.languageCode') END"
+    )
+    merge_sql = f"""
+WITH d AS (
+    SELECT fetch_id, original_session_code, fetched_at, {iso_record_date_sql('conversation_started_at')} AS record_date,
+           {language} AS language_code
+    FROM conversation_details
+), k AS (SELECT * FROM d WHERE record_date IS NOT NULL),
+b AS (SELECT * FROM k WHERE fetched_at >= TIMESTAMPTZ '{cutoff}'),
+s AS (SELECT * FROM k WHERE fetched_at < TIMESTAMPTZ '{cutoff}')
+SELECT fetch_id, original_session_code, record_date, NULL::VARCHAR AS language_code FROM s
+WHERE record_date < (SELECT min(record_date) FROM b) OR record_date > (SELECT max(record_date) FROM b)
+   OR (SELECT count(*) FROM b) = 0
+UNION ALL SELECT fetch_id, original_session_code, record_date, language_code FROM b
+"""
+    return answers_sql, merge_sql
+
+
+# Reference SQL (DuckDB) for the two replay jobs.
+REPLAY_ANSWERS_SQL, ADOPT_LANGUAGE_CODE_SQL = _replay_sql()

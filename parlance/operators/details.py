@@ -250,3 +250,150 @@ def extra_payload_fields(details: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_DUCK_PAYLOAD_TYPE = (
+    '{"sessionCode":"VARCHAR","channel":{"botUuid":"VARCHAR","name":"VARCHAR","description":"VARCHAR"},'
+    '"messages":[{"messageId":"VARCHAR","type":"VARCHAR","content":"VARCHAR","intent":"VARCHAR",'
+    '"isNe":"BOOLEAN","nlpResponses":[{"responseType":"VARCHAR","responseName":"VARCHAR"}]}]}'
+)
+
+
+def _parsed_sql() -> str:
+    from parlance.functions.dates import iso_record_date_sql
+
+    return f"""
+    SELECT *,
+           {iso_record_date_sql('conversation_started_at')} AS record_date,
+           CASE WHEN obj THEN from_json(payload, '{_DUCK_PAYLOAD_TYPE}') END AS doc
+    FROM (SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj
+          FROM conversation_details)
+"""
+
+
+_PARSED = _parsed_sql()
+
+_SNAKE = """
+    struct_pack(bot_uuid := doc.channel.botUuid, name := doc.channel.name,
+                description := doc.channel.description) AS channel,
+    list_transform(doc.messages, lambda m: struct_pack(
+        message_id := m.messageId, type := m.type, content := m.content, intent := m.intent, is_ne := m.isNe,
+        nlp_responses := list_transform(m.nlpResponses, lambda r: struct_pack(response_type := r.responseType,
+                                                                          response_name := r.responseName))
+    )) AS messages
+"""
+
+JSON_PARSE_PINNED_SQL = f"""
+SELECT fetch_id, doc.sessionCode AS session_code,
+       CASE WHEN doc.channel IS NOT NULL THEN {_SNAKE.split(' AS channel,')[0]} END AS channel,
+       {_SNAKE.split(' AS channel,')[1].strip()},
+       payload AS raw_api_response
+FROM ({_PARSED})
+"""
+
+_KEPT = f"""
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY original_session_code ORDER BY fetched_at DESC, fetch_id DESC) AS rk
+        FROM ({_PARSED}) WHERE http_status = 200 AND obj AND doc.sessionCode IS NOT NULL
+    ) WHERE rk = 1 AND record_date IS NOT NULL
+"""
+
+_CONVERSATIONS = f"""
+    SELECT original_session_code, doc.sessionCode AS session_code, conversation_started_at,
+           CASE WHEN doc.channel IS NOT NULL THEN {_SNAKE.split(' AS channel,')[0]} END AS channel,
+           {_SNAKE.split(' AS channel,')[1].strip()},
+           payload AS raw_api_response,
+           list_transform(list_filter(doc.messages, lambda m: lower(m.type) = 'text'), lambda m: m.content) AS left_channel,
+           list_transform(list_filter(doc.messages, lambda m: lower(m.type) = 'user_input'), lambda m: m.content)
+               AS right_channel,
+           record_date
+    FROM ({_KEPT})
+"""
+
+CONVERSATIONS_TABLE_SQL = _CONVERSATIONS
+
+MESSAGES_TABLE_SQL = f"""
+WITH c AS ({_CONVERSATIONS}),
+m AS (SELECT *, unnest(CASE WHEN len(messages) > 0 THEN messages ELSE [NULL] END) AS message FROM c),
+r AS (SELECT *, unnest(CASE WHEN len(message.nlp_responses) > 0 THEN message.nlp_responses ELSE [NULL] END)
+            AS nlp_response FROM m)
+SELECT channel.bot_uuid AS bot_uuid, channel.name AS name, channel.description AS description,
+       original_session_code, message, session_code, message.content AS content, message.intent AS intent,
+       message.is_ne AS is_ne, message.type AS type, message.message_id AS message_id, nlp_response,
+       conversation_started_at, record_date, nlp_response.response_type AS response_type,
+       nlp_response.response_name AS response_name
+FROM r
+"""
+
+_USER_INPUTS = f"""
+    SELECT original_session_code, record_date, m.* FROM (
+        SELECT original_session_code, record_date, unnest(messages) AS m FROM ({_CONVERSATIONS})
+    ) WHERE lower(m.type) = 'user_input'
+"""
+
+INTENT_DAILY_COUNTS_SQL = f"""
+SELECT record_date, intent, count(*) AS messages, count(DISTINCT original_session_code) AS sessions
+FROM ({_USER_INPUTS}) GROUP BY ALL
+"""
+
+NO_MATCH_RATE_DAILY_SQL = f"""
+SELECT record_date, count(*) AS user_inputs, count(*) FILTER (WHERE is_ne) AS no_match,
+       ((2 * count(*) FILTER (WHERE is_ne) * 10000 + count(*)) // (2 * count(*))) / 100.0 AS no_match_pct
+FROM ({_USER_INPUTS}) GROUP BY 1
+"""
+
+NLP_RESPONSE_DAILY_COUNTS_SQL = f"""
+WITH m AS (SELECT record_date, unnest(messages) AS m FROM ({_CONVERSATIONS})),
+r AS (SELECT record_date, m.message_id AS message_id, unnest(m.nlp_responses) AS r FROM m)
+SELECT record_date, r.response_type AS response_type, r.response_name AS response_name,
+       count(*) AS responses, count(DISTINCT message_id) AS messages
+FROM r WHERE r IS NOT NULL GROUP BY ALL
+"""
+
+
+def _quarantine_sql() -> str:
+    return f"""
+SELECT fetch_id, original_session_code, http_status,
+       CASE WHEN http_status IS NULL THEN 'timeout'
+            WHEN http_status <> 200 THEN 'http_error'
+            WHEN payload IS NULL OR NOT obj THEN 'malformed'
+            WHEN doc.sessionCode IS NULL THEN 'error_body'
+            WHEN record_date IS NULL THEN 'no_date' END AS reason,
+       payload
+FROM ({_PARSED})
+WHERE http_status IS NULL OR http_status <> 200 OR payload IS NULL OR NOT obj OR doc.sessionCode IS NULL
+   OR record_date IS NULL
+"""
+
+
+PAYLOAD_QUARANTINE_SQL = _quarantine_sql()
+
+MISSING_DETAILS_SQL = f"""
+SELECT DISTINCT session_code FROM conversation_list
+WHERE session_code IS NOT NULL AND session_code NOT IN (
+    SELECT original_session_code FROM ({_PARSED})
+    WHERE http_status = 200 AND obj AND doc.sessionCode IS NOT NULL)
+"""
+
+PAYLOAD_EXTRA_FIELDS_SQL = f"""
+WITH ok AS (
+    SELECT fetch_id, fetched_at, payload FROM ({_PARSED}) WHERE http_status = 200 AND obj AND doc.sessionCode IS NOT NULL
+), top AS (
+    SELECT fetch_id, fetched_at, unnest(json_keys(payload)) AS field_path FROM ok
+), msg AS (
+    SELECT fetch_id, fetched_at, unnest(json_keys(m)) AS k
+    FROM (SELECT fetch_id, fetched_at, unnest(from_json(json_extract(payload, '$.messages'), '["JSON"]')) AS m
+          FROM ok WHERE json_type(payload, '$.messages') = 'ARRAY')
+    WHERE json_type(m) = 'OBJECT'
+), found AS (
+    SELECT * FROM top WHERE field_path NOT IN ({", ".join(f"'{k}'" for k in KNOWN_TOP_LEVEL_KEYS)})
+    UNION ALL
+    SELECT fetch_id, fetched_at, 'messages[].' || k FROM msg
+    WHERE k NOT IN ({", ".join(f"'{k}'" for k in KNOWN_MESSAGE_KEYS)})
+)
+SELECT field_path, count(DISTINCT fetch_id) AS payloads, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at
+FROM found GROUP BY 1
+"""

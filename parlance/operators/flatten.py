@@ -82,3 +82,36 @@ def answers(messages: DataFrame) -> DataFrame:
         F.col("record_date").isNotNull()
     )
     return dated.withColumn("answer_name", F.explode_outer("answer_names")).select(*ANSWER_COLUMNS)
+
+
+def _flatten_sql() -> tuple[str, str]:
+    from parlance.functions.dates import iso_record_date_sql
+
+    session_tags_sql = f"""
+WITH d AS (
+    SELECT *, {iso_record_date_sql('conversation_started_at')} AS record_date FROM conversation_list
+), f AS (
+    SELECT *, unnest(CASE WHEN len(flows_travelled_names) > 0 THEN flows_travelled_names ELSE [NULL] END)
+           AS flows_travelled_name
+    FROM d WHERE record_date IS NOT NULL
+), t AS (
+    SELECT *, unnest(CASE WHEN len(tags) > 0 THEN tags ELSE [NULL] END) AS tag FROM f
+)
+SELECT channel.bot_uuid AS bot_uuid, channel.name AS name, channel.uuid AS uuid, conversation_started_at,
+       duration_in_seconds, flows_travelled, satisfaction, session_code, user_message, tags, user_messages,
+       flows_travelled_name, tag, tag.name AS tag_name, tag.uuid AS tag_uuid, record_date
+FROM t
+"""
+    answers_sql = f"""
+WITH d AS (
+    SELECT *, {iso_record_date_sql('delivered_at')} AS record_date FROM message_list
+)
+SELECT message_id, session_code, delivered_at, channel_uuid, type, content, fetched_at,
+       unnest(CASE WHEN len(answer_names) > 0 THEN answer_names ELSE [NULL] END) AS answer_name, record_date
+FROM d WHERE record_date IS NOT NULL
+"""
+    return session_tags_sql, answers_sql
+
+
+# Reference SQL (DuckDB) for the two flattened histories.
+SESSION_TAGS_TABLE_SQL, ANSWERS_TABLE_SQL = _flatten_sql()

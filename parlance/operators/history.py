@@ -147,3 +147,9 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, date_col: str
 def snapshot_overwrite(source: DataFrame, path: str) -> None:
     """Replace the table at ``path`` whole, rows and schema, with ``source``."""
     source.write.mode("overwrite").parquet(path)
+
+
+# Reference SQL (DuckDB) for the snapshot jobs: a snapshot holds its source unchanged.
+TOKEN_USAGE_TABLE_SQL = "SELECT * FROM genai_requests_usage"
+TAGS_TABLE_SQL = "SELECT * FROM tag"
+TAG_USES_TABLE_SQL = "SELECT * FROM tag_use"

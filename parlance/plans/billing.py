@@ -164,3 +164,62 @@ SELECT record_date,
 FROM daily
 ORDER BY record_date
 """
+
+
+BILLING_SESSION_DAYS_SQL = """
+WITH days AS (
+    SELECT session_code, CAST(timezone('UTC', create_date) AS DATE) AS record_date,
+           min(create_date) AS first_at, max(create_date) AS last_at,
+           count(*) FILTER (WHERE user_sent = 1) AS user_requests
+    FROM user_interaction GROUP BY ALL
+), span AS (
+    SELECT *, (epoch_us(max(last_at) OVER (PARTITION BY session_code)) // 1000000)
+            - (epoch_us(min(first_at) OVER (PARTITION BY session_code)) // 1000000) AS secs
+    FROM days
+), tokens AS (
+    SELECT session_code,
+           CASE WHEN count(used_tokens) > 0 THEN
+               (2 * abs(sum(used_tokens)) + count(used_tokens)) // (2 * count(used_tokens))
+               * sign(sum(used_tokens)) END AS tok
+    FROM genai_requests_usage GROUP BY session_code
+)
+SELECT s.record_date, s.session_code, ((2 * secs * 100 + 60) // 120) / 100.0 AS billed_minutes,
+       CAST(t.tok AS DOUBLE) AS billed_tokens, s.user_requests
+FROM span s LEFT JOIN tokens t ON s.session_code = t.session_code
+"""
+
+MONTHLY_BILLING_SUMMARY_SQL = (
+    "WITH daily AS (" + BILLING_REPORT_SQL.replace("ORDER BY record_date", "") + """
+), m AS (
+    SELECT CAST(date_trunc('month', record_date) AS DATE) AS month_start, count(*) AS days,
+           CAST(sum(round(total_duration_minutes * 100)) AS BIGINT) AS total_h,
+           sum(token_usage) AS token_usage, CAST(sum(conversation_count) AS BIGINT) AS session_days,
+           CAST(sum(text_request) AS BIGINT) AS text_request
+    FROM daily GROUP BY 1
+)
+SELECT month_start, days, total_h / 100.0 AS total_duration_minutes, token_usage, session_days, text_request,
+       CASE WHEN session_days > 0 THEN ((2 * total_h + session_days) // (2 * session_days)) / 100.0 END
+           AS duration_average,
+       CASE WHEN session_days > 0 THEN ((2 * text_request * 100 + session_days) // (2 * session_days)) / 100.0 END
+           AS text_request_average
+FROM m ORDER BY 1
+"""
+)
+
+SESSION_BOUNDS_SQL = """
+SELECT session_code, min(create_date) AS start_at, max(create_date) AS end_at,
+       epoch_us(max(create_date)) // 1000000 - epoch_us(min(create_date)) // 1000000 AS duration_seconds,
+       ((2 * (epoch_us(max(create_date)) // 1000000 - epoch_us(min(create_date)) // 1000000) * 100 + 60) // 120)
+           / 100.0 AS duration_minutes,
+       count(*) AS interaction_count,
+       count(DISTINCT CAST(timezone('UTC', create_date) AS DATE)) AS day_count
+FROM user_interaction GROUP BY session_code
+"""
+
+SESSION_TOKEN_USAGE_SQL = """
+SELECT session_code, count(*) AS request_count, CAST(sum(used_tokens) AS BIGINT) AS total_tokens,
+       CAST(CASE WHEN count(used_tokens) > 0 THEN
+           (2 * abs(sum(used_tokens)) + count(used_tokens)) // (2 * count(used_tokens)) * sign(sum(used_tokens))
+       END AS DOUBLE) AS token_usage
+FROM genai_requests_usage GROUP BY session_code
+"""

@@ -166,3 +166,93 @@ def session_outcomes(listed: DataFrame, tags: FunnelTags = FunnelTags()) -> Data
         (~_bit(m, 0) & ~_bit(m, 1)).alias("abandoned"),
         F.bit_count(m.bitwiseAND(F.lit(by_design_bits))).cast("long").alias("by_design_tags"),
     )
+
+
+def _funnel_sql(key: str, key_name: str) -> str:
+    from parlance.functions.dates import half_up_div_sql, iso_record_date_sql
+
+    by_design = ", ".join(f"'{t}'" for t in BY_DESIGN_TAGS)
+    hu = half_up_div_sql
+    return f"""
+WITH rows AS (
+    SELECT {iso_record_date_sql('conversation_started_at')} AS record_date, session_code,
+           duration_in_seconds AS d, tags
+    FROM conversation_list
+), kept AS (
+    SELECT * FROM rows WHERE record_date >= DATE '{GO_LIVE.isoformat()}'
+), g AS (
+    SELECT record_date, session_code, max(d) AS dur FROM kept GROUP BY ALL
+), names AS (
+    SELECT record_date, session_code, unnest(list_transform(tags, lambda t: t.name)) AS name FROM kept
+), f AS (
+    SELECT record_date, session_code,
+           max(CASE WHEN name = '{TRANSFER_TAG}' THEN 1 ELSE 0 END) AS t,
+           max(CASE WHEN name = '{CONTAINED_TAG}' THEN 1 ELSE 0 END) AS c,
+           max(CASE WHEN name = '{REQUESTED_TAG}' THEN 1 ELSE 0 END) AS r,
+           count(DISTINCT name) FILTER (WHERE name IN ({by_design})) AS b
+    FROM names GROUP BY ALL
+), groups AS (
+    SELECT g.record_date, g.session_code, g.dur, coalesce(f.t, 0) AS t, coalesce(f.c, 0) AS c,
+           coalesce(f.r, 0) AS r, coalesce(f.b, 0) AS b
+    FROM g LEFT JOIN f ON g.record_date = f.record_date AND g.session_code IS NOT DISTINCT FROM f.session_code
+), agg AS (
+    SELECT {key} AS k, count(session_code) AS offered, sum({hu('dur * 100', '60')}) AS mh,
+           CAST(sum(t) AS BIGINT) AS a, CAST(sum(c) AS BIGINT) AS cc, CAST(sum(r) AS BIGINT) AS rr,
+           CAST(sum(b) AS BIGINT) AS bb
+    FROM groups GROUP BY 1
+), out AS (
+    SELECT k, offered,
+           CASE WHEN a + cc > 0 THEN a END AS agent,
+           CASE WHEN a + cc > 0 THEN cc END AS contained,
+           mh, rr, bb
+    FROM agg
+)
+SELECT k AS {key_name}, offered AS calls_offered,
+       offered - agent - contained AS calls_abandoned,
+       CAST({hu('(offered - agent - contained) * 10000', 'offered')} / 100.0 AS VARCHAR) || '%' AS abandoned_pct,
+       agent AS agent_offered,
+       contained AS calls_contained,
+       CAST({hu('contained * 10000', 'offered')} / 100.0 AS VARCHAR) || '%' AS contained_pct,
+       {hu('mh', 'offered')} / 100.0 AS avg_handle_minutes,
+       rr AS caller_requested,
+       bb AS by_design
+FROM out ORDER BY 1
+"""
+
+
+# Reference SQL (DuckDB) for the daily and weekly funnels.
+CALL_FLOW_REPORT_SQL = _funnel_sql("record_date", "record_date")
+WEEKLY_CALL_FLOW_REPORT_SQL = _funnel_sql("CAST(date_trunc('week', record_date) AS DATE)", "week_start")
+
+
+def _session_outcomes_sql() -> str:
+    from parlance.functions.dates import iso_record_date_sql
+
+    by_design = ", ".join(f"'{t}'" for t in BY_DESIGN_TAGS)
+    return f"""
+WITH rows AS (
+    SELECT {iso_record_date_sql('conversation_started_at')} AS record_date, session_code,
+           duration_in_seconds AS d, tags
+    FROM conversation_list WHERE session_code IS NOT NULL
+), g AS (
+    SELECT record_date, session_code, max(d) AS dur FROM rows WHERE record_date IS NOT NULL GROUP BY ALL
+), names AS (
+    SELECT record_date, session_code, unnest(list_transform(tags, lambda t: t.name)) AS name
+    FROM rows WHERE record_date IS NOT NULL
+), f AS (
+    SELECT record_date, session_code,
+           bool_or(name = '{TRANSFER_TAG}') AS t, bool_or(name = '{CONTAINED_TAG}') AS c,
+           bool_or(name = '{REQUESTED_TAG}') AS r,
+           count(DISTINCT name) FILTER (WHERE name IN ({by_design})) AS b
+    FROM names GROUP BY ALL
+)
+SELECT g.record_date, g.session_code, g.dur AS duration_seconds,
+       coalesce(f.t, false) AS transferred, coalesce(f.c, false) AS contained,
+       coalesce(f.r, false) AS requested,
+       NOT coalesce(f.t, false) AND NOT coalesce(f.c, false) AS abandoned,
+       coalesce(f.b, 0) AS by_design_tags
+FROM g LEFT JOIN f USING (record_date, session_code)
+"""
+
+
+SESSION_OUTCOMES_SQL = _session_outcomes_sql()

@@ -198,3 +198,83 @@ def tag_use_daily_counts(tag_use: DataFrame, tags: DataFrame) -> DataFrame:
     )
     names = tags.groupBy(F.col("id").alias("tag_id")).agg(F.min("name").alias("tag_name"))
     return per_day.join(names, "tag_id", "left").select("record_date", "tag_id", "tag_name", "uses", "sessions")
+
+
+# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql() -> dict[str, str]:
+    from parlance.functions.text import normalise_request_sql, strip_markup_sql, trim_white_space_sql
+
+    utc_day = "CAST(timezone('UTC', create_date) AS DATE)"
+    out = {}
+    out["interactions"] = f"""
+SELECT id, session_code, create_date, user_sent, text AS text_original, {strip_markup_sql('text')} AS text
+FROM user_interaction
+"""
+    out["orphans"] = """
+SELECT session_code, count(*) AS request_count, CAST(sum(used_tokens) AS BIGINT) AS total_tokens,
+       min(create_date) AS first_at, max(create_date) AS last_at
+FROM genai_requests_usage u
+WHERE session_code IS NULL OR NOT EXISTS (SELECT 1 FROM user_interaction i WHERE i.session_code = u.session_code)
+GROUP BY session_code
+"""
+    out["first"] = f"""
+WITH c AS (
+    SELECT session_code, id, create_date, {trim_white_space_sql(strip_markup_sql('text'))} AS request_text
+    FROM user_interaction WHERE session_code IS NOT NULL AND user_sent = 1 AND text IS NOT NULL
+)
+SELECT session_code, id, create_date, request_text FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_code ORDER BY create_date, id) AS rk
+    FROM c WHERE request_text <> '')
+WHERE rk = 1
+"""
+    out["transcripts"] = f"""
+SELECT session_code, {utc_day} AS record_date, min(create_date) AS first_at, max(create_date) AS last_at,
+       count(*) FILTER (WHERE user_sent = 1) AS user_turns, count(*) FILTER (WHERE user_sent = 0) AS bot_turns,
+       coalesce(list(struct_pack(create_date := create_date, user_sent := user_sent,
+                                 text := {strip_markup_sql('text')}) ORDER BY create_date, id)
+                FILTER (WHERE text IS NOT NULL), []) AS turns
+FROM user_interaction WHERE session_code IS NOT NULL GROUP BY ALL
+"""
+    out["response"] = """
+WITH o AS (
+    SELECT create_date, user_sent,
+           lead(user_sent) OVER (PARTITION BY session_code ORDER BY create_date, id) AS ns,
+           lead(create_date) OVER (PARTITION BY session_code ORDER BY create_date, id) AS na
+    FROM user_interaction WHERE session_code IS NOT NULL
+), r AS (
+    SELECT CAST(timezone('UTC', create_date) AS DATE) AS record_date, epoch_us(na) - epoch_us(create_date) AS us
+    FROM o WHERE user_sent = 1 AND ns = 0
+)
+SELECT record_date, count(*) AS responses, CAST(sum(us) AS DOUBLE) / (count(*) * 1e6) AS avg_response_seconds,
+       max(us) / 1e6 AS max_response_seconds
+FROM r GROUP BY 1
+"""
+    out["top"] = f"""
+WITH t AS (
+    SELECT {utc_day} AS record_date, {normalise_request_sql('text')} AS request_text
+    FROM user_interaction WHERE user_sent = 1 AND text IS NOT NULL
+), c AS (SELECT record_date, request_text, count(*) AS requests FROM t WHERE request_text IS NOT NULL GROUP BY ALL)
+SELECT record_date, CAST(rk AS INTEGER) AS rank, request_text, requests FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_date ORDER BY requests DESC, request_text) AS rk FROM c)
+WHERE rk <= 10
+"""
+    out["tag_use"] = f"""
+WITH d AS (
+    SELECT {utc_day} AS record_date, tag_id, count(*) AS uses, count(DISTINCT session_code) AS sessions
+    FROM tag_use GROUP BY ALL
+)
+SELECT d.record_date, d.tag_id, t.name AS tag_name, d.uses, d.sessions
+FROM d LEFT JOIN tag t ON t.id = d.tag_id
+"""
+    return out
+
+
+_REFERENCE = _sql()
+INTERACTIONS_TABLE_SQL = _REFERENCE["interactions"]
+TOKEN_USAGE_ORPHANS_SQL = _REFERENCE["orphans"]
+FIRST_USER_REQUEST_SQL = _REFERENCE["first"]
+CONVERSATION_TRANSCRIPTS_SQL = _REFERENCE["transcripts"]
+BOT_RESPONSE_TIME_DAILY_SQL = _REFERENCE["response"]
+TOP_USER_REQUESTS_SQL = _REFERENCE["top"]
+TAG_USE_DAILY_COUNTS_SQL = _REFERENCE["tag_use"]

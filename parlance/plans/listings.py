@@ -290,3 +290,142 @@ def api_db_session_reconciliation(listed: DataFrame, interactions: DataFrame) ->
         "db_duration_seconds",
         (F.col("list_duration_seconds") - F.col("db_duration_seconds")).alias("duration_gap_seconds"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _dated_sql() -> str:
+    from parlance.functions.dates import iso_record_date_sql
+
+    return (
+        f"(SELECT *, {iso_record_date_sql('conversation_started_at')} AS record_date FROM conversation_list) "
+    )
+
+
+_DATED = _dated_sql()
+
+TAG_DAILY_COUNTS_SQL = f"""
+SELECT record_date, name AS tag_name, count(DISTINCT session_code) AS sessions
+FROM (SELECT record_date, session_code, unnest(list_transform(tags, lambda t: t.name)) AS name
+      FROM {_DATED} WHERE record_date IS NOT NULL)
+WHERE name IS NOT NULL GROUP BY ALL
+"""
+
+FLOW_DAILY_VISITS_SQL = f"""
+SELECT record_date, flow AS flow_name, count(DISTINCT session_code) AS sessions
+FROM (SELECT record_date, session_code, unnest(flows_travelled_names) AS flow
+      FROM {_DATED} WHERE record_date IS NOT NULL)
+WHERE flow IS NOT NULL GROUP BY ALL
+"""
+
+FLOW_PATH_COUNTS_SQL = """
+SELECT flows_travelled_names AS path, count(DISTINCT session_code) AS sessions, count(*) AS listed_rows
+FROM conversation_list WHERE flows_travelled_names IS NOT NULL GROUP BY 1
+"""
+
+SATISFACTION_DAILY_SQL = f"""
+WITH g AS (
+    SELECT record_date, session_code, max(satisfaction) AS v FROM {_DATED}
+    WHERE record_date IS NOT NULL AND session_code IS NOT NULL AND satisfaction IS NOT NULL GROUP BY ALL
+)
+SELECT record_date, count(*) AS rated_sessions, avg(v) AS avg_satisfaction,
+       count(*) FILTER (WHERE v <= 2) AS low_ratings
+FROM g GROUP BY 1
+"""
+
+CHANNEL_DAILY_VOLUME_SQL = f"""
+WITH g AS (
+    SELECT record_date, channel.uuid AS channel_uuid, session_code, max(duration_in_seconds) AS d,
+           min(channel.name) AS n
+    FROM {_DATED} WHERE record_date IS NOT NULL AND session_code IS NOT NULL GROUP BY ALL
+)
+SELECT record_date, channel_uuid, min(n) AS channel_name, count(*) AS sessions, avg(d) AS avg_duration_seconds
+FROM g GROUP BY ALL
+"""
+
+
+def _hourly_sql() -> str:
+    s = "conversation_started_at"
+    off = f"regexp_extract({s}, '([+-])(\\d{{2}}):(\\d{{2}})$', 0)"
+    off_secs = (
+        f"(CASE WHEN {off} = '' THEN 0 ELSE (CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({off}, 2, 2) AS BIGINT) * 3600 + CAST(substr({off}, 5, 2) AS BIGINT) * 60) END)"
+    )
+    epoch = (
+        f"((record_date - DATE '1970-01-01') * 86400 + CAST(substr({s}, 12, 2) AS BIGINT) * 3600 "
+        f"+ CAST(substr({s}, 15, 2) AS BIGINT) * 60 + CAST(substr({s}, 18, 2) AS BIGINT) - {off_secs})"
+    )
+    local = f"timezone('{BUSINESS_ZONE}', to_timestamp({epoch}))"
+    return f"""
+SELECT CAST({local} AS DATE) AS local_date, CAST(hour({local}) AS INTEGER) AS local_hour,
+       count(DISTINCT session_code) AS sessions, count(*) AS listed_rows
+FROM {_DATED} WHERE record_date IS NOT NULL GROUP BY ALL
+"""
+
+
+HOURLY_CALL_VOLUME_SQL = _hourly_sql()
+
+LATE_LISTING_LAG_SQL = f"""
+WITH r AS (
+    SELECT record_date, CAST(CAST(timezone('UTC', fetched_at) AS DATE) - record_date AS INTEGER) AS lag
+    FROM {_DATED} WHERE record_date IS NOT NULL
+)
+SELECT record_date, count(*) AS listed_rows, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 1) AS late_rows, count(*) FILTER (WHERE lag > 30) AS beyond_lookback_rows
+FROM r GROUP BY 1
+"""
+
+DUPLICATE_LISTINGS_SQL = """
+WITH c AS (SELECT *, count(*) AS n FROM conversation_list GROUP BY ALL)
+SELECT session_code, CAST(sum(n) AS BIGINT) AS listings, CAST(sum(n) - count(*) AS BIGINT) AS exact_copies,
+       min(duration_in_seconds) AS min_duration, max(duration_in_seconds) AS max_duration,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       count(DISTINCT list_sort(list_distinct(list_transform(coalesce(tags, []), lambda t: t.name)))) AS tag_sets
+FROM c GROUP BY session_code HAVING sum(n) >= 2
+"""
+
+TAG_COOCCURRENCE_SQL = """
+WITH s AS (
+    SELECT DISTINCT session_code, unnest(list_transform(tags, lambda t: t.name)) AS name
+    FROM conversation_list WHERE session_code IS NOT NULL
+), s2 AS (SELECT * FROM s WHERE name IS NOT NULL)
+SELECT a.name AS tag_a, b.name AS tag_b, count(*) AS sessions
+FROM s2 a JOIN s2 b ON a.session_code = b.session_code AND a.name < b.name
+GROUP BY ALL
+"""
+
+TRANSFER_RATE_BY_FLOW_SQL = f"""
+WITH t AS (
+    SELECT session_code, bool_or(coalesce(list_contains(list_transform(tags, lambda x: x.name), '{TRANSFER_TAG}'), false))
+           AS transferred
+    FROM conversation_list WHERE session_code IS NOT NULL GROUP BY 1
+), f AS (
+    SELECT DISTINCT session_code, unnest(flows_travelled_names) AS flow
+    FROM conversation_list WHERE session_code IS NOT NULL
+), j AS (
+    SELECT flow, count(*) AS sessions, count(*) FILTER (WHERE transferred) AS tr
+    FROM f JOIN t USING (session_code) WHERE flow IS NOT NULL GROUP BY 1
+)
+SELECT flow AS flow_name, sessions, tr AS transferred_sessions,
+       ((2 * tr * 10000 + sessions) // (2 * sessions)) / 100.0 AS transfer_pct
+FROM j
+"""
+
+LOOKBACK_WINDOW_SQL = f"""
+SELECT session_code, conversation_started_at, fetched_at, record_date FROM {_DATED}
+WHERE record_date >= DATE '2024-03-15' - INTERVAL 30 DAY AND record_date < DATE '2024-03-15'
+"""
+
+API_DB_SESSION_RECONCILIATION_SQL = """
+WITH a AS (
+    SELECT session_code, max(duration_in_seconds) AS l FROM conversation_list
+    WHERE session_code IS NOT NULL GROUP BY 1
+), d AS (
+    SELECT session_code, epoch_us(max(create_date)) // 1000000 - epoch_us(min(create_date)) // 1000000 AS db
+    FROM user_interaction WHERE session_code IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(a.session_code, d.session_code) AS session_code, a.session_code IS NOT NULL AS in_list,
+       d.session_code IS NOT NULL AS in_interactions, a.l AS list_duration_seconds, d.db AS db_duration_seconds,
+       a.l - d.db AS duration_gap_seconds
+FROM a FULL OUTER JOIN d ON a.session_code = d.session_code
+"""
