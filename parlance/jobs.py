@@ -33,9 +33,9 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _refresh(spark: SparkSession, job: str, batch: DataFrame, columns: list[str]) -> DataFrame:
+def _refresh(spark: SparkSession, job: str, batch: DataFrame, columns: list[str], stage: bool = True) -> DataFrame:
     path = f"{job_folder(spark, job)}/{job}"
-    date_range_replace(spark, batch, path)
+    date_range_replace(spark, batch, path, stage=stage)
     return read_history(spark, path).select(*columns)
 
 
@@ -108,12 +108,12 @@ def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_tags_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed conversations flattened per flow and tag, refreshed into the session tags history."""
-    return _refresh(spark, "session_tags_table", session_tags(_t(spark, data_dir, "conversation_list")), SESSION_TAG_COLUMNS)
+    return _refresh(spark, "session_tags_table", session_tags(_t(spark, data_dir, "conversation_list")), SESSION_TAG_COLUMNS, stage=False)
 
 
 def answers_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed bot messages flattened per answer name, refreshed into the answers history."""
-    return _refresh(spark, "answers_table", answers(_t(spark, data_dir, "message_list")), ANSWER_COLUMNS)
+    return _refresh(spark, "answers_table", answers(_t(spark, data_dir, "message_list")), ANSWER_COLUMNS, stage=False)
 
 
 def conversations_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,8 +326,8 @@ def replay_answers_by_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("record_date").isNotNull())
     path = f"{job_folder(spark, 'date_range_replace')}/answers_replay"
     cutoff = F.lit(REPLAY_CUTOFF).cast("timestamp")
-    date_range_replace(spark, rows.where(F.col("fetched_at") < cutoff), path)
-    date_range_replace(spark, rows.where(F.col("fetched_at") >= cutoff), path)
+    date_range_replace(spark, rows.where(F.col("fetched_at") < cutoff), path, stage=False)
+    date_range_replace(spark, rows.where(F.col("fetched_at") >= cutoff), path, stage=False)
     return read_history(spark, path).select("message_id", "session_code", "delivered_at", "fetched_at", "record_date")
 
 
@@ -351,8 +351,8 @@ def adopt_language_code(spark: SparkSession, data_dir: str) -> DataFrame:
     new = rows.where(F.col("fetched_at") >= cutoff).select(
         "fetch_id", "original_session_code", "record_date", language.alias("language_code")
     )
-    date_range_replace(spark, old, path)
-    date_range_replace(spark, new, path)
+    date_range_replace(spark, old, path, stage=False)
+    date_range_replace(spark, new, path, stage=False)
     return read_history(spark, path).select("fetch_id", "original_session_code", "record_date", "language_code")
 
 

@@ -4,11 +4,12 @@ History tables are folders of Parquet files partitioned by a date column. A
 refresh replaces every day from the batch's first to its last date and keeps the
 days outside, as repeated scheduled runs over a sliding window need:
 
-1. The batch is checkpointed once to the shared checkpoint directory, so its
-   bounds, its validation and its write all read the same rows and the source is
-   not recomputed (or refetched) for each action.
-2. The whole batch is validated before anything is written: an empty batch is a
-   no-op; a row with a NULL date raises and leaves the table untouched.
+1. The batch is staged once as Parquet under the shared checkpoint directory
+   (optional), so its validation and its write read the same rows and the
+   source is not recomputed (or refetched) for each action.
+2. The whole batch is validated before anything is written, with one action
+   over its distinct dates: an empty batch is a no-op; a row with a NULL date
+   raises and leaves the table untouched.
 3. The batch is written with dynamic partition overwrite: only its own days are
    replaced, each through Spark's commit protocol.
 4. Days inside the range that the batch lacks are emptied by a static-partition
@@ -44,29 +45,47 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def batch_bounds(batch: DataFrame, date_col: str = "record_date") -> DateRange | None:
-    """First and last date of a batch (one aggregate); None when it is empty.
+    """First and last date of a batch; None when it is empty.
 
-    Raises ValueError if any row has a NULL date, since such a row belongs to no day.
+    One small action: the batch's distinct dates (bounded by the number of days,
+    not rows). Raises ValueError if any row has a NULL date, since such a row
+    belongs to no day.
     """
-    row = batch.agg(
-        F.min(date_col).alias("first"),
-        F.max(date_col).alias("last"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(date_col).isNull()).alias("undated"),
-    ).first()
-    if row["rows"] == 0:
+    days = batch_days(batch, date_col)
+    if not days:
         return None
-    if row["undated"]:
-        raise ValueError(f"{row['undated']} batch rows have a NULL {date_col}; nothing was written")
-    return DateRange(row["first"], row["last"])
+    return DateRange(min(days), max(days))
+
+
+def batch_days(batch: DataFrame, date_col: str = "record_date") -> set[dt.date]:
+    """Distinct dates of a batch; raises ValueError if any row has a NULL date."""
+    days = {r[0] for r in batch.select(date_col).distinct().collect()}
+    if None in days:
+        raise ValueError(f"batch rows have a NULL {date_col}; nothing was written")
+    return days
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def stored_days(spark: SparkSession, path: str, date_col: str = "record_date") -> set[dt.date]:
+    """Days that currently hold data files in the table at ``path`` (a file-system listing, no job)."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return set()
+    prefix = f"{date_col}="
+    days: set[dt.date] = set()
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        if any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(status.getPath())):
+            days.add(dt.date.fromisoformat(name[len(prefix):]))
+    return days
 
 
 def _empty_days(spark: SparkSession, path: str, schema: T.StructType, date_col: str, days: list[dt.date]) -> None:
@@ -95,40 +114,59 @@ def _empty_days(spark: SparkSession, path: str, schema: T.StructType, date_col:
         spark.catalog.dropTempView(f"{name}_rows")
 
 
+def _write_days(rows: DataFrame, path: str, date_col: str) -> None:
+    # REBALANCE by day lets adaptive execution give a large day several writer
+    # tasks and pack small days together, instead of every task writing a small
+    # file for every day.
+    (
+        rows.hint("rebalance", date_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_col)
+        .parquet(path)
+    )
+
+
 def date_range_replace(
-    spark: SparkSession, batch: DataFrame, path: str, date_col: str = "record_date"
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    date_col: str = "record_date",
+    stage: bool = True,
 ) -> DateRange | None:
     """Refresh the day-partitioned table at ``path`` with ``batch``.
 
     Afterwards the table holds its old rows dated before the batch's first or after
     its last date, plus every batch row. Returns the replaced range, or None for an
     empty batch (which changes nothing).
+
+    With ``stage`` (the default) the batch is first written once to a staging
+    folder under the checkpoint directory, so validation and the write see the
+    same rows and an expensive or non-repeatable source (an API fetch, a large
+    aggregation) runs once. Pass ``stage=False`` for a batch that is a cheap,
+    deterministic function of stored files.
     """
-    staged = batch.checkpoint(eager=True)
-    bounds = batch_bounds(staged, date_col)
-    if bounds is None:
-        return None
-    batch_days = {r[0] for r in staged.select(date_col).distinct().collect()}
-    stale: list[dt.date] = []
-    if _table_exists(spark, path):
-        stored = read_history(spark, path)
-        if date_col in stored.columns:
-            in_range = (
-                stored.where(F.col(date_col).between(F.lit(bounds.first), F.lit(bounds.last)))
-                .select(date_col)
-                .distinct()
-                .collect()
-            )
-            stale = sorted({r[0] for r in in_range} - batch_days)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
-    if stale:
-        _empty_days(spark, path, read_history(spark, path).schema, date_col, stale)
-    return bounds
+    staging = None
+    if stage:
+        from parlance.store import job_folder
+
+        staging = job_folder(spark, "staging")
+        batch.write.parquet(staging)
+        batch = spark.read.parquet(staging)
+    try:
+        days = batch_days(batch, date_col)
+        if not days:
+            return None
+        bounds = DateRange(min(days), max(days))
+        stale = sorted(d for d in stored_days(spark, path, date_col) if bounds.first <= d <= bounds.last and d not in days)
+        _write_days(batch, path, date_col)
+        if stale:
+            _empty_days(spark, path, read_history(spark, path).schema, date_col, stale)
+        return bounds
+    finally:
+        if staging is not None:
+            fs, staged = _fs(spark, staging)
+            fs.delete(staged, True)
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, date_col: str = "record_date") -> None:
@@ -136,12 +174,7 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, date_col: str
 
     Used by incremental jobs whose recomputed days need not be contiguous.
     """
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
+    _write_days(rows, path, date_col)
 
 
 def snapshot_overwrite(source: DataFrame, path: str) -> None:
