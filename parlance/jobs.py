@@ -393,3 +393,27 @@ UNION ALL SELECT fetch_id, original_session_code, record_date, language_code FRO
 
 # Reference SQL (DuckDB) for the two replay jobs.
 REPLAY_ANSWERS_SQL, ADOPT_LANGUAGE_CODE_SQL = _replay_sql()
+
+
+# --------------------------------------------------------------------------- backfills
+
+
+def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the answers history by successive 30-day refreshes from the first answer day."""
+    from parlance.plans.backfill import backfill_by_windows
+
+    rows = answers(_t(spark, data_dir, "message_list"))
+    out = backfill_by_windows(spark, rows, job_folder(spark, "history_backfill"), length_days=30)
+    return out.select(*ANSWER_COLUMNS)
+
+
+def billing_backfill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the billing report history one calendar month at a time."""
+    from parlance.plans.backfill import billing_backfill_by_month as backfill
+
+    return backfill(
+        spark,
+        _t(spark, data_dir, "user_interaction"),
+        _t(spark, data_dir, "genai_requests_usage"),
+        job_folder(spark, "billing_backfill_by_month"),
+    )

@@ -186,3 +186,24 @@ def snapshot_overwrite(source: DataFrame, path: str) -> None:
 TOKEN_USAGE_TABLE_SQL = "SELECT * FROM genai_requests_usage"
 TAGS_TABLE_SQL = "SELECT * FROM tag"
 TAG_USES_TABLE_SQL = "SELECT * FROM tag_use"
+
+
+def completed_steps(spark: SparkSession, log_path: str) -> set[str]:
+    """Names of the steps a resumable job has already finished (empty for a new run).
+
+    The progress log is a folder of empty marker files, one per finished step, on
+    the shared file system; listing it needs no Spark job.
+    """
+    fs, root = _fs(spark, log_path)
+    if not fs.exists(root):
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(root) if status.isFile()}
+
+
+def mark_step_done(spark: SparkSession, log_path: str, step: str) -> None:
+    """Record one finished step in a job's progress log (creates its marker file)."""
+    if "/" in step:
+        raise ValueError(f"step names cannot contain '/': {step}")
+    fs, root = _fs(spark, log_path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, step)
+    fs.create(marker, True).close()

@@ -54,6 +54,11 @@ def billing_session_days(interactions: DataFrame, usage: DataFrame) -> DataFrame
     )
 
 
+def daily_from_billed(rows: DataFrame) -> DataFrame:
+    """Daily report rows from billed (session, day) rows (``billed_session_days``)."""
+    return _daily(rows)
+
+
 def _daily(rows: DataFrame) -> DataFrame:
     daily = rows.groupBy("record_date").agg(
         F.sum("minutes_h").alias("total_h"),
