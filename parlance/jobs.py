@@ -417,3 +417,82 @@ def billing_backfill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "genai_requests_usage"),
         job_folder(spark, "billing_backfill_by_month"),
     )
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from parlance.sources.tables import table_path
+    from parlance.streaming.jobs import read_landing
+
+    return read_landing(spark, table_path(data_dir, name), name)
+
+
+def stream_session_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session tags history kept current from the landed list records, as a stream."""
+    from parlance.streaming import jobs as streaming
+
+    return streaming.stream_session_tags(
+        spark, _stream_source(spark, data_dir, "conversation_list"), job_folder(spark, "stream_session_tags")
+    )
+
+
+def stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers history kept current from the landed message list, as a stream."""
+    from parlance.streaming import jobs as streaming
+
+    return streaming.stream_answers(
+        spark, _stream_source(spark, data_dir, "message_list"), job_folder(spark, "stream_answers")
+    )
+
+
+def stream_interactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned interactions kept current from the landed interactions, as a stream."""
+    from parlance.streaming import jobs as streaming
+
+    return streaming.stream_interactions_clean(
+        spark, _stream_source(spark, data_dir, "user_interaction"), job_folder(spark, "stream_interactions_clean")
+    )
+
+
+def stream_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload quarantine kept current from landed detail responses, as a stream."""
+    from parlance.streaming import jobs as streaming
+
+    return streaming.stream_payload_quarantine(
+        spark, _stream_source(spark, data_dir, "conversation_details"), job_folder(spark, "stream_payload_quarantine")
+    )
+
+
+def stream_billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing report kept current from landed interactions, as a stream."""
+    from parlance.streaming import jobs as streaming
+
+    return streaming.stream_billing_report(
+        spark,
+        _stream_source(spark, data_dir, "user_interaction"),
+        _t(spark, data_dir, "genai_requests_usage"),
+        job_folder(spark, "stream_billing_report"),
+    )
+
+
+def stream_daily_call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily call volume kept current from landed list records, as a stream."""
+    from parlance.streaming import jobs as streaming
+
+    return streaming.stream_daily_call_volume(
+        spark, _stream_source(spark, data_dir, "conversation_list"), job_folder(spark, "stream_daily_call_volume")
+    )
+
+
+def stream_tag_use_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tag-use counts kept current from landed tag uses, as a stream."""
+    from parlance.streaming import jobs as streaming
+
+    return streaming.stream_tag_use_counts(
+        spark,
+        _stream_source(spark, data_dir, "tag_use"),
+        _t(spark, data_dir, "tag"),
+        job_folder(spark, "stream_tag_use_counts"),
+    )

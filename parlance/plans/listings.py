@@ -429,3 +429,8 @@ SELECT coalesce(a.session_code, d.session_code) AS session_code, a.session_code
        a.l - d.db AS duration_gap_seconds
 FROM a FULL OUTER JOIN d ON a.session_code = d.session_code
 """
+
+DAILY_CALL_VOLUME_SQL = f"""
+SELECT record_date, count(DISTINCT session_code) AS calls_offered, count(*) AS listed_rows
+FROM {_DATED} WHERE record_date IS NOT NULL GROUP BY 1
+"""

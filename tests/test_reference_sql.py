@@ -59,6 +59,15 @@ PAIRS = [
     ("tag_use_daily_counts", jobs.tag_use_daily_counts, interactions.TAG_USE_DAILY_COUNTS_SQL),
     ("date_range_replace", jobs.replay_answers_by_landing, jobs.REPLAY_ANSWERS_SQL),
     ("schema_merge", jobs.adopt_language_code, jobs.ADOPT_LANGUAGE_CODE_SQL),
+    ("history_backfill", jobs.history_backfill, flatten.ANSWERS_TABLE_SQL),
+    ("billing_backfill_by_month", jobs.billing_backfill_by_month, billing.BILLING_REPORT_SQL),
+    ("stream_session_tags", jobs.stream_session_tags, flatten.SESSION_TAGS_TABLE_SQL),
+    ("stream_answers", jobs.stream_answers, flatten.ANSWERS_TABLE_SQL),
+    ("stream_interactions_clean", jobs.stream_interactions_clean, interactions.INTERACTIONS_TABLE_SQL),
+    ("stream_payload_quarantine", jobs.stream_payload_quarantine, details.PAYLOAD_QUARANTINE_SQL),
+    ("stream_billing_report", jobs.stream_billing_report, billing.BILLING_REPORT_SQL),
+    ("stream_daily_call_volume", jobs.stream_daily_call_volume, listings.DAILY_CALL_VOLUME_SQL),
+    ("stream_tag_use_counts", jobs.stream_tag_use_counts, interactions.TAG_USE_DAILY_COUNTS_SQL),
 ]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
