@@ -496,3 +496,33 @@ def stream_tag_use_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "tag"),
         job_folder(spark, "stream_tag_use_counts"),
     )
+
+
+# --------------------------------------------------------------------------- learned jobs
+
+
+def intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn user intents from message text before March 2024 and label later messages."""
+    from parlance.plans import models
+
+    conv = det.latest_conversations(_t(spark, data_dir, "conversation_details"))
+    return models.intent_classifier(conv, f"{job_folder(spark, 'intent_classifier')}/model")
+
+
+def containment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn which conversations the bot resolves alone and score later conversations."""
+    from parlance.plans import models
+
+    return models.containment_model(
+        _t(spark, data_dir, "conversation_list"), f"{job_folder(spark, 'containment_model')}/model"
+    )
+
+
+def request_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster user requests into topics and show which topics lack a recorded intent."""
+    from parlance.plans import models
+
+    conv = det.latest_conversations(_t(spark, data_dir, "conversation_details"))
+    return models.request_topic_clusters(
+        _t(spark, data_dir, "user_interaction"), conv, f"{job_folder(spark, 'request_topic_clusters')}/model"
+    )
