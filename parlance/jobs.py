@@ -175,6 +175,11 @@ def nlp_response_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- listed conversations
 
 
+def answer_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily uses, messages and sessions per bot answer from the message list."""
+    return listings.answer_daily_counts(_t(spark, data_dir, "message_list"))
+
+
 def tag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per tag per start day, every tag."""
     return listings.tag_daily_counts(_t(spark, data_dir, "conversation_list"))

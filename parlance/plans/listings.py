@@ -434,3 +434,28 @@ DAILY_CALL_VOLUME_SQL = f"""
 SELECT record_date, count(DISTINCT session_code) AS calls_offered, count(*) AS listed_rows
 FROM {_DATED} WHERE record_date IS NOT NULL GROUP BY 1
 """
+
+
+def answer_daily_counts(messages: DataFrame) -> DataFrame:
+    """Daily use of each bot answer: rows (repeated listings included), distinct messages and sessions."""
+    from parlance.operators.flatten import answers
+
+    rows = answers(messages).where(F.col("answer_name").isNotNull())
+    return rows.groupBy("record_date", "answer_name").agg(
+        F.count(F.lit(1)).alias("uses"),
+        F.count_distinct("message_id").alias("messages"),
+        F.count_distinct("session_code").alias("sessions"),
+    )
+
+
+def _answer_daily_counts_sql() -> str:
+    from parlance.operators.flatten import ANSWERS_TABLE_SQL
+
+    return f"""
+SELECT record_date, answer_name, count(*) AS uses, count(DISTINCT message_id) AS messages,
+       count(DISTINCT session_code) AS sessions
+FROM ({ANSWERS_TABLE_SQL}) WHERE answer_name IS NOT NULL GROUP BY ALL
+"""
+
+
+ANSWER_DAILY_COUNTS_SQL = _answer_daily_counts_sql()
