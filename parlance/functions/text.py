@@ -24,9 +24,13 @@ def strip_markup(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), MARKUP_PATTERN, "")
 
 
+# The same white space characters, as a plain set for trimming.
+WHITE_SPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def trim_white_space(col: Column | str) -> Column:
-    """Trim white space (see ``WHITE_SPACE_RUN``) at both ends."""
-    return F.regexp_replace(_c(col), r"^[ \t\n\x{0B}\f\r]+|[ \t\n\x{0B}\f\r]+$", "")
+    """Trim white space (see ``WHITE_SPACE_RUN``) at both ends; no regex, linear in the text."""
+    return F.btrim(_c(col), F.lit(WHITE_SPACE_CHARS))
 
 
 def normalise_request(col: Column | str) -> Column:
@@ -35,9 +39,9 @@ def normalise_request(col: Column | str) -> Column:
     Empty results become NULL so callers can skip them with one NULL test. No other
     Unicode folding: full-width letters and decomposed accents stay distinct.
     """
-    collapsed = F.regexp_replace(trim_white_space(strip_markup(col)), WHITE_SPACE_RUN, " ")
-    lowered = F.lower(collapsed)
-    return F.when(lowered != "", lowered)
+    # Collapsing runs first leaves at most one space at each end, which trim removes.
+    collapsed = F.trim(F.regexp_replace(strip_markup(col), WHITE_SPACE_RUN, " "))
+    return F.nullif(F.lower(collapsed), F.lit(""))
 
 
 def strip_markup_sql(expr: str) -> str:

@@ -124,9 +124,13 @@ def conversations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = _t(spark, data_dir, "conversation_details")
     folder = job_folder(spark, "conversations_table")
-    snapshot_overwrite(det.quarantine(raw), f"{folder}/payload_quarantine")
+    # Parse every body once; the quarantine and the batch both read the staged parse.
+    det.parse_with_reason(raw).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    quarantined = parsed.where(F.col("reason").isNotNull()).select(*det.QUARANTINE_COLUMNS)
+    snapshot_overwrite(quarantined, f"{folder}/payload_quarantine")
     path = f"{folder}/conversations"
-    date_range_replace(spark, det.latest_conversations(raw), path)
+    date_range_replace(spark, det.latest_from_parsed(parsed), path, stage=False)
     return read_history(spark, path).select(*det.CONVERSATION_COLUMNS)
 
 

@@ -121,8 +121,8 @@ def failure_reason(parsed: DataFrame) -> Column:
     )
 
 
-def usable(parsed: DataFrame) -> Column:
-    """HTTP 200 with a JSON object body that names a session."""
+def usable() -> Column:
+    """HTTP 200 with a JSON object body that names a session (over parsed columns)."""
     return (F.col("http_status") == 200) & is_json_object(F.col("payload")) & F.col("session_code").isNotNull()
 
 
@@ -146,6 +146,16 @@ def channel_contents(messages: Column, message_type: str) -> Column:
     return F.transform(matching, lambda m: m["content"])
 
 
+def parse_with_reason(details: DataFrame) -> DataFrame:
+    """Every fetch parsed once, with ``usable`` and the first failure ``reason`` (NULL if none).
+
+    Parsing is the expensive step on large bodies; staging this frame lets the
+    quarantine and the conversations batch share one parse.
+    """
+    parsed = parse_pinned(details)
+    return parsed.withColumn("usable", usable()).withColumn("reason", failure_reason(parsed))
+
+
 def latest_conversations(details: DataFrame) -> DataFrame:
     """The conversations history batch: per requested session the latest usable fetch, if dated.
 
@@ -153,8 +163,12 @@ def latest_conversations(details: DataFrame) -> DataFrame:
     ``CONVERSATION_COLUMNS``; ``left_channel`` holds the bot's TEXT messages and
     ``right_channel`` the user's USER_INPUT messages.
     """
-    parsed = parse_pinned(details)
-    ok = parsed.where(usable(parsed))
+    return latest_from_parsed(parse_pinned(details).withColumn("usable", usable()))
+
+
+def latest_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``latest_conversations`` over fetches already parsed (with a ``usable`` column)."""
+    ok = parsed.where(F.col("usable"))
     w = Window.partitionBy("original_session_code").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
     latest = ok.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     dated = latest.withColumn("record_date", iso_record_date("conversation_started_at")).where(
@@ -233,7 +247,7 @@ def extra_payload_fields(details: DataFrame) -> DataFrame:
     Top-level keys are reported as is; keys of message objects as 'messages[].<key>'.
     """
     parsed = parse_pinned(details.select("fetch_id", "fetched_at", "http_status", "payload"))
-    ok = parsed.where(usable(parsed)).select("fetch_id", "fetched_at", "payload")
+    ok = parsed.where(usable()).select("fetch_id", "fetched_at", "payload")
     top = ok.select(
         "fetch_id", "fetched_at", F.explode(F.json_object_keys("payload")).alias("field_path")
     ).where(~F.col("field_path").isin(*KNOWN_TOP_LEVEL_KEYS))

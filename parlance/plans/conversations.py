@@ -52,6 +52,6 @@ def nlp_response_daily_counts(conversations: DataFrame) -> DataFrame:
 def missing_details(listed: DataFrame, details: DataFrame) -> DataFrame:
     """Listed session codes with no usable detail response, to be fetched again."""
     parsed = parse_pinned(details.select("original_session_code", "http_status", "payload"))
-    fetched = parsed.where(usable(parsed)).select(F.col("original_session_code").alias("session_code")).distinct()
+    fetched = parsed.where(usable()).select(F.col("original_session_code").alias("session_code")).distinct()
     wanted = listed.where(F.col("session_code").isNotNull()).select("session_code").distinct()
     return wanted.join(fetched, "session_code", "left_anti")

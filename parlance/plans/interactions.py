@@ -146,11 +146,13 @@ def bot_response_time_daily(interactions: DataFrame) -> DataFrame:
 
 
 def user_request_texts(interactions: DataFrame) -> DataFrame:
-    """Normalised user requests (record_date, request_text); blank ones dropped."""
-    return (
-        interactions.where((F.col("user_sent") == 1) & F.col("text").isNotNull())
-        .select(utc_date("create_date").alias("record_date"), normalise_request("text").alias("request_text"))
-        .where(F.col("request_text").isNotNull())
+    """Normalised user requests (record_date, request_text); blank requests have a NULL text.
+
+    Callers drop the NULL texts after grouping: filtering here would make Spark
+    evaluate the normalisation twice (once in the pushed-down filter).
+    """
+    return interactions.where((F.col("user_sent") == 1) & F.col("text").isNotNull()).select(
+        utc_date("create_date").alias("record_date"), normalise_request("text").alias("request_text")
     )
 
 
@@ -161,8 +163,11 @@ def top_user_requests(interactions: DataFrame, top: int = 10) -> DataFrame:
     before the shuffle (window group limit), so the shuffle is bounded by
     ``top`` rows per day per task.
     """
-    counts = user_request_texts(interactions).groupBy("record_date", "request_text").agg(
-        F.count(F.lit(1)).alias("requests")
+    counts = (
+        user_request_texts(interactions)
+        .groupBy("record_date", "request_text")
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .where(F.col("request_text").isNotNull())
     )
     w = Window.partitionBy("record_date").orderBy(F.col("requests").desc(), F.col("request_text").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -171,7 +176,12 @@ def top_user_requests(interactions: DataFrame, top: int = 10) -> DataFrame:
 
 def request_text_counts(interactions: DataFrame) -> DataFrame:
     """Whole-table count of each normalised user request."""
-    return user_request_texts(interactions).groupBy("request_text").agg(F.count(F.lit(1)).alias("requests"))
+    return (
+        user_request_texts(interactions)
+        .groupBy("request_text")
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .where(F.col("request_text").isNotNull())
+    )
 
 
 def frequent_user_texts(counts: DataFrame, total: int, share: float = 0.001) -> DataFrame:

@@ -45,7 +45,7 @@ def test_topic_clusters_cover_every_request(spark, sf001, scratch):
     ui = read_table(spark, sf001, "user_interaction")
     conv = latest_conversations(read_table(spark, sf001, "conversation_details"))
     out = models.request_topic_clusters(ui, conv, f"{scratch}/model", topics=8)
-    total = interactions.user_request_texts(ui).count()
+    total = interactions.user_request_texts(ui).where("request_text IS NOT NULL").count()
     assert out.agg(F.sum("requests")).first()[0] == total
     assert out.count() <= 8
 
