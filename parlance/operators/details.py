@@ -207,13 +207,22 @@ MESSAGE_ROW_COLUMNS = [
 ]
 
 
-def message_rows(conversations: DataFrame) -> DataFrame:
-    """One row per conversation x message x NLP response (outer: empty arrays give one NULL row)."""
-    msgs = conversations.select(
+def explode_messages(conversations: DataFrame) -> DataFrame:
+    """One row per message (``message``) of each conversation; outer; positions are not kept."""
+    return conversations.select(
         "channel", "original_session_code", "session_code", "conversation_started_at", "record_date",
         F.explode_outer("messages").alias("message"),
     )
-    resp = msgs.withColumn("nlp_response", F.explode_outer("message.nlp_responses"))
+
+
+def explode_nlp_responses(messages: DataFrame) -> DataFrame:
+    """One row per NLP response (``nlp_response``) of each exploded message; outer."""
+    return messages.withColumn("nlp_response", F.explode_outer("message.nlp_responses"))
+
+
+def message_rows(conversations: DataFrame) -> DataFrame:
+    """One row per conversation x message x NLP response (outer: empty arrays give one NULL row)."""
+    resp = explode_nlp_responses(explode_messages(conversations))
     return resp.select(
         F.col("channel.bot_uuid").alias("bot_uuid"),
         F.col("channel.name").alias("name"),

@@ -44,6 +44,31 @@ ANSWER_COLUMNS = [
 ]
 
 
+def explode_flows(listed: DataFrame) -> DataFrame:
+    """One row per flow visited (``flows_travelled_name``); NULL or empty arrays give one NULL row.
+
+    The flow array itself is dropped, as the session tags table does not keep it.
+    """
+    return listed.withColumn("flows_travelled_name", F.explode_outer("flows_travelled_names")).drop(
+        "flows_travelled_names"
+    )
+
+
+def explode_tags(rows: DataFrame) -> DataFrame:
+    """One row per tag (``tag``) on top of the given rows, keeping the ``tags`` array; outer."""
+    return rows.withColumn("tag", F.explode_outer("tags"))
+
+
+def explode_answers(messages: DataFrame) -> DataFrame:
+    """One row per answer name (``answer_name``) of each message; outer; the array is dropped."""
+    return messages.withColumn("answer_name", F.explode_outer("answer_names")).drop("answer_names")
+
+
+def dated_rows(rows: DataFrame, stamp: str, date_col: str = "record_date") -> DataFrame:
+    """Rows with ``date_col`` set to the date written in ``stamp``; undated rows dropped."""
+    return rows.withColumn(date_col, iso_record_date(stamp)).where(F.col(date_col).isNotNull())
+
+
 def session_tags(listed: DataFrame) -> DataFrame:
     """One row per listed conversation x flow visited x tag; undated rows dropped.
 
@@ -51,11 +76,7 @@ def session_tags(listed: DataFrame) -> DataFrame:
     max(1, flows) x max(1, tags) rows per listing, so consumers count distinct
     sessions rather than rows.
     """
-    dated = listed.withColumn("record_date", iso_record_date("conversation_started_at")).where(
-        F.col("record_date").isNotNull()
-    )
-    flows = dated.withColumn("flows_travelled_name", F.explode_outer("flows_travelled_names"))
-    tagged = flows.withColumn("tag", F.explode_outer("tags"))
+    tagged = explode_tags(explode_flows(dated_rows(listed, "conversation_started_at")))
     return tagged.select(
         F.col("channel.bot_uuid").alias("bot_uuid"),
         F.col("channel.name").alias("name"),
@@ -78,10 +99,7 @@ def session_tags(listed: DataFrame) -> DataFrame:
 
 def answers(messages: DataFrame) -> DataFrame:
     """One row per listed bot message x answer name used; undated rows dropped."""
-    dated = messages.withColumn("record_date", iso_record_date("delivered_at")).where(
-        F.col("record_date").isNotNull()
-    )
-    return dated.withColumn("answer_name", F.explode_outer("answer_names")).select(*ANSWER_COLUMNS)
+    return explode_answers(dated_rows(messages, "delivered_at")).select(*ANSWER_COLUMNS)
 
 
 def _flatten_sql() -> tuple[str, str]:

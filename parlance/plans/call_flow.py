@@ -74,6 +74,64 @@ def _bit(mask: Column, bit: int) -> Column:
     return mask.bitwiseAND(F.lit(1 << bit)) != 0
 
 
+def by_design_flag(tag_name: Column, tags: FunnelTags = FunnelTags()) -> Column:
+    """1 when the tag is one of the by-design tags, else 0 (a NULL tag gives 0)."""
+    return F.when(tag_name.isin(*tags.by_design), F.lit(1)).otherwise(F.lit(0))
+
+
+def outcome_tags(tag_rows: DataFrame, tags: FunnelTags = FunnelTags()) -> DataFrame:
+    """Session tag rows whose tag is the transfer or the containment tag (exact match)."""
+    return tag_rows.where(F.col("tag_name").isin(tags.transfer, tags.contained))
+
+
+def since_date(rows: DataFrame, day: dt.date, date_col: str = "record_date") -> DataFrame:
+    """Rows dated on or after ``day`` (a partition filter on a day-partitioned table)."""
+    return rows.where(F.col(date_col) >= F.lit(day))
+
+
+def dedup_session_day(tag_rows: DataFrame) -> DataFrame:
+    """One row per (record_date, session_code) of session tag rows, keeping the longest duration.
+
+    Deterministic where keeping an arbitrary row would not be: a session listed
+    twice with different durations keeps the larger.
+    """
+    return tag_rows.groupBy("record_date", "session_code").agg(
+        F.max("duration_in_seconds").alias("duration_in_seconds")
+    )
+
+
+def dedup_session_tag(tag_rows: DataFrame) -> DataFrame:
+    """One row per (record_date, session_code, tag_name), undoing the flows x tags fan-out."""
+    return tag_rows.select("record_date", "session_code", "tag_name").distinct()
+
+
+def daily_funnel_parts(listed: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE) -> DataFrame:
+    """Per day the raw funnel parts before any rule for missing outcomes is applied.
+
+    calls_offered, minutes_h (sum of per-session whole hundredths of minutes),
+    agent, contained, caller_requested and by_design, all as plain sums.
+    """
+    by_design_bits = sum(1 << (3 + i) for i in range(len(tags.by_design)))
+    m = F.col("mask")
+    groups = outcome_groups(listed, tags, since).select(
+        "record_date",
+        "session_code",
+        half_up_div(F.col("duration_seconds") * 100, F.lit(60)).alias("minutes_h"),
+        _bit(m, 0).cast("int").alias("t"),
+        _bit(m, 1).cast("int").alias("c"),
+        _bit(m, 2).cast("int").alias("r"),
+        F.bit_count(m.bitwiseAND(F.lit(by_design_bits))).cast("long").alias("b"),
+    )
+    return groups.groupBy("record_date").agg(
+        F.count("session_code").alias("calls_offered"),
+        F.sum("minutes_h").alias("minutes_h"),
+        F.sum("t").cast("long").alias("agent"),
+        F.sum("c").cast("long").alias("contained"),
+        F.sum("r").cast("long").alias("caller_requested"),
+        F.sum("b").cast("long").alias("by_design"),
+    )
+
+
 def outcome_groups(
     listed: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE
 ) -> DataFrame:
