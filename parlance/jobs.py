@@ -551,24 +551,10 @@ def json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the four bot database tables (cleaning interaction text), then refresh the billing report.
 
-    In production the four sources come from ``parlance.sources.jdbc.jdbc_scan``;
-    here they are the landed copies of the same tables.
+    With a database, pass ``plans.snapshots.jdbc_sources(...)`` to ``refresh_snapshots``;
+    here the sources are the landed copies of the same tables.
     """
-    folder = job_folder(spark, "database_snapshot_refresh")
-    sources = {
-        "interactions": interactions.clean_interactions(_t(spark, data_dir, "user_interaction")),
-        "token_usage": _t(spark, data_dir, "genai_requests_usage"),
-        "tags": _t(spark, data_dir, "tag"),
-        "tag_uses": _t(spark, data_dir, "tag_use"),
-    }
-    summary = []
-    for name, source in sources.items():
-        snapshot_overwrite(source, f"{folder}/{name}")
-        summary.append((name, spark.read.parquet(f"{folder}/{name}").count()))
-    snap_ui = spark.read.parquet(f"{folder}/interactions").select(
-        "id", "session_code", "create_date", "user_sent", F.col("text_original").alias("text")
-    )
-    report = billing.billing_report(snap_ui, spark.read.parquet(f"{folder}/token_usage"))
-    date_range_replace(spark, report, f"{folder}/billing_report")
-    summary.append(("billing_report", read_history(spark, f"{folder}/billing_report").count()))
-    return spark.createDataFrame(summary, "table string, rows long")
+    from parlance.plans.snapshots import DATABASE_TABLES, refresh_snapshots
+
+    sources = {name: _t(spark, data_dir, table) for name, table in DATABASE_TABLES.items()}
+    return refresh_snapshots(spark, sources, job_folder(spark, "database_snapshot_refresh"))
