@@ -11,7 +11,9 @@ def json_infer(spark: SparkSession, records: DataFrame, folder: str, text_col: s
 
     Inference is a distributed job over the landed lines (``sampling_ratio`` < 1
     samples them on large inputs). Lines that are not valid JSON land in
-    ``_corrupt_record``.
+    ``_corrupt_record``; Spark refuses a query that reads only that column from
+    the raw files, so select it together with another column (or write the
+    result first).
     """
     records.select(records[text_col].alias("value")).where("value IS NOT NULL").write.mode("overwrite").text(folder)
     return (

@@ -125,3 +125,18 @@ def test_list_records_json_round_trip(spark, data_root):
         return json.dumps(d, sort_keys=True, ensure_ascii=False)
 
     assert sorted(norm(p) for p in parsed) == sorted(norm(as_json(r)) for r in original)
+
+
+def test_json_infer_agrees_with_pinned_parse(spark, sf001, scratch):
+    from parlance.operators.details import parse_pinned
+    from parlance.sources.json_records import json_infer
+
+    details = read_table(spark, sf001, "conversation_details").where("http_status = 200")
+    inferred = json_infer(spark, details, f"{scratch}/records")
+    assert "sessionCode" in inferred.columns and "messages" in inferred.columns
+    assert inferred.count() == details.where("payload IS NOT NULL").count()
+    pinned = parse_pinned(details).where("session_code IS NOT NULL").select("session_code")
+    got = inferred.where("_corrupt_record IS NULL AND sessionCode IS NOT NULL").select("sessionCode")
+    assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in pinned.collect())
+    both = inferred.select("_corrupt_record", "sessionCode").collect()
+    assert any(r[0] is not None for r in both)  # truncated bodies are kept aside
