@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO 8601 timestamp as the chatbot API writes it: date, 'T', time, optional
-# fraction, optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# An ISO 8601 timestamp as the chatbot API writes it: date, 'T', time of day
+# (hours 00-23, minutes and seconds 00-59), optional fraction, optional 'Z' or
+# +hh:mm / -hh:mm offset.
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -21,24 +22,17 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _valid_iso(text: Column) -> Column:
-    """True when ``text`` is an ISO timestamp whose calendar fields exist (no month 13, no Feb 30)."""
-    wall = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    return text.rlike(ISO_TIMESTAMP_PATTERN) & wall.isNotNull()
-
-
 def iso_record_date(col: Column | str) -> Column:
     """The calendar date written in an ISO timestamp string, offset ignored.
 
-    NULL unless the text is a valid ISO 8601 timestamp. '2024-01-08T23:30:00-05:00'
+    NULL unless the text is a valid ISO 8601 timestamp: the pattern above, a date
+    that exists (no month 13, no Feb 30) and a year from 0001. '2024-01-08T23:30:00-05:00'
     is 2024-01-08 even though the instant falls on 2024-01-09 in UTC, which is how
-    the reports have always dated API records.
+    the reports have always dated API records. No time zone is involved.
     """
     text = _c(col)
-    year = F.substring(text, 1, 4).cast("int")
-    month = F.substring(text, 6, 2).cast("int")
-    day = F.substring(text, 9, 2).cast("int")
-    return F.when(_valid_iso(text), F.make_date(year, month, day))
+    shaped = text.rlike(ISO_TIMESTAMP_PATTERN) & (F.substring(text, 1, 4) != F.lit("0000"))
+    return F.when(shaped, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def iso_utc_epoch_seconds(col: Column | str) -> Column:
@@ -79,7 +73,8 @@ def iso_record_date_sql(expr: str) -> str:
     """DuckDB SQL for ``iso_record_date``, used by the reference queries that check the jobs."""
     return (
         f"(CASE WHEN regexp_full_match({expr}, '{ISO_TIMESTAMP_PATTERN[1:-1]}') "
-        f"AND try_strptime(substr({expr}, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL "
+        f"AND substr({expr}, 1, 4) <> '0000' "
+        f"AND try_strptime(substr({expr}, 1, 10), '%Y-%m-%d') IS NOT NULL "
         f"THEN CAST(substr({expr}, 1, 10) AS DATE) END)"
     )
 
