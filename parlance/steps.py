@@ -288,3 +288,92 @@ def json_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed records rendered as JSON text."""
     return listings.records_as_json(_t(spark, data_dir, "conversation_list"))
 
+
+
+# ----------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _reference_sql() -> dict[str, str]:
+    from parlance.functions.dates import iso_record_date_sql
+    from parlance.functions.text import strip_markup_sql
+    from parlance.operators.details import CONVERSATIONS_TABLE_SQL
+    from parlance.operators.flatten import ANSWERS_TABLE_SQL, SESSION_TAGS_TABLE_SQL
+    from parlance.plans.billing import BILLING_REPORT_SQL, SESSION_BOUNDS_SQL
+    from parlance.plans.call_flow import BY_DESIGN_TAGS, CALL_FLOW_REPORT_SQL, CONTAINED_TAG, GO_LIVE, TRANSFER_TAG
+
+    billing_sql = BILLING_REPORT_SQL.replace("ORDER BY record_date", "")
+    funnel = CALL_FLOW_REPORT_SQL.replace("FROM out ORDER BY 1", "FROM out")
+    tags = f"({SESSION_TAGS_TABLE_SQL})"
+    listed_dated = (
+        f"(SELECT *, {iso_record_date_sql('conversation_started_at')} AS record_date FROM conversation_list)"
+    )
+    by_design = ", ".join(f"'{t}'" for t in BY_DESIGN_TAGS)
+    return {
+        "table_scan": "SELECT * FROM user_interaction",
+        "session_keys": "SELECT session_code, conversation_started_at FROM conversation_list",
+        "struct_flatten": (
+            "SELECT channel.bot_uuid AS bot_uuid, channel.name AS name, channel.uuid AS uuid, session_code, "
+            "conversation_started_at, duration_in_seconds, flows_travelled, flows_travelled_names, satisfaction, "
+            "user_message, user_messages, tags, fetched_at FROM conversation_list"
+        ),
+        "column_reshape": (
+            "SELECT id, session_code, create_date, user_sent, text AS text_original FROM user_interaction"
+        ),
+        "dated_rows": f"SELECT * FROM {listed_dated} WHERE record_date IS NOT NULL",
+        "since_date": f"SELECT * FROM {tags} WHERE record_date >= DATE '{GO_LIVE.isoformat()}'",
+        "user_turns": "SELECT * FROM user_interaction WHERE user_sent = 1",
+        "outcome_tags": f"SELECT * FROM {tags} WHERE tag_name IN ('{TRANSFER_TAG}', '{CONTAINED_TAG}')",
+        "by_design_flag": (
+            f"SELECT record_date, session_code, tag_name, CASE WHEN tag_name IN ({by_design}) THEN 1 ELSE 0 END "
+            f"AS by_design_flag FROM {tags}"
+        ),
+        "explode_answers": (
+            "SELECT message_id, session_code, delivered_at, channel_uuid, type, content, fetched_at, "
+            "unnest(CASE WHEN len(answer_names) > 0 THEN answer_names ELSE [NULL] END) AS answer_name "
+            "FROM message_list"
+        ),
+        "explode_flows": (
+            "SELECT session_code, conversation_started_at, channel, duration_in_seconds, flows_travelled, "
+            "satisfaction, user_message, user_messages, tags, fetched_at, "
+            "unnest(CASE WHEN len(flows_travelled_names) > 0 THEN flows_travelled_names ELSE [NULL] END) "
+            "AS flows_travelled_name FROM conversation_list"
+        ),
+        "dedup_session_day": (
+            f"SELECT record_date, session_code, max(duration_in_seconds) AS duration_in_seconds FROM {tags} "
+            "GROUP BY ALL"
+        ),
+        "dedup_session_tag": f"SELECT DISTINCT record_date, session_code, tag_name FROM {tags}",
+        "daily_text_requests": (
+            "SELECT CAST(timezone('UTC', create_date) AS DATE) AS record_date, count(*) AS text_request "
+            "FROM user_interaction WHERE user_sent = 1 GROUP BY 1"
+        ),
+        "daily_usage_totals": (
+            f"SELECT record_date, total_duration_minutes, token_usage, conversation_count FROM ({billing_sql})"
+        ),
+        "join_daily_requests": (
+            "SELECT record_date, total_duration_minutes, token_usage, conversation_count, text_request "
+            f"FROM ({billing_sql})"
+        ),
+        "order_by_day": BILLING_REPORT_SQL,
+        "date_label": f"SELECT record_date, strftime(record_date, '%Y-%m-%d') AS date_label FROM ({billing_sql})",
+        "join_report_parts": CALL_FLOW_REPORT_SQL,
+        "abandoned_calls": f"SELECT record_date, calls_abandoned FROM ({funnel})",
+        "daily_outcome_counts": (
+            f"SELECT record_date, agent_offered, calls_contained FROM ({funnel}) WHERE agent_offered IS NOT NULL"
+        ),
+        "daily_reason_counts": f"SELECT record_date, by_design, caller_requested FROM ({funnel})",
+        "percent_label": f"SELECT record_date, abandoned_pct, contained_pct FROM ({funnel})",
+        "duration_seconds": f"SELECT session_code, duration_seconds FROM ({SESSION_BOUNDS_SQL})",
+        "duration_minutes": f"SELECT session_code, duration_minutes FROM ({SESSION_BOUNDS_SQL})",
+        "strip_markup": f"SELECT id, text AS text_original, {strip_markup_sql('text')} AS text FROM user_interaction",
+        "record_date": (
+            f"SELECT conversation_started_at, {iso_record_date_sql('conversation_started_at')} AS record_date "
+            "FROM conversation_list"
+        ),
+        "split_channels": (
+            f"SELECT original_session_code, left_channel, right_channel FROM ({CONVERSATIONS_TABLE_SQL})"
+        ),
+        "date_bounds": f"SELECT min(record_date) AS first_day, max(record_date) AS last_day FROM ({ANSWERS_TABLE_SQL})",
+    }
+
+
+STEP_SQL = _reference_sql()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from parlance import jobs
+from parlance import jobs, steps
 from parlance.operators import details, flatten, history
 from parlance.plans import billing, call_flow, interactions, listings
 from tests.conftest import duck
@@ -69,6 +69,35 @@ PAIRS = [
     ("stream_billing_report", jobs.stream_billing_report, billing.BILLING_REPORT_SQL),
     ("stream_daily_call_volume", jobs.stream_daily_call_volume, listings.DAILY_CALL_VOLUME_SQL),
     ("stream_tag_use_counts", jobs.stream_tag_use_counts, interactions.TAG_USE_DAILY_COUNTS_SQL),
+    ("table_scan", steps.table_scan, steps.STEP_SQL["table_scan"]),
+    ("session_keys", steps.session_keys, steps.STEP_SQL["session_keys"]),
+    ("struct_flatten", steps.struct_flatten, steps.STEP_SQL["struct_flatten"]),
+    ("column_reshape", steps.column_reshape, steps.STEP_SQL["column_reshape"]),
+    ("dated_rows", steps.dated_rows, steps.STEP_SQL["dated_rows"]),
+    ("since_date", steps.since_date, steps.STEP_SQL["since_date"]),
+    ("user_turns", steps.user_turns, steps.STEP_SQL["user_turns"]),
+    ("outcome_tags", steps.outcome_tags, steps.STEP_SQL["outcome_tags"]),
+    ("by_design_flag", steps.by_design_flag, steps.STEP_SQL["by_design_flag"]),
+    ("explode_answers", steps.explode_answers, steps.STEP_SQL["explode_answers"]),
+    ("explode_flows", steps.explode_flows, steps.STEP_SQL["explode_flows"]),
+    ("dedup_session_day", steps.dedup_session_day, steps.STEP_SQL["dedup_session_day"]),
+    ("dedup_session_tag", steps.dedup_session_tag, steps.STEP_SQL["dedup_session_tag"]),
+    ("daily_text_requests", steps.daily_text_requests, steps.STEP_SQL["daily_text_requests"]),
+    ("daily_usage_totals", steps.daily_usage_totals, steps.STEP_SQL["daily_usage_totals"]),
+    ("join_daily_requests", steps.join_daily_requests, steps.STEP_SQL["join_daily_requests"]),
+    ("order_by_day", steps.order_by_day, steps.STEP_SQL["order_by_day"]),
+    ("date_label", steps.date_label, steps.STEP_SQL["date_label"]),
+    ("join_report_parts", steps.join_report_parts, steps.STEP_SQL["join_report_parts"]),
+    ("abandoned_calls", steps.abandoned_calls, steps.STEP_SQL["abandoned_calls"]),
+    ("daily_outcome_counts", steps.daily_outcome_counts, steps.STEP_SQL["daily_outcome_counts"]),
+    ("daily_reason_counts", steps.daily_reason_counts, steps.STEP_SQL["daily_reason_counts"]),
+    ("percent_label", steps.percent_label, steps.STEP_SQL["percent_label"]),
+    ("duration_seconds", steps.duration_seconds, steps.STEP_SQL["duration_seconds"]),
+    ("duration_minutes", steps.duration_minutes, steps.STEP_SQL["duration_minutes"]),
+    ("strip_markup", steps.strip_markup, steps.STEP_SQL["strip_markup"]),
+    ("record_date", steps.record_date, steps.STEP_SQL["record_date"]),
+    ("split_channels", steps.split_channels, steps.STEP_SQL["split_channels"]),
+    ("date_bounds", steps.date_bounds, steps.STEP_SQL["date_bounds"]),
 ]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
