@@ -8,7 +8,7 @@ next to the parsed fields so those later fields are not lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,8 +169,14 @@ def latest_conversations(details: DataFrame) -> DataFrame:
 def latest_from_parsed(parsed: DataFrame) -> DataFrame:
     """``latest_conversations`` over fetches already parsed (with a ``usable`` column)."""
     ok = parsed.where(F.col("usable"))
-    w = Window.partitionBy("original_session_code").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    latest = ok.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    # max_by with partial aggregation keeps one candidate per code per task before
+    # the shuffle, so a session fetched very often costs no more than any other.
+    keep = ["original_session_code", "session_code", "conversation_started_at", "channel", "messages", "raw_api_response"]
+    latest = (
+        ok.groupBy("original_session_code")
+        .agg(F.max_by(F.struct(*keep), F.struct("fetched_at", "fetch_id")).alias("f"))
+        .select("f.*")
+    )
     dated = latest.withColumn("record_date", iso_record_date("conversation_started_at")).where(
         F.col("record_date").isNotNull()
     )

@@ -121,12 +121,26 @@ def day_slices(
     last: dt.date,
     hours: tuple[int, int] = (0, 23),
     channel: str | None = None,
+    hours_per_slice: int | None = None,
 ) -> DataFrame:
-    """One slice per day in [first, last] for the given hours and channel (None: all channels)."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("slice_day"),
-        F.lit(hours[0]).alias("hour_from"),
-        F.lit(hours[1]).alias("hour_to"),
+    """Slices of the listing: each day in [first, last], for the given hours and channel (None: all).
+
+    With ``hours_per_slice`` each day is cut further into blocks of that many
+    hours, so a very busy day is paged by several tasks instead of one.
+    """
+    width = hours_per_slice or (hours[1] - hours[0] + 1)
+    starts = list(range(hours[0], hours[1] + 1, width))
+    blocks = F.explode(
+        F.array(*[F.struct(F.lit(h).alias("hour_from"), F.lit(min(h + width - 1, hours[1])).alias("hour_to"))
+                  for h in starts])
+    )
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("slice_day"), blocks.alias("b")
+    )
+    return days.select(
+        "slice_day",
+        F.col("b.hour_from").cast("int").alias("hour_from"),
+        F.col("b.hour_to").cast("int").alias("hour_to"),
         F.lit(channel).cast("string").alias("channel"),
     )
 

@@ -108,3 +108,13 @@ def test_detail_lookup_reports_failures(spark):
     assert {r["original_session_code"]: r["http_status"] for r in details.collect()} == {"a": 200, "b": 200, "c": 500}
     listed = keys.select("session_code")
     assert [r[0] for r in missing_details(listed, details).collect()] == ["c"]
+
+
+def test_hour_blocks_split_a_busy_day(spark, scratch):
+    records = _records(60)  # invented: minutes 10:00:00 to 10:00:59 of one day
+    client = make_client({DAY: records})
+    slices = day_slices(spark, DAY, DAY, hours_per_slice=6)
+    assert [(r["hour_from"], r["hour_to"]) for r in slices.orderBy("hour_from").collect()] == [
+        (0, 5), (6, 11), (12, 17), (18, 23)]
+    pages = paged_scan(spark, client, "conversations", slices, f"{scratch}/l", policy=FAST)
+    assert pages.select("hour_from").distinct().count() == 4
