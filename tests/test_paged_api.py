@@ -118,3 +118,16 @@ def test_hour_blocks_split_a_busy_day(spark, scratch):
         (0, 5), (6, 11), (12, 17), (18, 23)]
     pages = paged_scan(spark, client, "conversations", slices, f"{scratch}/l", policy=FAST)
     assert pages.select("hour_from").distinct().count() == 4
+
+
+def test_api_refresh_builds_four_histories(spark, scratch):
+    from parlance.sources.api_refresh import api_history_refresh
+
+    client = make_client({DAY: _records(25)}, failing_details={"s3"})
+    summary = api_history_refresh(spark, client, as_of=DAY + dt.timedelta(days=1), folder=scratch, days=1, policy=FAST)
+    got = {r["history_table"]: r["rows"] for r in summary.collect()}
+    assert got["session_tags"] == 25 and got["conversations"] == 24  # one lookup failed
+    missing = spark.read.parquet(f"{scratch}/missing_details").collect()
+    assert [r[0] for r in missing] == ["s3"]
+    quarantined = spark.read.parquet(f"{scratch}/payload_quarantine").collect()
+    assert [(r["original_session_code"], r["reason"]) for r in quarantined] == [("s3", "http_error")]
