@@ -59,18 +59,34 @@ def daily_from_billed(rows: DataFrame) -> DataFrame:
     return _daily(rows)
 
 
-def _daily(rows: DataFrame) -> DataFrame:
-    daily = rows.groupBy("record_date").agg(
-        F.sum("minutes_h").alias("total_h"),
-        F.sum("token_usage").alias("token_usage"),
+SUM_COLUMNS = ["record_date", "total_h", "token_sum", "token_n", "conversation_count", "requests"]
+
+
+def daily_sums(rows: DataFrame) -> DataFrame:
+    """Additive daily sums of billed (session, day) rows, all exact integers.
+
+    total_h: minutes in hundredths; token_sum and token_n: sum and count of
+    non-NULL session tokens; conversation_count: non-NULL sessions; requests:
+    user requests. Sums of disjoint sets of sessions add up, which lets
+    incremental jobs maintain them by deltas.
+    """
+    return rows.groupBy("record_date").agg(
+        F.sum("minutes_h").cast("long").alias("total_h"),
+        F.sum(F.col("token_usage").cast("long")).alias("token_sum"),
+        F.count("token_usage").alias("token_n"),
         F.count("session_code").alias("conversation_count"),
-        F.sum("user_requests").alias("requests"),
+        F.sum("user_requests").cast("long").alias("requests"),
     )
+
+
+def report_from_sums(sums: DataFrame) -> DataFrame:
+    """Daily report rows from ``daily_sums``: NULL tokens and requests when there are none."""
+    tokens = F.when(F.col("token_n") > 0, F.col("token_sum"))
     requests = F.when(F.col("requests") > 0, F.col("requests"))
-    return daily.select(
+    return sums.select(
         "record_date",
         hundredths_to_double(F.col("total_h")).alias("total_duration_minutes"),
-        F.col("token_usage").cast("double").alias("token_usage"),
+        tokens.cast("double").alias("token_usage"),
         "conversation_count",
         requests.alias("text_request"),
         hundredths_to_double(half_up_div(F.col("total_h"), F.col("conversation_count"))).alias("duration_average"),
@@ -78,6 +94,10 @@ def _daily(rows: DataFrame) -> DataFrame:
     )
 
 
+def _daily(rows: DataFrame) -> DataFrame:
+    return report_from_sums(daily_sums(rows))
+
+
 def billing_report(
     interactions: DataFrame,
     usage: DataFrame,
