@@ -71,8 +71,24 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def stored_days(spark: SparkSession, path: str, date_col: str = "record_date") -> set[dt.date]:
-    """Days that currently hold data files in the table at ``path`` (a file-system listing, no job)."""
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path`` (one file-system call)."""
+    fs, root = _fs(spark, path)
+    return fs.exists(root)
+
+
+def stored_days(
+    spark: SparkSession,
+    path: str,
+    date_col: str = "record_date",
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+) -> set[dt.date]:
+    """Days in [first, last] (default: all) that hold data files in the table at ``path``.
+
+    A file-system listing, no Spark job: the partition folders are listed once and
+    only those inside the range are opened.
+    """
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return set()
@@ -82,8 +98,11 @@ def stored_days(spark: SparkSession, path: str, date_col: str = "record_date") -
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(prefix)):
             continue
+        day = dt.date.fromisoformat(name[len(prefix):])
+        if (first is not None and day < first) or (last is not None and day > last):
+            continue
         if any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(status.getPath())):
-            days.add(dt.date.fromisoformat(name[len(prefix):]))
+            days.add(day)
     return days
 
 
@@ -157,7 +176,7 @@ def date_range_replace(
         if not days:
             return None
         bounds = DateRange(min(days), max(days))
-        stale = sorted(d for d in stored_days(spark, path, date_col) if bounds.first <= d <= bounds.last and d not in days)
+        stale = sorted(stored_days(spark, path, date_col, bounds.first, bounds.last) - days)
         _write_days(batch, path, date_col)
         if stale:
             _empty_days(spark, path, read_history(spark, path).schema, date_col, stale)

@@ -188,11 +188,11 @@ def _page_fetcher(client, endpoint: str, page_size: int, pages_per_round: int, p
 
 def pending_slices(spark: SparkSession, slices: DataFrame, landing: str) -> DataFrame:
     """Slices not finished in the landing table, with the next page to fetch."""
-    from parlance.operators.history import stored_days
+    from parlance.operators.history import table_exists
 
     keys = ["slice_day", "hour_from", "hour_to", "channel"]
     progress = None
-    if stored_days(spark, landing, "slice_day"):
+    if table_exists(spark, landing):
         landed = spark.read.parquet(landing)
         progress = landed.groupBy(*keys).agg(
             F.max("page").alias("max_page"), F.max(F.col("last").cast("int")).alias("done")
