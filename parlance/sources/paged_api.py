@@ -193,7 +193,7 @@ def pending_slices(spark: SparkSession, slices: DataFrame, landing: str) -> Data
     keys = ["slice_day", "hour_from", "hour_to", "channel"]
     progress = None
     if table_exists(spark, landing):
-        landed = spark.read.parquet(landing)
+        landed = spark.read.schema(PAGE_SCHEMA).parquet(landing)
         progress = landed.groupBy(*keys).agg(
             F.max("page").alias("max_page"), F.max(F.col("last").cast("int")).alias("done")
         )
@@ -234,7 +234,7 @@ def paged_scan(
         pages = todo.repartition(min(n, max_tasks)).mapInPandas(fetch, PAGE_SCHEMA)
         pages.write.mode("append").partitionBy("slice_day").parquet(landing)
         todo.unpersist()
-    return spark.read.parquet(landing)
+    return spark.read.schema(PAGE_SCHEMA).parquet(landing)
 
 
 def landed_records(pages: DataFrame) -> DataFrame:

@@ -131,3 +131,13 @@ def test_api_refresh_builds_four_histories(spark, scratch):
     assert [r[0] for r in missing] == ["s3"]
     quarantined = spark.read.parquet(f"{scratch}/payload_quarantine").collect()
     assert [(r["original_session_code"], r["reason"]) for r in quarantined] == [("s3", "http_error")]
+
+
+def test_resume_after_first_round_failed(spark, scratch):
+    slices = day_slices(spark, DAY, DAY)
+    landing = f"{scratch}/landing"
+    with pytest.raises(Exception):
+        paged_scan(spark, make_client({DAY: _records(5)}, fail_pages={(DAY, 0)}), "conversations", slices, landing,
+                   policy=FAST)
+    pages = paged_scan(spark, make_client({DAY: _records(5)}), "conversations", slices, landing, policy=FAST)
+    assert as_conversation_list(pages).count() == 5
