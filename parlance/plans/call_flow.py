@@ -196,6 +196,25 @@ def call_flow_report(
     return _funnel(outcome_groups(listed, tags, since), F.col("record_date"), "record_date", tags)
 
 
+def call_flow_from_session_tags(
+    tag_rows: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE
+) -> DataFrame:
+    """The same daily funnel computed from the stored session tags history.
+
+    The history is partitioned by ``record_date``, so the cutoff is a partition
+    filter and days before it are never read. Each history row carries one tag;
+    OR-ing the per-row masks of a group gives the same tag set as the listings.
+    """
+    rows = tag_rows if since is None else since_date(tag_rows, since)
+    mask = F.lit(0)
+    for bit, name in enumerate(tags.tracked()):
+        mask = mask.bitwiseOR(F.when(F.col("tag_name") == F.lit(name), F.lit(1 << bit)).otherwise(F.lit(0)))
+    groups = rows.select("record_date", "session_code", "duration_in_seconds", mask.alias("mask")).groupBy(
+        "record_date", "session_code"
+    ).agg(F.max("duration_in_seconds").alias("duration_seconds"), F.bit_or("mask").alias("mask"))
+    return _funnel(groups, F.col("record_date"), "record_date", tags)
+
+
 def week_start(day: Column) -> Column:
     """Monday of the ISO week holding ``day``."""
     return F.date_sub(day, (F.dayofweek(day) + 5) % 7)

@@ -166,3 +166,17 @@ def test_snapshot_replaces_schema(spark, scratch):
     snapshot_overwrite(spark.createDataFrame([(5,), (6,)], "z long"), path)
     out = spark.read.parquet(path)
     assert out.columns == ["z"] and sorted(r["z"] for r in out.collect()) == [5, 6]
+
+
+def test_funnel_from_stored_session_tags_prunes_days(spark, sf001, scratch):
+    from parlance.plans.call_flow import call_flow_from_session_tags
+    from parlance.sources.tables import read_table
+
+    listed = read_table(spark, sf001, "conversation_list")
+    path = f"{scratch}/session_tags"
+    date_range_replace(spark, session_tags(listed), path, stage=False)
+    stored = read_history(spark, path)
+    report = call_flow_from_session_tags(stored)
+    assert_same_rows(report.collect(), call_flow_report(listed).collect())
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(record_date" in plan and "2024-02-06" in plan
