@@ -245,7 +245,7 @@ def session_outcomes(listed: DataFrame, tags: FunnelTags = FunnelTags()) -> Data
     )
 
 
-def _funnel_sql(key: str, key_name: str) -> str:
+def _funnel_sql(key: str, key_name: str, final: str | None = None) -> str:
     from parlance.functions.dates import half_up_div_sql, iso_record_date_sql
 
     by_design = ", ".join(f"'{t}'" for t in BY_DESIGN_TAGS)
@@ -284,7 +284,14 @@ WITH rows AS (
            mh, rr, bb
     FROM agg
 )
-SELECT k AS {key_name}, offered AS calls_offered,
+{final or _funnel_final(key_name)}
+"""
+
+
+def _funnel_final(key_name: str) -> str:
+    from parlance.functions.dates import half_up_div_sql as hu
+
+    return f"""SELECT k AS {key_name}, offered AS calls_offered,
        offered - agent - contained AS calls_abandoned,
        CAST({hu('(offered - agent - contained) * 10000', 'offered')} / 100.0 AS VARCHAR) || '%' AS abandoned_pct,
        agent AS agent_offered,
@@ -293,8 +300,7 @@ SELECT k AS {key_name}, offered AS calls_offered,
        {hu('mh', 'offered')} / 100.0 AS avg_handle_minutes,
        rr AS caller_requested,
        bb AS by_design
-FROM out ORDER BY 1
-"""
+FROM out ORDER BY 1"""
 
 
 # Reference SQL (DuckDB) for the daily and weekly funnels.

@@ -298,7 +298,15 @@ def _reference_sql() -> dict[str, str]:
     from parlance.operators.details import CONVERSATIONS_TABLE_SQL
     from parlance.operators.flatten import ANSWERS_TABLE_SQL, SESSION_TAGS_TABLE_SQL
     from parlance.plans.billing import BILLING_REPORT_SQL, SESSION_BOUNDS_SQL
-    from parlance.plans.call_flow import BY_DESIGN_TAGS, CALL_FLOW_REPORT_SQL, CONTAINED_TAG, GO_LIVE, TRANSFER_TAG
+    from parlance.functions.dates import half_up_div_sql as hu
+    from parlance.plans.call_flow import (
+        BY_DESIGN_TAGS,
+        CALL_FLOW_REPORT_SQL,
+        CONTAINED_TAG,
+        GO_LIVE,
+        TRANSFER_TAG,
+        _funnel_sql,
+    )
 
     billing_sql = BILLING_REPORT_SQL.replace("ORDER BY record_date", "")
     funnel = CALL_FLOW_REPORT_SQL.replace("FROM out ORDER BY 1", "FROM out")
@@ -373,6 +381,32 @@ def _reference_sql() -> dict[str, str]:
             f"SELECT original_session_code, left_channel, right_channel FROM ({CONVERSATIONS_TABLE_SQL})"
         ),
         "date_bounds": f"SELECT min(record_date) AS first_day, max(record_date) AS last_day FROM ({ANSWERS_TABLE_SQL})",
+        "explode_tags": (
+            "SELECT *, unnest(CASE WHEN len(tags) > 0 THEN tags ELSE [NULL] END) AS tag FROM ("
+            "SELECT session_code, conversation_started_at, channel, duration_in_seconds, flows_travelled, "
+            "satisfaction, user_message, user_messages, tags, fetched_at, "
+            "unnest(CASE WHEN len(flows_travelled_names) > 0 THEN flows_travelled_names ELSE [NULL] END) "
+            "AS flows_travelled_name FROM conversation_list)"
+        ),
+        "daily_call_volume": _funnel_sql(
+            "record_date", "record_date",
+            "SELECT k AS record_date, offered AS calls_offered, mh / 100.0 AS total_duration_minutes FROM out",
+        ),
+        "join_daily_tag_counts": _funnel_sql(
+            "record_date", "record_date",
+            "SELECT k AS record_date, offered AS calls_offered, mh / 100.0 AS total_duration_minutes, "
+            "agent AS agent_offered, contained AS calls_contained, rr AS caller_requested, bb AS by_design FROM out",
+        ),
+        "percent_of_calls": _funnel_sql(
+            "record_date", "record_date",
+            f"SELECT k AS record_date, {hu('(offered - agent - contained) * 10000', 'offered')} / 100.0 "
+            f"AS abandoned_percent, {hu('contained * 10000', 'offered')} / 100.0 AS contained_percent FROM out",
+        ),
+        "per_session_average": (
+            f"SELECT coalesce(b.record_date, f.record_date) AS record_date, b.duration_average, "
+            f"b.text_request_average, f.avg_handle_minutes FROM ({billing_sql}) b "
+            f"FULL OUTER JOIN ({funnel}) f ON b.record_date = f.record_date"
+        ),
     }
 
 

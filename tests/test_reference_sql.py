@@ -98,6 +98,11 @@ PAIRS = [
     ("record_date", steps.record_date, steps.STEP_SQL["record_date"]),
     ("split_channels", steps.split_channels, steps.STEP_SQL["split_channels"]),
     ("date_bounds", steps.date_bounds, steps.STEP_SQL["date_bounds"]),
+    ("explode_tags", steps.explode_tags, steps.STEP_SQL["explode_tags"]),
+    ("daily_call_volume", steps.daily_call_volume, steps.STEP_SQL["daily_call_volume"]),
+    ("join_daily_tag_counts", steps.join_daily_tag_counts, steps.STEP_SQL["join_daily_tag_counts"]),
+    ("percent_of_calls", steps.percent_of_calls, steps.STEP_SQL["percent_of_calls"]),
+    ("per_session_average", steps.per_session_average, steps.STEP_SQL["per_session_average"]),
 ]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
