@@ -14,6 +14,7 @@ D = dt.date
 
 
 def _interactions(spark):
+    # Made-up chat turns for the test.
     rows = [
         ("s1", "2024-02-06 10:00:00", 1, "hi"),
         ("s1", "2024-02-06 10:00:30", 0, "<b>Hello</b>"),

@@ -26,6 +26,7 @@ def _listing(code, start, secs, flows, tags):
 
 @pytest.fixture()
 def listed(spark):
+    # Made-up listings for the test.
     rows = [
         _listing("c0", "2024-02-05T10:00:00Z", 60, ["a"], ["#issue_resolved"]),
         _listing("c1", "2024-02-06T10:00:00.000-05:00", 100, ["a", "b"], ["#connect_to_agent", "#connect_to_agent_requested"]),
@@ -91,6 +92,7 @@ def test_channel_split(spark):
 
 
 def test_latest_usable_fetch_wins(spark):
+    # Made-up responses, including deliberately truncated and error bodies.
     rows = [
         (1, "s1", "2024-02-06T10:00:00Z", dt.datetime(2024, 2, 7), 200, '{"sessionCode": "old"}'),
         (2, "s1", "2024-02-06T10:00:00Z", dt.datetime(2024, 2, 8), 200, '{"sessionCode": "new"}'),
@@ -108,6 +110,7 @@ def test_latest_usable_fetch_wins(spark):
 
 
 def test_pinned_parse_keeps_payload(spark):
+    # Made-up bodies, two of them deliberately malformed.
     rows = [(1, "a", None, None, 200, '{"sessionCode": "a", "later": 2}'), (2, "b", None, None, 200, '{"SessionCode": "b"}'),
             (3, "c", None, None, 200, "null"), (4, "d", None, None, 200, "{bad")]
     parsed = parse_pinned(spark.createDataFrame(rows, CONVERSATION_DETAILS)).orderBy("fetch_id").collect()
