@@ -38,13 +38,17 @@ def api_history_refresh(
     hours: tuple[int, int] = (0, 23),
     channel: str | None = None,
     policy: paged_api.RetryPolicy = paged_api.RetryPolicy(),
+    hours_per_slice: int | None = None,
 ) -> DataFrame:
     """Run one refresh for the ``days`` before ``as_of``; returns one summary row per history table.
 
     ``folder`` holds the landing tables, the histories (``<folder>/history/<table>``),
-    the quarantine and the missing-detail list.
+    the quarantine and the missing-detail list. ``hours_per_slice`` cuts each day
+    into hour blocks listed by separate tasks (for very busy days).
     """
-    slices = paged_api.day_slices(spark, as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1), hours, channel)
+    slices = paged_api.day_slices(
+        spark, as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1), hours, channel, hours_per_slice
+    )
     conv_pages = paged_api.paged_scan(spark, client, "conversations", slices, f"{folder}/landing/conversations",
                                       policy=policy)
     msg_pages = paged_api.paged_scan(spark, client, "messages", slices.withColumn("channel", F.lit(None).cast("string")),

@@ -84,3 +84,22 @@ def test_monthly_summary(spark, sf001):
     d = daily.collect()
     assert sum(r["days"] for r in monthly) == len(d)
     assert sum(r["session_days"] for r in monthly) == sum(r["conversation_count"] for r in d)
+
+
+def test_partial_refresh_equals_full_rebuild(spark, sf001, scratch):
+    import datetime as dt
+
+    from parlance.operators.history import date_range_replace, read_history
+    from parlance.sources.tables import read_table
+
+    ui = read_table(spark, sf001, "user_interaction")
+    usage = read_table(spark, sf001, "genai_requests_usage")
+    full = billing.billing_report(ui, usage)
+    path = f"{scratch}/billing"
+    date_range_replace(spark, full, path)
+    last = full.agg({"record_date": "max"}).first()[0]
+    # A scheduled run refreshes only the last ten days; spans still come from all history.
+    recent = billing.billing_report(ui, usage, first_day=last - dt.timedelta(days=9), last_day=last)
+    assert recent.count() == 10
+    date_range_replace(spark, recent, path)
+    assert_same_rows(read_history(spark, path).select(*billing.REPORT_COLUMNS).collect(), full.collect())
