@@ -161,6 +161,11 @@ def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.missing_details(_t(spark, data_dir, "conversation_list"), _t(spark, data_dir, "conversation_details"))
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed sessions still lacking a usable detail response, with their attempts and last failure."""
+    return conversations.refetch_queue(_t(spark, data_dir, "conversation_list"), _t(spark, data_dir, "conversation_details"))
+
+
 def intent_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily user-input messages and sessions per recognised intent."""
     return conversations.intent_daily_counts(det.latest_conversations(_t(spark, data_dir, "conversation_details")))

@@ -55,3 +55,65 @@ def missing_details(listed: DataFrame, details: DataFrame) -> DataFrame:
     fetched = parsed.where(usable()).select(F.col("original_session_code").alias("session_code")).distinct()
     wanted = listed.where(F.col("session_code").isNotNull()).select("session_code").distinct()
     return wanted.join(fetched, "session_code", "left_anti")
+
+
+def refetch_queue(listed: DataFrame, details: DataFrame) -> DataFrame:
+    """Listed sessions without a usable detail response, with what is known about their attempts.
+
+    One row per such session: attempts (landed fetches, 0 if never fetched), the
+    last fetch's time, status and failure reason ('not_fetched' when there was
+    none), and when the session was first listed, so the oldest can be fetched first.
+    """
+    from parlance.operators.details import parse_with_reason
+
+    parsed = parse_with_reason(details.select(
+        "fetch_id", "original_session_code", "conversation_started_at", "fetched_at", "http_status", "payload"
+    ))
+    per_code = parsed.groupBy(F.col("original_session_code").alias("session_code")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by(F.struct("fetched_at", "http_status", "reason"), F.struct("fetched_at", "fetch_id")).alias("last"),
+    )
+    first_listed = (
+        listed.where(F.col("session_code").isNotNull())
+        .groupBy("session_code")
+        .agg(F.min("fetched_at").alias("first_listed_at"))
+    )
+    missing = missing_details(listed, details)
+    return (
+        missing.join(first_listed, "session_code")
+        .join(per_code, "session_code", "left")
+        .select(
+            "session_code",
+            F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts"),
+            F.col("last.fetched_at").alias("last_fetched_at"),
+            F.col("last.http_status").alias("last_status"),
+            F.coalesce(F.col("last.reason"), F.lit("not_fetched")).alias("last_reason"),
+            "first_listed_at",
+        )
+    )
+
+
+def _refetch_queue_sql() -> str:
+    from parlance.operators.details import PAYLOAD_QUARANTINE_SQL, _PARSED
+
+    return f"""
+WITH p AS ({_PARSED}),
+q AS ({PAYLOAD_QUARANTINE_SQL}),
+usable AS (SELECT DISTINCT original_session_code FROM p WHERE http_status = 200 AND obj AND doc.sessionCode IS NOT NULL),
+listed AS (SELECT session_code, min(fetched_at) AS first_listed_at FROM conversation_list
+           WHERE session_code IS NOT NULL GROUP BY 1),
+fetches AS (
+    SELECT p.original_session_code, p.fetched_at, p.http_status, q.reason,
+           row_number() OVER (PARTITION BY p.original_session_code ORDER BY p.fetched_at DESC, p.fetch_id DESC) AS rk,
+           count(*) OVER (PARTITION BY p.original_session_code) AS attempts
+    FROM p LEFT JOIN q ON p.fetch_id = q.fetch_id
+)
+SELECT l.session_code, coalesce(f.attempts, 0) AS attempts, f.fetched_at AS last_fetched_at,
+       f.http_status AS last_status, coalesce(f.reason, 'not_fetched') AS last_reason, l.first_listed_at
+FROM listed l
+LEFT JOIN fetches f ON f.original_session_code = l.session_code AND f.rk = 1
+WHERE l.session_code NOT IN (SELECT original_session_code FROM usable)
+"""
+
+
+REFETCH_QUEUE_SQL = _refetch_queue_sql()

@@ -10,7 +10,7 @@ import pytest
 
 from parlance import jobs, steps
 from parlance.operators import details, flatten, history
-from parlance.plans import billing, call_flow, interactions, listings
+from parlance.plans import billing, call_flow, conversations, interactions, listings
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -32,6 +32,7 @@ PAIRS = [
     ("json_parse_pinned", jobs.json_parse_pinned, details.JSON_PARSE_PINNED_SQL),
     ("payload_extra_fields", jobs.payload_extra_fields, details.PAYLOAD_EXTRA_FIELDS_SQL),
     ("missing_details", jobs.missing_details, details.MISSING_DETAILS_SQL),
+    ("refetch_queue", jobs.refetch_queue, conversations.REFETCH_QUEUE_SQL),
     ("intent_daily_counts", jobs.intent_daily_counts, details.INTENT_DAILY_COUNTS_SQL),
     ("no_match_rate_daily", jobs.no_match_rate_daily, details.NO_MATCH_RATE_DAILY_SQL),
     ("nlp_response_daily_counts", jobs.nlp_response_daily_counts, details.NLP_RESPONSE_DAILY_COUNTS_SQL),
