@@ -98,6 +98,11 @@ def weekly_call_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_flow.weekly_call_flow_report(_t(spark, data_dir, "conversation_list"))
 
 
+def abandoned_call_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abandoned calls per start day by the last flow visited, to see where callers give up."""
+    return call_flow.abandoned_call_flows(_t(spark, data_dir, "conversation_list"))
+
+
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session and start day, the outcome flags behind the funnel."""
     return call_flow.session_outcomes(_t(spark, data_dir, "conversation_list"))

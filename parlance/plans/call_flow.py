@@ -228,6 +228,44 @@ def weekly_call_flow_report(
     return out
 
 
+def abandoned_call_flows(listed: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE) -> DataFrame:
+    """Where callers give up: abandoned calls per start day by the last flow they visited.
+
+    A call is abandoned when no listing of its (start day, session) carries the
+    transfer or the containment tag. Its last flow is the last element of the flow
+    path of its latest listing: greatest fetched_at, then longest path, then
+    greatest last flow name, so repeated listings pick one deterministically.
+    '(none)' when that path is NULL or empty or ends in a blank name. A partially
+    aggregated ``max`` keeps one candidate per group.
+    """
+    groups = (
+        listed.where(F.col("session_code").isNotNull())
+        .select(
+            iso_record_date("conversation_started_at").alias("record_date"),
+            "session_code",
+            F.struct(
+                F.col("fetched_at"),
+                F.coalesce(F.size("flows_travelled_names"), F.lit(-1)).alias("n"),
+                F.coalesce(
+                    F.when(F.size("flows_travelled_names") > 0, F.element_at("flows_travelled_names", -1)), F.lit("")
+                ).alias("last_flow"),
+            ).alias("listing"),
+            _row_mask(tags).alias("mask"),
+        )
+        .where(F.col("record_date").isNotNull())
+    )
+    if since is not None:
+        groups = groups.where(F.col("record_date") >= F.lit(since))
+    per_call = groups.groupBy("record_date", "session_code").agg(
+        F.bit_or("mask").alias("mask"), F.max("listing").alias("latest")
+    )
+    abandoned = per_call.where(~_bit(F.col("mask"), 0) & ~_bit(F.col("mask"), 1))
+    last_flow = F.coalesce(F.nullif(F.col("latest.last_flow"), F.lit("")), F.lit("(none)"))
+    return abandoned.groupBy("record_date", last_flow.alias("last_flow")).agg(
+        F.count(F.lit(1)).alias("abandoned_calls")
+    )
+
+
 def session_outcomes(listed: DataFrame, tags: FunnelTags = FunnelTags()) -> DataFrame:
     """Per (start day, session) the outcome flags behind the funnel, for drill-down."""
     groups = outcome_groups(listed, tags, since=None).where(F.col("session_code").isNotNull())
@@ -339,3 +377,27 @@ FROM g LEFT JOIN f USING (record_date, session_code)
 
 
 SESSION_OUTCOMES_SQL = _session_outcomes_sql()
+
+
+def _abandoned_call_flows_sql() -> str:
+    from parlance.functions.dates import iso_record_date_sql
+
+    return f"""
+WITH r AS (
+    SELECT {iso_record_date_sql('conversation_started_at')} AS record_date, session_code,
+           struct_pack(f := fetched_at, n := coalesce(len(flows_travelled_names), -1),
+                       l := coalesce(CASE WHEN len(flows_travelled_names) > 0 THEN flows_travelled_names[-1] END, ''))
+               AS listing,
+           coalesce(list_contains(list_transform(tags, lambda t: t.name), '{TRANSFER_TAG}'), false)
+           OR coalesce(list_contains(list_transform(tags, lambda t: t.name), '{CONTAINED_TAG}'), false) AS outcome
+    FROM conversation_list WHERE session_code IS NOT NULL
+), g AS (
+    SELECT record_date, session_code, bool_or(outcome) AS outcome, max(listing) AS latest
+    FROM r WHERE record_date >= DATE '{GO_LIVE.isoformat()}' GROUP BY ALL
+)
+SELECT record_date, coalesce(nullif(latest.l, ''), '(none)') AS last_flow, count(*) AS abandoned_calls
+FROM g WHERE NOT outcome GROUP BY ALL
+"""
+
+
+ABANDONED_CALL_FLOWS_SQL = _abandoned_call_flows_sql()

@@ -24,6 +24,7 @@ PAIRS = [
     ("call_flow_report", jobs.call_flow_report, call_flow.CALL_FLOW_REPORT_SQL),
     ("weekly_call_flow_report", jobs.weekly_call_flow_report, call_flow.WEEKLY_CALL_FLOW_REPORT_SQL),
     ("session_outcomes", jobs.session_outcomes, call_flow.SESSION_OUTCOMES_SQL),
+    ("abandoned_call_flows", jobs.abandoned_call_flows, call_flow.ABANDONED_CALL_FLOWS_SQL),
     ("session_tags_table", jobs.session_tags_table, flatten.SESSION_TAGS_TABLE_SQL),
     ("answers_table", jobs.answers_table, flatten.ANSWERS_TABLE_SQL),
     ("conversations_table", jobs.conversations_table, details.CONVERSATIONS_TABLE_SQL),
