@@ -67,6 +67,15 @@ def monthly_billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.monthly_billing_summary(daily)
 
 
+def channel_billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily billed minutes, tokens, sessions and user requests per bot channel."""
+    return billing.channel_billing_report(
+        _t(spark, data_dir, "user_interaction"),
+        _t(spark, data_dir, "genai_requests_usage"),
+        _t(spark, data_dir, "conversation_list"),
+    )
+
+
 def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-session first and last time, duration, interaction count and days touched."""
     return _session_bounds(_t(spark, data_dir, "user_interaction"))

@@ -248,3 +248,57 @@ SELECT session_code, count(*) AS request_count, CAST(sum(used_tokens) AS BIGINT)
        END AS DOUBLE) AS token_usage
 FROM genai_requests_usage GROUP BY session_code
 """
+
+
+def session_channels(listed: DataFrame) -> DataFrame:
+    """Each listed session's channel uuid, from its latest listing (ties: greatest uuid)."""
+    return (
+        listed.where(F.col("session_code").isNotNull())
+        .groupBy("session_code")
+        .agg(F.max(F.struct("fetched_at", F.coalesce(F.col("channel.uuid"), F.lit("")).alias("uuid"))).alias("k"))
+        .select("session_code", F.nullif(F.col("k.uuid"), F.lit("")).alias("channel_uuid"))
+    )
+
+
+def channel_billing_report(interactions: DataFrame, usage: DataFrame, listed: DataFrame) -> DataFrame:
+    """Daily billed minutes, tokens, sessions and user requests per bot channel.
+
+    Billing rules as in the daily report; each session is attributed to the channel
+    of its latest listing; sessions never listed (and the NULL pseudo-session) fall
+    under a NULL channel. Both join sides hold one row per session or per
+    (session, day), so no key fans out.
+    """
+    rows = billed_session_days(interactions, usage).join(session_channels(listed), "session_code", "left")
+    agg = rows.groupBy("record_date", "channel_uuid").agg(
+        F.sum("minutes_h").alias("total_h"),
+        F.sum(F.col("token_usage").cast("long")).alias("token_sum"),
+        F.count("token_usage").alias("token_n"),
+        F.count("session_code").alias("sessions"),
+        F.sum("user_requests").cast("long").alias("user_requests"),
+    )
+    return agg.select(
+        "record_date",
+        "channel_uuid",
+        "sessions",
+        hundredths_to_double(F.col("total_h")).alias("billed_minutes"),
+        F.when(F.col("token_n") > 0, F.col("token_sum")).cast("double").alias("token_usage"),
+        "user_requests",
+    )
+
+
+def _channel_billing_sql() -> str:
+    return f"""
+WITH b AS ({BILLING_SESSION_DAYS_SQL}),
+ch AS (
+    SELECT session_code, nullif(max(struct_pack(f := fetched_at, u := coalesce(channel.uuid, ''))).u, '') AS channel_uuid
+    FROM conversation_list WHERE session_code IS NOT NULL GROUP BY 1
+)
+SELECT b.record_date, ch.channel_uuid, count(b.session_code) AS sessions,
+       CAST(sum(round(b.billed_minutes * 100)) AS BIGINT) / 100.0 AS billed_minutes,
+       CAST(sum(b.billed_tokens) AS DOUBLE) AS token_usage, CAST(sum(b.user_requests) AS BIGINT) AS user_requests
+FROM b LEFT JOIN ch ON b.session_code = ch.session_code
+GROUP BY ALL
+"""
+
+
+CHANNEL_BILLING_REPORT_SQL = _channel_billing_sql()

@@ -18,6 +18,7 @@ PAIRS = [
     ("billing_report", jobs.billing_report, billing.BILLING_REPORT_SQL),
     ("billing_session_days", jobs.billing_session_days, billing.BILLING_SESSION_DAYS_SQL),
     ("monthly_billing_summary", jobs.monthly_billing_summary, billing.MONTHLY_BILLING_SUMMARY_SQL),
+    ("channel_billing_report", jobs.channel_billing_report, billing.CHANNEL_BILLING_REPORT_SQL),
     ("session_bounds", jobs.session_bounds, billing.SESSION_BOUNDS_SQL),
     ("session_token_usage", jobs.session_token_usage, billing.SESSION_TOKEN_USAGE_SQL),
     ("token_usage_orphans", jobs.token_usage_orphans, interactions.TOKEN_USAGE_ORPHANS_SQL),
