@@ -11,6 +11,8 @@ Layout:
     plans/      the reports and derived tables built from those steps
     streaming/  Structured Streaming versions of the incremental tables
     jobs.py     one function per named job, taking (spark, data_dir)
+    steps.py    each building block of the jobs, runnable on its own the same way
+    store.py    where jobs keep their tables: the shared checkpoint directory
 """
 
 __version__ = "0.1.0"
