@@ -5,7 +5,7 @@ day-partitioned history tables and daily reports (billing and IVR call flow),
 all as DataFrame-to-DataFrame functions that Spark plans and distributes.
 
 Layout:
-    functions/  Column -> Column expressions (dates, markup, exact rounding, JSON)
+    functions/  Column -> Column expressions (dates, markup, exact rounding, percent labels)
     sources/    readers: landed tables, JDBC by key range, paged REST API, JSON payloads
     operators/  reusable DataFrame steps: flattening, sessions, history-table writes
     plans/      the reports and derived tables built from those steps
