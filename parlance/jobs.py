@@ -203,6 +203,11 @@ def answer_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.answer_daily_counts(_t(spark, data_dir, "message_list"))
 
 
+def answer_containment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bot answer, the share of sessions using it that the bot contained."""
+    return listings.answer_containment_rate(_t(spark, data_dir, "message_list"), _t(spark, data_dir, "conversation_list"))
+
+
 def tag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per tag per start day, every tag."""
     return listings.tag_daily_counts(_t(spark, data_dir, "conversation_list"))

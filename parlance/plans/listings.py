@@ -459,3 +459,56 @@ FROM ({ANSWERS_TABLE_SQL}) WHERE answer_name IS NOT NULL GROUP BY ALL
 
 
 ANSWER_DAILY_COUNTS_SQL = _answer_daily_counts_sql()
+
+
+def answer_containment_rate(messages: DataFrame, listed: DataFrame, contained_tag: str = "#issue_resolved") -> DataFrame:
+    """Per bot answer: sessions that used it, how many of them the bot contained, and the share.
+
+    A session counts for an answer if any of its listed messages used the answer
+    (exact name) and the session appears in the conversation list; it is
+    contained if any of its listings carries the containment tag (exact match).
+    Both sides are reduced to distinct (session, answer) pairs and one flag per
+    session before the join, so no key fans out.
+    """
+    used = (
+        messages.where(F.col("session_code").isNotNull())
+        .select("session_code", F.explode(F.array_distinct("answer_names")).alias("answer_name"))
+        .where(F.col("answer_name").isNotNull())
+        .distinct()
+    )
+    contained = F.coalesce(F.exists(F.col("tags"), lambda t: t["name"] == F.lit(contained_tag)), F.lit(False))
+    outcome = (
+        listed.where(F.col("session_code").isNotNull())
+        .groupBy("session_code")
+        .agg(F.max(contained.cast("int")).alias("contained"))
+    )
+    per_answer = used.join(outcome, "session_code").groupBy("answer_name").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("contained").cast("long").alias("contained_sessions")
+    )
+    return per_answer.select(
+        "answer_name",
+        "sessions",
+        "contained_sessions",
+        hundredths_to_double(half_up_div(F.col("contained_sessions") * 10000, F.col("sessions"))).alias(
+            "contained_pct"
+        ),
+    )
+
+
+ANSWER_CONTAINMENT_RATE_SQL = """
+WITH used AS (
+    SELECT DISTINCT session_code, unnest(answer_names) AS answer_name
+    FROM message_list WHERE session_code IS NOT NULL
+), outcome AS (
+    SELECT session_code,
+           max(CASE WHEN coalesce(list_contains(list_transform(tags, lambda t: t.name), '#issue_resolved'), false)
+               THEN 1 ELSE 0 END) AS contained
+    FROM conversation_list WHERE session_code IS NOT NULL GROUP BY 1
+), per AS (
+    SELECT answer_name, count(*) AS sessions, CAST(sum(contained) AS BIGINT) AS contained_sessions
+    FROM used JOIN outcome USING (session_code) WHERE answer_name IS NOT NULL GROUP BY 1
+)
+SELECT answer_name, sessions, contained_sessions,
+       ((2 * contained_sessions * 10000 + sessions) // (2 * sessions)) / 100.0 AS contained_pct
+FROM per
+"""

@@ -39,6 +39,7 @@ PAIRS = [
     ("no_match_rate_daily", jobs.no_match_rate_daily, details.NO_MATCH_RATE_DAILY_SQL),
     ("nlp_response_daily_counts", jobs.nlp_response_daily_counts, details.NLP_RESPONSE_DAILY_COUNTS_SQL),
     ("answer_daily_counts", jobs.answer_daily_counts, listings.ANSWER_DAILY_COUNTS_SQL),
+    ("answer_containment_rate", jobs.answer_containment_rate, listings.ANSWER_CONTAINMENT_RATE_SQL),
     ("tag_daily_counts", jobs.tag_daily_counts, listings.TAG_DAILY_COUNTS_SQL),
     ("flow_daily_visits", jobs.flow_daily_visits, listings.FLOW_DAILY_VISITS_SQL),
     ("flow_path_counts", jobs.flow_path_counts, listings.FLOW_PATH_COUNTS_SQL),
