@@ -82,13 +82,11 @@ def measures(frame: DataFrame, text: str) -> DataFrame:
     for shift in (1, 2, 4):  # the hash of 8 words grows from pairs of 1, 2 and 4: each word's hash, shifted by its place
         windowed = windowed.withColumn("hashes", _paired(F.col("hashes"), shift))
     windowed = windowed.withColumnRenamed("hashes", "windows")
-    return windowed.select(
-        *[c for c in windowed.columns if c != "windows"],
-        F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered(F.col("windows")))
-        .otherwise(0)
-        .cast("long")
-        .alias("n_repeat_words"),
-    )
+    kept = [c for c in windowed.columns if c != "windows"]
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ordered = windowed.select(*kept, F.when(repeats, placed).alias("ordered"))
+    return ordered.select(*kept, F.coalesce(_covered(F.col("ordered")), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def _paired(hashes: Column, shift: int) -> Column:
@@ -99,25 +97,15 @@ def _paired(hashes: Column, shift: int) -> Column:
     )
 
 
-def _covered(windows: Column) -> Column:
-    """Words covered by the windows whose hash occurs more than once: equal hashes are neighbours once sorted."""
-    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    repeated = F.transform(
-        F.filter(
-            F.arrays_zip(
-                ordered.alias("x"),
-                F.slice(ordered, 2, F.size(ordered)).alias("after"),
-                F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), ordered).alias("before"),
-            ),
-            lambda z: (z["x"]["h"] == z["after"]["h"]) | (z["x"]["h"] == z["before"]["h"]),
-        ),
-        lambda z: z["x"]["i"],
+def _covered(ordered: Column) -> Column:
+    """Words covered by the windows whose hash occurs more than once; equal hashes are neighbours in ``ordered``."""
+    repeated = F.filter(
+        ordered, lambda x, i: (x["h"] == F.get(ordered, i + 1)["h"]) | (x["h"] == F.get(ordered, i - 1)["h"])
     )
-    sorted_starts = F.sort_array(repeated)
-    end = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
+    starts = F.sort_array(F.transform(repeated, lambda x: x["i"]))
     return F.aggregate(
-        sorted_starts,
-        end,
+        starts,
+        F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda acc, i: F.struct(
             (acc["n"] + i + REPEAT_WINDOW - F.greatest(acc["end"], i)).alias("n"), (i + REPEAT_WINDOW).alias("end")
         ),
@@ -146,5 +134,10 @@ def judge(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> Dat
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
-    """The documents that pass every rule, unchanged."""
-    return judge(docs, text, rules).where("kept").select("row.*")
+    """The documents that pass every rule, unchanged.
+
+    Rejected rows are dropped by exploding nothing: Spark would copy the measures into a
+    plain filter condition and compute them several times.
+    """
+    judged = judge(docs, text, rules)
+    return judged.select("row", F.explode(F.when(F.col("kept"), F.array(F.lit(True))))).select("row.*")
