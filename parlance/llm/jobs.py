@@ -6,10 +6,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.llm import line_templates, mixing, positional_index, quality_rules, simhash
+from parlance.llm import (
+    katz,
+    line_templates,
+    mixing,
+    positional_index,
+    quality_model,
+    quality_rules,
+    simhash,
+    substrings,
+    toxicity,
+    warc,
+)
+from parlance.store import job_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +81,73 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix of all sources at smoothed weights."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", F.length("text").alias("chars"))
     return mixing.mix(docs, size=F.col("chars")).select("row.doc_id", "row.source", "slot", "block", "epoch")
+
+
+def _held_out(folds: int, held: int) -> Column:
+    """True for the documents whose labels or texts a model must not learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a string-kernel machine that learns from two thirds of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~_held_out(3, 1))
+    machine = toxicity.fit(*toxicity.sample(docs, labels, "toxic"))
+    scored = docs.select("doc_id", _held_out(3, 1).alias("held_out"), toxicity.score(F.col("text"), machine).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a quadratic discriminant that learns from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~_held_out(5, 0) & F.col("quality").isNotNull())
+    # The statistics are a few numbers per document: computed once, then joined and scored.
+    path = f"{job_folder(spark, 'quality_scores')}/statistics"
+    quality_model.described(docs, "text", F.col("doc_id")).write.parquet(path)
+    described = spark.read.parquet(path)
+    classes = quality_model.fit(described.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    scored = described.select("doc_id", _held_out(5, 0).alias("held_out"), quality_model.score(classes).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives and read back as captures, repeated payloads stored once."""
+    path = f"{job_folder(spark, 'archived_pages')}/warc"
+    warc.write_archives(_table(spark, data_dir, "pages"), path, "2024-01-01T00:00:00Z")
+    # Of the payloads, only those of the metadata records are wanted here: they name the page.
+    payload = F.when(F.col("type") == "metadata", F.col("payload"))
+    found = warc.captures(warc.read_archives(spark, path).withColumn("payload", payload))
+    page_id = F.regexp_extract(F.get("metadata", F.lit(0))["payload"].cast("string"), r"page-id: (-?\d+)", 1)
+    pages = found.select(
+        page_id.try_cast("long").alias("page_id"),
+        F.col("response.type").alias("record_type"),
+        F.substring_index("response.declared_digest", ":", -1).alias("payload_digest"),
+        F.col("response.payload_bytes").alias("payload_bytes"),
+    ).checkpoint()
+    stored = (
+        pages.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= warc.REVISIT_BYTES))
+        .groupBy("payload_digest")
+        .agg(F.max("page_id").alias("stored_id"), F.max("payload_bytes").alias("stored_bytes"))
+    )
+    revisit = F.col("record_type") == "revisit"
+    return pages.join(stored, "payload_digest", "left").select(
+        "page_id",
+        F.when(revisit, F.col("stored_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.when(revisit, F.col("stored_id")).alias("refers_to"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of documents with smaller ids, and a digest of the rest."""
+    cut = substrings.remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a Katz model of six sevenths of them, and under word frequencies."""
+    scored, model = katz.score_documents(_table(spark, data_dir, "documents"), ~_held_out(7, 2))
+    scored = scored.withColumnRenamed("id", "doc_id")
+    tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", tokens, "base_score", "score")
