@@ -38,7 +38,7 @@ from parlance.store import job_folder
 
 # Counts up to this one are discounted.
 GOOD_TURING_UP_TO = 5
-HEAD_ENTRIES = 500_000
+HEAD_ENTRIES = 250_000
 CHUNK_WORDS = 4_000_000
 # Pairs per bucket of the count shuffle, about.
 BUCKET_PAIRS = 1_000_000
@@ -203,6 +203,8 @@ def build(spark: SparkSession, texts: DataFrame) -> Model:
     context = counts.where("length = 1").select(F.col("word").alias("before"), F.col("n").alias("total"))
     known = pairs.join(words.select("word", "chance"), "word").join(context, "before")
     known = known.withColumn("own", _discounted(F.col("n"), keep_pair) / (F.col("total") + 1))
+    known.select("before", "word", "n", "own", "chance").write.parquet(f"{folder}/pairs")
+    known = spark.read.parquet(f"{folder}/pairs")
     backoff = known.groupBy("before").agg(((1 - F.sum("own")) / (1 - F.sum("chance"))).alias("backoff")).checkpoint()
     after = backoff.withColumnRenamed("before", "word")
     weight = F.coalesce("backoff", F.lit(1.0))
