@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 # An ISO 8601 timestamp as the chatbot API writes it: date, 'T', time of day
 # (hours 00-23, minutes and seconds 00-59), optional fraction, optional 'Z' or
-# +hh:mm / -hh:mm offset.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# +hh:mm / -hh:mm offset of less than a day. It must match the whole text.
+ISO_TIMESTAMP_PATTERN = (
+    r"\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
+)
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -31,7 +33,7 @@ def iso_record_date(col: Column | str) -> Column:
     the reports have always dated API records. No time zone is involved.
     """
     text = _c(col)
-    shaped = text.rlike(ISO_TIMESTAMP_PATTERN) & (F.substring(text, 1, 4) != F.lit("0000"))
+    shaped = text.rlike(rf"\A{ISO_TIMESTAMP_PATTERN}\z") & (F.substring(text, 1, 4) != F.lit("0000"))
     return F.when(shaped, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
@@ -72,7 +74,7 @@ def whole_seconds(col: Column | str) -> Column:
 def iso_record_date_sql(expr: str) -> str:
     """DuckDB SQL for ``iso_record_date``, used by the reference queries that check the jobs."""
     return (
-        f"(CASE WHEN regexp_full_match({expr}, '{ISO_TIMESTAMP_PATTERN[1:-1]}') "
+        f"(CASE WHEN regexp_full_match({expr}, '{ISO_TIMESTAMP_PATTERN}') "
         f"AND substr({expr}, 1, 4) <> '0000' "
         f"AND try_strptime(substr({expr}, 1, 10), '%Y-%m-%d') IS NOT NULL "
         f"THEN CAST(substr({expr}, 1, 10) AS DATE) END)"

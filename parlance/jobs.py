@@ -35,7 +35,8 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _refresh(spark: SparkSession, job: str, batch: DataFrame, columns: list[str], stage: bool = True) -> DataFrame:
     path = f"{job_folder(spark, job)}/{job}"
-    date_range_replace(spark, batch, path, stage=stage)
+    if date_range_replace(spark, batch, path, stage=stage) is None:
+        return batch.select(*columns).limit(0)  # an empty batch writes nothing
     return read_history(spark, path).select(*columns)
 
 
@@ -384,9 +385,13 @@ def adopt_language_code(spark: SparkSession, data_dir: str) -> DataFrame:
     new = rows.where(F.col("fetched_at") >= cutoff).select(
         "fetch_id", "original_session_code", "record_date", language.alias("language_code")
     )
-    date_range_replace(spark, old, path, stage=False)
-    date_range_replace(spark, new, path, stage=False)
-    return read_history(spark, path).select("fetch_id", "original_session_code", "record_date", "language_code")
+    written = [date_range_replace(spark, batch, path, stage=False) for batch in (old, new)]
+    if written == [None, None]:
+        return new.limit(0)
+    stored = read_history(spark, path)
+    if "language_code" not in stored.columns:  # nothing has landed since the field appeared
+        stored = stored.withColumn("language_code", F.lit(None).cast("string"))
+    return stored.select("fetch_id", "original_session_code", "record_date", "language_code")
 
 
 def _replay_sql() -> tuple[str, str]:
@@ -565,10 +570,10 @@ def request_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail bodies answered with HTTP 200, read with a schema inferred from the bodies themselves."""
+    """All landed detail bodies, error bodies included, read with a schema inferred from the bodies themselves."""
     from parlance.sources.json_records import json_infer as infer
 
-    details = _t(spark, data_dir, "conversation_details").where(F.col("http_status") == 200)
+    details = _t(spark, data_dir, "conversation_details")
     return infer(spark, details, f"{job_folder(spark, 'json_infer')}/records")
 
 

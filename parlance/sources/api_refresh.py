@@ -1,7 +1,9 @@
 """Refresh the four API history tables from the dashboard API in one run.
 
 1. List conversations and bot messages for the lookback window (day slices,
-   fetched in parallel and landed page by page, so a stopped run resumes).
+   fetched in parallel and landed page by page, so a stopped run resumes). Each
+   run date has its own landing folder: the whole window is listed anew, and
+   records that changed since the last run replace the stored ones.
 2. Look up one detail document per listed session, in parallel, and land the
    responses once (each action over an API-backed frame would refetch).
 3. Check that every listed session has a landed lookup, usable or not; a lost
@@ -46,13 +48,14 @@ def api_history_refresh(
     the quarantine and the missing-detail list. ``hours_per_slice`` cuts each day
     into hour blocks listed by separate tasks (for very busy days).
     """
+    landing = f"{folder}/landing/{as_of.isoformat()}"
     slices = paged_api.day_slices(
         spark, as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1), hours, channel, hours_per_slice
     )
-    conv_pages = paged_api.paged_scan(spark, client, "conversations", slices, f"{folder}/landing/conversations",
+    conv_pages = paged_api.paged_scan(spark, client, "conversations", slices, f"{landing}/conversations",
                                       policy=policy)
     msg_pages = paged_api.paged_scan(spark, client, "messages", slices.withColumn("channel", F.lit(None).cast("string")),
-                                     f"{folder}/landing/messages", policy=policy)
+                                     f"{landing}/messages", policy=policy)
     listed = paged_api.as_conversation_list(conv_pages)
     messages = paged_api.as_message_list(msg_pages)
 
@@ -61,7 +64,7 @@ def api_history_refresh(
         .groupBy("session_code")
         .agg(F.max("conversation_started_at").alias("conversation_started_at"))
     )
-    details_path = f"{folder}/landing/details"
+    details_path = f"{landing}/details"
     paged_api.detail_lookup(client, keys, policy=policy).write.mode("overwrite").parquet(details_path)
     details = spark.read.parquet(details_path)
     lost = keys.join(

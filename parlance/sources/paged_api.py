@@ -165,7 +165,9 @@ def _page_fetcher(client, endpoint: str, page_size: int, pages_per_round: int, p
                     _, body = session.call(call, f"{endpoint} {row.slice_day} page {page}")
                     doc = json.loads(body)
                     records = [json.dumps(r, ensure_ascii=False) for r in (doc.get("content") or [])]
-                    is_last = bool(doc.get("last", True))
+                    if not isinstance(doc.get("last"), bool):
+                        raise ApiError(f"{endpoint} {row.slice_day} page {page}: no flag for the last page")
+                    is_last = doc["last"]
                     out.append(
                         {
                             "slice_day": row.slice_day,

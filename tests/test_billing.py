@@ -56,7 +56,7 @@ def test_billing_rules(spark):
 
 def test_billing_day_filter_keeps_whole_sessions(spark):
     out = billing.billing_report(_interactions(spark), _usage(spark), first_day=D(2024, 2, 7)).collect()
-    assert [r["record_date"] for r in out] == [D(2024, 2, 7), D(2024, 2, 9)] or len(out) == 2
+    assert sorted(r["record_date"] for r in out) == [D(2024, 2, 7), D(2024, 2, 9)]
     by_day = {r["record_date"]: r for r in out}
     assert by_day[D(2024, 2, 7)]["total_duration_minutes"] == 3.0
 
