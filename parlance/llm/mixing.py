@@ -82,9 +82,13 @@ def mix(
     """
     spark = docs.sparkSession
     size = F.coalesce(size if size is not None else F.length("text"), F.lit(0)).cast("long")
+    named = F.concat(F.lit("="), F.col(f"`{source}`").cast("string"))  # so that NULL can be a plain join key, ""
+    named = F.coalesce(named, F.lit(""))
     every = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = nested(docs, F.col(f"`{source}`").cast("string").alias("source"), size.alias("size"), every.alias("place"))
+    rows = nested(docs, named.alias("source"), size.alias("size"), every.alias("place"))
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    if weights is not None:
+        weights = {"" if s is None else f"={s}": w for s, w in weights.items()}
     if weights is None:
         weights = {t["source"]: max(t["size"], 1) ** SMOOTHING for t in totals}
     present = {t["source"]: t for t in totals}
@@ -103,20 +107,21 @@ def mix(
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("total"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(
-        F.col("source").alias("of"), F.col("bucket").alias("nth"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("ahead")
+        "source", "bucket", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("ahead")
     )
     within = Window.partitionBy("source", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("at", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.join(sums, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("nth")))
+    placed = placed.join(sums, ["source", "bucket"])
     placed = placed.select("row", "source", F.expr(f"(at + ahead) div {block_chars}").alias("block"))
-    plan = plan.withColumnRenamed("source", "of")
-    placed = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))  # as many numbers as a period has slots
+    placed = placed.join(F.broadcast(plan), "source")  # as many numbers as a period has slots
     placed = placed.withColumn("block", F.least("block", F.col("blocks") - 1))
-    # A source's last epoch may start before the end and run past it; what lies beyond is cut off below.
-    epochs = F.expr(f"({end} div greatest({period}, 1) + 1) * share div blocks")
-    used = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), epochs)))
-    nth = F.col("epoch") * F.col("blocks") + F.col("block")
-    used = used.withColumn("nth", nth).withColumn(
-        "slot", F.expr(f"nth div share * {period} + slots[int(nth % share)]")
-    )
-    return used.where(F.col("slot") <= end).select("row", "slot", "block", "epoch")
+    # A source's last epoch may start before the end and run past it; what lies beyond is cut off.
+    uses = F.expr(f"""
+        filter(
+            transform(
+                sequence(0L, ({end} div {max(period, 1)} + 1) * share div blocks),
+                epoch -> struct(
+                    (epoch * blocks + block) div share * {period} + slots[int((epoch * blocks + block) % share)] AS slot,
+                    epoch AS epoch)),
+            use -> use.slot <= {end})""")
+    return placed.select("row", "block", F.explode(uses).alias("use")).select("row", "use.slot", "block", "use.epoch")
