@@ -34,9 +34,13 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, job: str, batch: DataFrame, columns: list[str], stage: bool = True) -> DataFrame:
-    path = f"{job_folder(spark, job)}/{job}"
+    return _refresh_at(spark, f"{job_folder(spark, job)}/{job}", batch, columns, stage)
+
+
+def _refresh_at(spark: SparkSession, path: str, batch: DataFrame, columns: list[str], stage: bool) -> DataFrame:
+    """The new table at ``path`` after its first batch; an empty one writes nothing and gives no rows."""
     if date_range_replace(spark, batch, path, stage=stage) is None:
-        return batch.select(*columns).limit(0)  # an empty batch writes nothing
+        return batch.select(*columns).limit(0)
     return read_history(spark, path).select(*columns)
 
 
@@ -144,9 +148,8 @@ def conversations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = spark.read.parquet(f"{folder}/parsed")
     quarantined = parsed.where(F.col("reason").isNotNull()).select(*det.QUARANTINE_COLUMNS)
     snapshot_overwrite(quarantined, f"{folder}/payload_quarantine")
-    path = f"{folder}/conversations"
-    date_range_replace(spark, det.latest_from_parsed(parsed), path, stage=False)
-    return read_history(spark, path).select(*det.CONVERSATION_COLUMNS)
+    batch = det.latest_from_parsed(parsed)
+    return _refresh_at(spark, f"{folder}/conversations", batch, det.CONVERSATION_COLUMNS, stage=False)
 
 
 def messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,8 +363,9 @@ def replay_answers_by_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("record_date").isNotNull())
     path = f"{job_folder(spark, 'date_range_replace')}/answers_replay"
     cutoff = F.lit(REPLAY_CUTOFF).cast("timestamp")
-    date_range_replace(spark, rows.where(F.col("fetched_at") < cutoff), path, stage=False)
-    date_range_replace(spark, rows.where(F.col("fetched_at") >= cutoff), path, stage=False)
+    landings = (rows.where(F.col("fetched_at") < cutoff), rows.where(F.col("fetched_at") >= cutoff))
+    if [date_range_replace(spark, batch, path, stage=False) for batch in landings] == [None, None]:
+        return rows.limit(0)
     return read_history(spark, path).select("message_id", "session_code", "delivered_at", "fetched_at", "record_date")
 
 
