@@ -157,7 +157,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> Machine:
     for text, label in zip(texts, labels, strict=True):
         bag = snippets(text)
         longest = {(label, w) for w in sorted(bag, key=lambda w: (-len(w), w))[:3]}
-        if longest and not longest & seen:  # copies share their longest words; one of them is enough
+        if len(longest & seen) < min(2, len(longest)):  # copies share their longest words; one of them is enough
             (toxic if label else clean).append(bag)
         seen |= longest
     if not toxic or not clean:
