@@ -43,7 +43,7 @@ def _record(kind: str, record_id: Column, headers: list[tuple[str, Column | str]
 
 
 def write_archives(pages: DataFrame, path: str, date: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write one capture per page under ``path``, dated ``date`` (ISO 8601, UTC)."""
+    """Write one capture per page into gzip archives under ``path``, dated ``date`` (ISO 8601, UTC)."""
     payload = F.coalesce(F.col(f"`{html}`"), F.lit(""))
     rows = pages.select(
         F.col(f"`{page_id}`").alias("page_id"),
@@ -86,7 +86,8 @@ def write_archives(pages: DataFrame, path: str, date: str, page_id: str = "page_
         F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(END)), F.lit("")),
     )
     capture = F.concat(request, main, metadata)  # the writer adds one more line break, which readers skip
-    rows.select(capture.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    files = rows.select(capture.alias("value")).write.option("lineSep", END).option("compression", "gzip")
+    files.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
