@@ -5,9 +5,11 @@ removed even where parts of them vary. As in log parsing, a tree of fixed depth
 the lines: first by token count, then by their leading tokens. Within a leaf, a position
 whose tokens vary is a variable field, and the rest is the line's template.
 
-A template recurs if it stands next to many different lines. Copies of one document
-bring the same neighbours along, so copying a document does not make its own lines
-boilerplate; finding such copies is left to near-duplicate detection.
+A template recurs if many different texts hold it, wherever it stands in them, alone or in
+a block with others. Equal texts count once. Texts that consist almost wholly of shared lines
+are copies of one page, and a group of them counts as one text: copying a page neither makes
+its own lines boilerplate nor hides the boilerplate of others. Finding such copies is left to
+near-duplicate detection.
 
 All steps are built-in Spark expressions. Only hashes are shuffled to count templates;
 whole texts move once, to lose their lines.
@@ -26,10 +28,10 @@ from parlance.llm.texts import nested, text_key
 
 # Level 1 of the tree is the token count; this many leading tokens follow.
 LEADING_TOKENS = 2
-# A template recurs if it has at least so many different neighbours on either side ...
-MIN_CONTEXTS = 10
-# ... and at least this share of its lines has a neighbour of its own.
-MIN_CONTEXT_SHARE = 0.5
+# A template recurs if at least so many different texts hold it.
+MIN_TEXTS = 10
+# Texts with more than this share of their characters in shared lines are copies of a page.
+MAX_SHARED = 0.8
 # In a leaf, a position is constant if one token holds at least this share of its lines.
 CONSTANT_SHARE = 0.5
 # Leaves with more variable fields than this share are different lines, not one template.
@@ -42,7 +44,7 @@ NUMERIC_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
     """One row per nonblank line of the texts with several lines: the text's key, the line's number,
-    the line with its numbers masked, its leaf in the tree, and hashes of the masked lines around it."""
+    the line with its numbers masked, its leaf in the tree, its size and that of all lines of the text."""
 
     def mask(line: Column) -> Column:
         return F.trim(F.when(line.rlike("[0-9]"), F.regexp_replace(line, NUMERIC_TOKEN, FIELD)).otherwise(line))
@@ -50,19 +52,18 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     texts = docs.where(F.instr(F.col(text), "\n") > 0).select(
         text_key(F.col(text)).alias("key"), F.transform(F.split(F.col(text), "\n"), mask).alias("lines")
     )
-    texts = texts.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    rows = texts.select("key", "hashes", F.posexplode("lines").alias("line", "masked")).where(
+    size = F.octet_length(F.array_join("lines", ""))
+    rows = texts.select("key", size.alias("total"), F.posexplode("lines").alias("line", "masked")).where(
         F.col("masked").rlike(r"[^\x20\x09-\x0D]")
     )
-    edge = F.xxhash64("key")
     tokens = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "), F.lit(""))) + 1
     return rows.select(
         "key",
         "line",
         "masked",
         F.xxhash64("masked").alias("hash"),
-        F.coalesce(F.get("hashes", F.col("line") - 1), edge).alias("before"),
-        F.coalesce(F.get("hashes", F.col("line") + 1), edge).alias("after"),
+        F.octet_length("masked").alias("size"),
+        "total",
         tokens.alias("n_tokens"),
         F.xxhash64(tokens, F.substring_index("masked", " ", LEADING_TOKENS)).alias("leaf"),
     )
@@ -76,7 +77,7 @@ def _generalised(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     busy = (
         parsed.groupBy("leaf")
         .agg(F.count("*").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high"))
-        .where((F.col("n") >= MIN_CONTEXTS) & (F.col("low") != F.col("high")))
+        .where((F.col("n") >= MIN_TEXTS) & (F.col("low") != F.col("high")))
         .select("leaf")
     )
     different = (
@@ -102,31 +103,42 @@ def _generalised(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def parsed_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every nonblank line of the texts with several lines: ``key``, ``line``, ``template``, ``before``, ``after``.
+    """Every nonblank line of the texts with several lines: ``key``, ``line``, ``template``, ``size``, ``total``.
 
     The hashes are checkpointed, so that what follows does not parse the texts again.
     """
     lines = _lines(docs.select(F.col(f"`{text}`").alias("text")), "text")
-    parsed = lines.select("key", "line", "hash", "before", "after", "leaf").checkpoint()
+    parsed = lines.select("key", "line", "hash", "size", "total", "leaf").checkpoint()
     return parsed.join(_generalised(lines, parsed), "hash", "left").select(
-        "key", "line", "before", "after", F.coalesce("general", "hash").alias("template")
+        "key", "line", "size", "total", F.coalesce("general", "hash").alias("template")
     )
 
 
-def recurring_templates(parsed: DataFrame) -> DataFrame:
-    """Templates that stand among many different lines."""
-    sides = parsed.groupBy("template").agg(
-        F.count("*").alias("n"), F.count_distinct("before").alias("before"), F.count_distinct("after").alias("after")
+def shared_lines(parsed: DataFrame) -> DataFrame:
+    """The lines whose template stands in at least ``MIN_TEXTS`` different texts (``texts``), once for equal texts."""
+    held = parsed.groupBy("template").agg(F.count_distinct("key").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
+    return parsed.join(held, "template").dropDuplicates(["key", "line"]).checkpoint()
+
+
+def recurring_templates(shared: DataFrame) -> DataFrame:
+    """Templates that many texts hold, where the copies of a page count as one text.
+
+    Copies are known by the rarest line that they share: few of them lack it, and fewer the next one.
+    """
+    texts = shared.groupBy("key").agg(
+        (F.sum("size") > MAX_SHARED * F.max("total")).alias("copy"), F.min(F.struct("texts", "template")).alias("rarest")
     )
-    contexts = F.least("before", "after")
-    return sides.where((contexts >= MIN_CONTEXTS) & (contexts >= MIN_CONTEXT_SHARE * F.col("n"))).select("template")
+    page = F.when(F.col("copy"), F.col("rarest.template")).otherwise(F.xxhash64("key"))
+    held = shared.select("template", "key").join(texts.select("key", page.alias("page")), "key")
+    pages = held.groupBy("template").agg(F.count_distinct("page").alias("pages"))
+    return pages.where(F.col("pages") >= MIN_TEXTS).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every document as struct ``row``, with ``kept_text``, ``n_lines`` and ``n_dropped``."""
-    parsed = parsed_lines(docs, text)
+    shared = shared_lines(parsed_lines(docs, text))
     drops = (
-        parsed.join(recurring_templates(parsed), "template", "left_semi")
+        shared.join(recurring_templates(shared), "template", "left_semi")
         .groupBy("key")
         .agg(F.collect_set("line").alias("drops"))
     )

@@ -79,6 +79,20 @@ def test_variable_words_belong_to_the_template(spark):
     assert all(r.n_dropped == 1 and "weekly" not in r.kept_text for r in out)
 
 
+def dropped(spark, bodies: list[str]) -> list[int]:
+    frame = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
+    return [r.n_dropped for r in sorted(line_templates.drop_recurring_lines(frame).collect(), key=lambda r: r.row.doc_id)]
+
+
+def framed(seed: int, lines: str) -> str:
+    return f"{' '.join(prose(seed, 20))}\n{lines}\n{' '.join(prose(seed + 500, 20))}"
+
+
+def test_blocks_of_recurring_lines_are_dropped_whole(spark):
+    block = "Reader service\nOpen on weekdays\nWrite to the editor"
+    assert dropped(spark, [framed(i, block) for i in range(30)]) == [3] * 30
+
+
 def test_near_fingerprints_always_share_a_key():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
