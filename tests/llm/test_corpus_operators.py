@@ -93,6 +93,14 @@ def test_blocks_of_recurring_lines_are_dropped_whole(spark):
     assert dropped(spark, [framed(i, block) for i in range(30)]) == [3] * 30
 
 
+def test_copies_of_a_page_do_not_hide_recurring_lines(spark):
+    notice, page = "Free to share with friends", prose(7, 40)
+    body = lambda words: "\n".join(" ".join(words[i : i + 4]) for i in range(0, 40, 4)) + f"\n{notice}"
+    equal = [body(page)] * 60
+    near = [body([*page[: i % 40], f"changed{chr(97 + i // 26)}{chr(97 + i % 26)}", *page[i % 40 + 1 :]]) for i in range(60)]
+    assert dropped(spark, [framed(i, notice) for i in range(20)] + equal + near) == [1] * 140
+
+
 def test_near_fingerprints_always_share_a_key():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
