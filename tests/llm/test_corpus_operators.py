@@ -101,6 +101,10 @@ def test_copies_of_a_page_do_not_hide_recurring_lines(spark):
     assert dropped(spark, [framed(i, notice) for i in range(20)] + equal + near) == [1] * 140
 
 
+def test_blank_lines_around_a_recurring_line_do_not_matter(spark):
+    assert dropped(spark, [framed(i, "\nWrite to the editor\n") for i in range(30)]) == [1] * 30
+
+
 def test_near_fingerprints_always_share_a_key():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
