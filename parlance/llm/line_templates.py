@@ -3,7 +3,10 @@
 Lines that recur in many documents (licence notes, menus, mastheads, counters) are
 removed even where parts of them vary. As in log parsing, a tree of fixed depth sorts
 the lines: first by token count, then by their leading tokens. Within a leaf, a position
-whose tokens vary is a variable field, and the rest is the line's template.
+whose tokens vary is a variable field, and the rest is the line's template. A leaf with too
+many variable fields holds several templates: it is split by a further token of each line,
+the most frequent one that is not common to the leaf, until every part is one template or
+too small to recur.
 
 A template recurs if many different texts hold it, wherever it stands in them, alone or in
 a block with others. Equal texts count once. Texts that consist almost wholly of shared lines
@@ -26,15 +29,16 @@ from pyspark.sql import functions as F
 
 from parlance.llm.texts import nested, text_key
 
-# Level 1 of the tree is the token count; this many leading tokens follow.
+# Level 1 of the tree is the token count; this many leading tokens follow, and more where a leaf is split.
 LEADING_TOKENS = 2
 # A template recurs if at least so many different texts hold it.
 MIN_TEXTS = 10
 # Texts with more than this share of their characters in shared lines are copies of a page.
 MAX_SHARED = 0.8
-# In a leaf, a position is constant if one token holds at least this share of its lines.
+# In a leaf, a position is constant if one token holds at least this share of its different lines.
 CONSTANT_SHARE = 0.5
 # Leaves with more variable fields than this share are different lines, not one template.
+# Tokens that split a leaf are left out of the share, as they are constant by choice.
 MAX_VARIABLE_SHARE = 0.4
 
 FIELD = "<*>"
@@ -69,37 +73,54 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
+def _busy(lines: DataFrame, leaf: str, n: Column) -> DataFrame:
+    """Leaves with different lines that are together frequent enough for a template."""
+    sizes = lines.groupBy(leaf).agg(n.alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high"))
+    return sizes.where((F.col("n") >= MIN_TEXTS) & (F.col("low") != F.col("high"))).select(leaf)
+
+
 def _generalised(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    """For lines in leaves that hold one template with variable fields: the line's ``hash`` and that of its template.
+    """For lines that share a template with variable fields: the line's ``hash`` and that of its template.
 
     ``parsed`` holds the hashes of ``lines``; only the different lines of busy leaves are cut into tokens.
+    Each split takes a token that less than half of the leaf's lines hold, so there are few rounds.
     """
-    busy = (
-        parsed.groupBy("leaf")
-        .agg(F.count("*").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high"))
-        .where((F.col("n") >= MIN_TEXTS) & (F.col("low") != F.col("high")))
-        .select("leaf")
-    )
     different = (
-        lines.join(busy, "leaf", "left_semi")
+        lines.join(_busy(parsed, "leaf", F.count("*")), "leaf", "left_semi")
         .groupBy("leaf", "n_tokens", "hash", "masked")
         .agg(F.count("*").alias("n"))
         .checkpoint()
     )
-    tokens = different.select("leaf", "n_tokens", "n", F.posexplode(F.split("masked", " ")).alias("position", "token"))
-    votes = tokens.groupBy("leaf", "n_tokens", "position", "token").agg(F.sum("n").alias("n"))
-    fields = votes.groupBy("leaf", "n_tokens", "position").agg(F.max("n").alias("top"), F.sum("n").alias("n"))
-    variable = (
-        fields.where(F.col("top") < CONSTANT_SHARE * F.col("n"))
-        .groupBy("leaf", "n_tokens")
-        .agg(F.collect_list("position").alias("variable"))
-        .where(F.size("variable") <= MAX_VARIABLE_SHARE * F.col("n_tokens"))
-        .select("leaf", "variable")
-    )
-    blank = F.transform(
-        F.split("masked", " "), lambda token, i: F.when(F.array_contains("variable", i), FIELD).otherwise(token)
-    )
-    return different.join(variable, "leaf").select("hash", F.xxhash64("leaf", F.array_join(blank, " ")).alias("general"))
+    found, splits = different.select("hash", F.col("leaf").alias("general")).limit(0), 0
+    while not different.isEmpty():
+        tokens = different.select("leaf", "hash", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+        votes = tokens.groupBy("leaf", "position", "token").agg(F.count("*").alias("votes"))
+        fields = votes.groupBy("leaf", "position").agg(F.max("votes").alias("top"), F.sum("votes").alias("size"))
+        varies = F.col("top") < CONSTANT_SHARE * F.col("size")
+        leaves = fields.groupBy("leaf").agg(
+            F.collect_list(F.when(varies, F.col("position"))).alias("variable"), F.max("size").alias("size")
+        )
+        judged = different.join(leaves, "leaf").withColumn(
+            "single", F.size("variable") <= MAX_VARIABLE_SHARE * (F.col("n_tokens") - splits)
+        )
+        blank = F.transform(
+            F.split("masked", " "), lambda token, i: F.when(F.array_contains("variable", i), FIELD).otherwise(token)
+        )
+        general = F.xxhash64("leaf", F.array_join(blank, " ")).alias("general")
+        found = found.unionByName(judged.where("single").select("hash", general))
+        mixed = judged.where(~F.col("single")).select("leaf", "n_tokens", "hash", "masked", "n", "size")
+        best = (
+            tokens.join(mixed.select("hash", "size"), "hash")
+            .join(votes, ["leaf", "position", "token"])
+            .where(F.col("votes") < CONSTANT_SHARE * F.col("size"))
+            .groupBy("hash")
+            .agg(F.max(F.struct("votes", (-F.col("position")).alias("place"), "token")).alias("best"))
+        )
+        parts = mixed.join(best, "hash").withColumn("leaf", F.xxhash64("leaf", "best.place", "best.token"))
+        parts = parts.select("leaf", "n_tokens", "hash", "masked", "n").checkpoint()
+        different = parts.join(_busy(parts, "leaf", F.sum("n")), "leaf", "left_semi").checkpoint()
+        splits += 1
+    return found
 
 
 def parsed_lines(docs: DataFrame, text: str = "text") -> DataFrame:

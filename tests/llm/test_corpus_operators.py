@@ -105,6 +105,11 @@ def test_blank_lines_around_a_recurring_line_do_not_matter(spark):
     assert dropped(spark, [framed(i, "\nWrite to the editor\n") for i in range(30)]) == [1] * 30
 
 
+def test_similar_lines_of_one_leaf_have_their_own_templates(spark):
+    endings = ["for the weekly letter", "from our news desk", "at the city paper"]
+    assert dropped(spark, [framed(i, f"Written by {prose(i + 50, 1)[0]} {endings[i % 3]}") for i in range(45)]) == [1] * 45
+
+
 def test_near_fingerprints_always_share_a_key():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
