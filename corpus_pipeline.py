@@ -19,8 +19,9 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that recur across the corpus."""
+    """Documents without lines that recur across the corpus; those with no other lines are left out."""
     cleaned = line_templates.drop_recurring_lines(docs)
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
     kept = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return cleaned.select(*[kept.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 

@@ -17,9 +17,9 @@ near-duplicate detection.
 All steps are built-in Spark expressions. Only hashes are shuffled to count templates;
 whole texts move once, to lose their lines.
 
-Defined results: NULL and blank texts are returned as they are, and so is a text that
-has nothing but recurring lines. Blank lines are neither counted nor dropped. Equal
-texts lose the same lines.
+Defined results: NULL and blank texts are returned as they are. A text that has nothing but
+recurring lines is returned without them, blank or empty. Blank lines are neither counted nor
+dropped. Equal texts lose the same lines.
 """
 
 from __future__ import annotations
@@ -47,13 +47,13 @@ NUMERIC_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """One row per nonblank line of the texts with several lines: the text's key, the line's number,
+    """One row per nonblank line of the texts: the text's key, the line's number,
     the line with its numbers masked, its leaf in the tree, its size and that of all lines of the text."""
 
     def mask(line: Column) -> Column:
         return F.trim(F.when(line.rlike("[0-9]"), F.regexp_replace(line, NUMERIC_TOKEN, FIELD)).otherwise(line))
 
-    texts = docs.where(F.instr(F.col(text), "\n") > 0).select(
+    texts = docs.select(
         text_key(F.col(text)).alias("key"), F.transform(F.split(F.col(text), "\n"), mask).alias("lines")
     )
     size = F.octet_length(F.array_join("lines", ""))
@@ -124,7 +124,7 @@ def _generalised(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def parsed_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every nonblank line of the texts with several lines: ``key``, ``line``, ``template``, ``size``, ``total``.
+    """Every nonblank line of the texts: ``key``, ``line``, ``template``, ``size``, ``total``.
 
     The hashes are checkpointed, so that what follows does not parse the texts again.
     """
@@ -167,11 +167,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.col("row").getField(text)
     lines = F.split(body, "\n")
     left = F.filter(lines, lambda line, i: ~F.array_contains("drops", i))
-    kept = F.array_join(left, "\n")
-    some = F.col("drops").isNotNull() & kept.rlike(r"[^\x20\x09-\x0D]")
+    some = F.col("drops").isNotNull()
     return rows.select(
         "row",
-        F.when(some, kept).otherwise(body).alias("kept_text"),
+        F.when(some, F.array_join(left, "\n")).otherwise(body).alias("kept_text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.when(some, F.size("drops")).otherwise(0).cast("long").alias("n_dropped"),
     )

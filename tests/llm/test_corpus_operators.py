@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from parlance.llm import katz, line_templates, mixing, positional_index, quality_model, quality_rules
 from parlance.llm import simhash, substrings, toxicity, warc
 
@@ -110,6 +111,14 @@ def test_similar_lines_of_one_leaf_have_their_own_templates(spark):
     assert dropped(spark, [framed(i, f"Written by {prose(i + 50, 1)[0]} {endings[i % 3]}") for i in range(45)]) == [1] * 45
 
 
+def test_texts_of_recurring_lines_alone_are_emptied(spark):
+    menu = "Home and garden\nWrite to the editor"
+    bodies = [framed(i, menu) for i in range(30)] + [menu, "Home and garden"]
+    assert dropped(spark, bodies) == [2] * 31 + [1]
+    frame = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    assert {r.doc_id for r in corpus_pipeline.lines(spark, frame, "").collect()} == set(range(30))
+
+
 def test_near_fingerprints_always_share_a_key():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
