@@ -1,15 +1,15 @@
 """Katz backoff language model over words, counted and evaluated by Spark.
 
 The probability of a word after another is its discounted relative frequency if the pair
-was seen at least twice, and otherwise the word's own probability times the backoff weight
-of the word before:
+was seen, and otherwise the word's own probability times the backoff weight of the word
+before:
 
-    P(w | h) = d(n) * n / (N(h) + 1)   if n = count(h, w) > 1
+    P(w | h) = d(n) * n / (N(h) + 1)   if n = count(h, w) > 0
              = a(h) * P(w)             otherwise
 
-Discounts are Good-Turing estimates for small counts. As in Katz's paper, pairs seen once
-are left to the backoff, which gets their whole share. a(h) makes the probabilities after h
-sum to exactly one. One unknown word stands for all words that were never seen.
+Discounts are Good-Turing estimates for small counts, those of pairs seen once included.
+a(h) makes the probabilities after h sum to exactly one. One unknown word stands for all
+words that were never seen.
 
 Counts of all words and pairs lie in a table partitioned by n-gram length. To score a text,
 the recursion is written as a sum: each word adds log P(w) + log a(w), and each stored pair
@@ -97,8 +97,7 @@ def _summed(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.nda
 def count_ngrams(texts: DataFrame, path: str) -> None:
     """Write the counts of ``texts`` (``id``, ``key``, ``raw``), partitioned by ``length`` of the n-gram.
 
-    Length 1: ``word``, ``n`` and ``once``, how many different words followed it exactly once.
-    Length 2: ``word`` after ``before``, for ``n`` of 2 and more.
+    Length 1: ``word`` and ``n``. Length 2: ``word`` after ``before``, and ``n``.
     """
     size = texts.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
     bits = max(4, (size // (6 * BUCKET_PAIRS)).bit_length())
@@ -125,31 +124,25 @@ def count_ngrams(texts: DataFrame, path: str) -> None:
             columns = [np.frombuffer(b"".join(c), k) for c, k in zip(zip(*held, strict=True), kinds, strict=True)]
             before, word, n = _summed(columns[0], columns[1], columns[2].astype(np.int64))
             first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
-            total, once = np.add.reduceat(n, first), np.add.reduceat((n == 1).astype(np.int64), first)
-            kept = n > 1
-            none = pa.nulls(len(first), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [none, *map(pa.array, (before[first].view(np.int64), total, once, np.full(len(first), 1, np.int32)))],
-                ["before", "word", "n", "once", "length"],
-            )
-            pairs = [before[kept].view(np.int64), word[kept].view(np.int64), n[kept]]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, pairs), pa.nulls(int(kept.sum()), pa.int64()), pa.array(np.full(kept.sum(), 2, np.int32))],
-                ["before", "word", "n", "once", "length"],
-            )
+            total, none = np.add.reduceat(n, first), pa.nulls(len(first), pa.int64())
+            names = ["before", "word", "n", "length"]
+            single = [before[first].view(np.int64), total, np.full(len(first), 1, np.int32)]
+            yield pa.RecordBatch.from_arrays([none, *map(pa.array, single)], names)
+            double = [before.view(np.int64), word.view(np.int64), n, np.full(len(n), 2, np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, double)], names)
 
     counted = texts.mapInArrow(count, "bucket long, before binary, word binary, n binary").repartition("bucket")
-    counted.mapInArrow(merge, "before long, word long, n long, once long, length int").write.partitionBy("length").parquet(path)
+    counted.mapInArrow(merge, "before long, word long, n long, length int").write.partitionBy("length").parquet(path)
 
 
-def discounts(counts: dict[int, int], first: int = 1) -> dict[int, float]:
+def discounts(counts: dict[int, int]) -> dict[int, float]:
     """Share that each small count keeps, from the numbers of n-grams with each count.
 
     Where Good-Turing estimates are impossible (few or odd data), half a count is taken off.
     """
     top = GOOD_TURING_UP_TO
     n = [counts.get(r, 0) for r in range(top + 2)]
-    simple = {r: (r - 0.5) / r for r in range(first, top + 1)}
+    simple = {r: (r - 0.5) / r for r in range(1, top + 1)}
     if not all(n[1:]):
         return simple
     cut = (top + 1) * n[top + 1] / n[1]
@@ -183,7 +176,7 @@ def build(spark: SparkSession, texts: DataFrame) -> Model:
     """Count the training texts and work out the value of every n-gram."""
     folder = job_folder(spark, "katz")
     count_ngrams(texts, f"{folder}/counts")
-    schema = "before long, word long, n long, once long, length int"
+    schema = "before long, word long, n long, length int"
     counts = spark.read.schema(schema).parquet(f"{folder}/counts")
     n_texts = counts.where((F.col("length") == 1) & (F.col("word") == signed(START))).agg(F.sum("n")).first()[0] or 0
     ends = spark.createDataFrame([(signed(END), n_texts)] if n_texts else [], "word long, n long")
@@ -192,9 +185,8 @@ def build(spark: SparkSession, texts: DataFrame) -> Model:
     small = F.least("n", F.lit(GOOD_TURING_UP_TO + 2))
     by_word = {r[0]: r[1:] for r in words.groupBy(small).agg(F.count("*"), F.sum("n")).collect()}
     by_pair = {r[0]: r[1] for r in pairs.groupBy(small).count().collect()}
-    by_pair[1] = counts.where("length = 1").agg(F.sum("once")).first()[0] or 0
     tokens, distinct = sum(r[1] for r in by_word.values()), sum(r[0] for r in by_word.values())
-    keep_word, keep_pair = discounts({r: x[0] for r, x in by_word.items()}), discounts(by_pair, first=2)
+    keep_word, keep_pair = discounts({r: x[0] for r, x in by_word.items()}), discounts(by_pair)
     taken = sum(r * (1 - d) * by_word.get(r, (0, 0))[0] for r, d in keep_word.items())
     unknown = float(np.log10((taken + 1) / (tokens + 1)))
 

@@ -224,12 +224,11 @@ def test_katz_scores_follow_the_recursion(docs, texts, none):
     pairs = [p for i, w in sentences if i is None or i % 4 != 1 for p in zip([0, *w[:-1]], w, strict=True)]
     words, double, before = Counter(w for _, w in pairs), Counter(pairs), Counter(h for h, _ in pairs)
     single = katz.discounts(Counter(words.values()))
-    after = katz.discounts(Counter(double.values()), first=2)
+    after = katz.discounts(Counter(double.values()))
     chance = {w: single.get(n, 1) * n / (len(pairs) + 1) for w, n in words.items()}
     unknown, own = 1 - sum(chance.values()), defaultdict(dict)
     for (h, w), n in double.items():
-        if n > 1:
-            own[h][w] = after.get(n, 1) * n / (before[h] + 1)
+        own[h][w] = after.get(n, 1) * n / (before[h] + 1)
     weight = {h: (1 - sum(x.values())) / (1 - sum(chance[w] for w in x)) for h, x in own.items()}
     for h in own:  # probabilities after any word sum to one
         rest = sum(p for w, p in chance.items() if w not in own[h]) + unknown
