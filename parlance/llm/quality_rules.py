@@ -45,7 +45,7 @@ RULES = [
     Rule("symbols", "n_symbols", "n_words", None, 0.1),
     Rule("exclamations", "n_exclamations", "n_words", None, 0.2),
     Rule("stop_words", "n_stop_words", "n_words", 0.02, None),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.3),
+    Rule("repeated_lines", "dup_line_chars", "line_chars", None, 0.3),
     Rule("repeated_words", "n_repeat_words", "n_words", None, 0.3),
 ]
 
@@ -54,7 +54,9 @@ def measures(frame: DataFrame, text: str) -> DataFrame:
     """``frame`` with the text column replaced by the measures that rules can use.
 
     n_repeat_words counts the words inside windows of eight consecutive words that
-    occur at least twice in the text, the first occurrence included.
+    occur at least twice in the text, the first occurrence included. dup_line_chars
+    counts the characters of lines that stood in the text before, so that a short line
+    weighs little even in a text of few lines.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     without = lambda pattern: F.length(body) - F.length(F.regexp_replace(body, pattern, ""))
@@ -67,6 +69,7 @@ def measures(frame: DataFrame, text: str) -> DataFrame:
         without(r"[#*$%&|<>]+").cast("long").alias("n_symbols"),
         (F.length(body) - F.length(F.replace(body, F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
     )
+    chars = lambda lines: F.length(F.array_join(lines, "")).cast("long")
     hashed = parts.select(
         *kept,
         "n_symbols",
@@ -75,6 +78,8 @@ def measures(frame: DataFrame, text: str) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        chars("lines").alias("line_chars"),
+        (chars("lines") - chars(F.array_distinct("lines"))).alias("dup_line_chars"),
         F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )

@@ -62,6 +62,12 @@ def test_quality_measures(docs, none):
     assert quality_rules.keep_good(none).count() == 0
 
 
+def test_a_repeated_masthead_does_not_reject_a_short_text(spark):
+    body, long = " ".join(["the", *prose(1, 30)]), " ".join(["the", *prose(2, 7)])
+    rows = [(1, f"The Letter\n{body}\nThe Letter"), (2, "\n".join([long, *prose(3, 20), long, long]))]
+    assert [r.doc_id for r in quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [1]
+
+
 def test_line_templates_drop_counters_but_not_copies(spark, docs, texts, none):
     rows = line_templates.drop_recurring_lines(docs).collect()
     assert len(rows) == len(texts)
