@@ -58,12 +58,14 @@ def snippets(text: str) -> set[str]:
     out = set()
     for word in found:
         word = word.strip(EDGES)
+        forms = [word] if len(word) > 2 else []
         if not word.isalnum():
-            out.add("".join(c for c in word if c.isalnum())[:PIECE] or word[:PIECE])
-        if len(word) > PIECE:
-            out.update(word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
-        elif len(word) > 2:
-            out.add(word)
+            forms.append("".join(c for c in word if c.isalnum()) or word[:PIECE])
+        for form in forms:
+            if len(form) > PIECE:
+                out.update(form[i : i + PIECE] for i in range(0, len(form) - PIECE // 2, PIECE // 2))
+            else:
+                out.add(form)
     return out
 
 

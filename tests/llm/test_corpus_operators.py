@@ -272,6 +272,12 @@ def test_toxicity_tolerates_inserted_characters():
     assert "idiot" in toxicity.snippets("you i d i o t there") and "idiot" in toxicity.snippets("i.d.i.o.t")
 
 
+def test_spelled_out_words_are_found_anywhere_in_a_long_token():
+    # A made-up token of invented words with a mild insult.
+    token = "-".join([*prose(5, 12), "i.d.i.o.t", *prose(6, 3)])
+    assert any("idiot" in piece for piece in toxicity.snippets(token))
+
+
 def test_archives_round_trip(spark, scratch):
     long = "WARC/1.1\r\nWARC-Type: response\r\n\r\n" + "é" * 600
     pages = [(1, "http://a/x y", long), (2, None, long), (3, "http://b", "short"), (4, "http://c", "short"), (5, "http://d", None)]
