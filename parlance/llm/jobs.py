@@ -6,10 +6,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.llm import (
+    chosen_path,
     katz,
     line_templates,
     mixing,
@@ -18,6 +21,7 @@ from parlance.llm import (
     quality_rules,
     simhash,
     substrings,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -151,3 +155,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored.withColumnRenamed("id", "doc_id")
     tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", tokens, "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model overlap in every document.
+
+    ``tokenizers`` is the folder of both vocabularies; by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(
+        _table(spark, data_dir, "documents"),
+        f"{folder}/byte_bpe_50k.json",
+        f"{folder}/piece_bpe_32k.model",
+        job_folder(spark, "aligned_tokens"),
+    )
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return found.select(F.col("id").alias("doc_id"), *figures)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near duplicates that share 85 percent of their three-word shingles; ``kept`` marks one of each group."""
+    groups = chosen_path.near_duplicates(_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
