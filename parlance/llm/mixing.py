@@ -5,14 +5,14 @@ released at slot floor(j / w) and due by slot ceil((j + 1) / w). Taking the rele
 block with the earliest deadline in every slot keeps each source within one block of its
 share, at every point of the mix.
 
-Weights are whole numbers of slots in a period, after which the schedule repeats. So one
-period is scheduled once, and every document finds its slot by arithmetic, however long
-the mix is. Blocks are runs of documents of one source, in random but repeatable order,
-cut by characters. Each document is used at least once; a source that is smaller than its
-share starts again from its first block.
+The whole mix is scheduled at once, on the driver, in at most ``MOST_SLOTS`` slots: blocks grow
+with the corpus once it has more. Blocks are runs of documents of one source, in random but
+repeatable order, cut by characters. Each document is used at least once; a source that is
+smaller than its share starts again from its first block.
 
 Defined results: NULL is a source of its own, and NULL texts have no characters. Repeated
-rows are placed each. A source without a positive weight is left out, as asked for.
+rows are placed each. A source without a positive weight is left out, as asked for. Without
+documents, or without any positive weight, the mix is empty.
 """
 
 from __future__ import annotations
@@ -26,47 +26,48 @@ from pyspark.sql import functions as F
 from parlance.llm.texts import nested
 
 BLOCK_CHARS = 1_000_000
-PERIOD_SLOTS = 1000
+MOST_SLOTS = 200_000
+# A source's share of the slots is at least this, so that the mix shows every document in as many slots.
+LEAST_SHARE = 8 / MOST_SLOTS
 # Without given weights, a source's share of characters to this power: small sources gain.
 SMOOTHING = 0.7
 # Documents of a source are put in order within buckets of about this many.
 BUCKET_ROWS = 10_000
 
 
-def whole_shares(weights: Mapping[str | None, float], slots: int = PERIOD_SLOTS) -> dict[str | None, int]:
-    """Slots per period for each source, at least one, in proportion to the weights."""
-    weights = {s: w for s, w in weights.items() if w > 0}
-    slots = max(slots, 20 * len(weights))
-    total = sum(weights.values())
-    exact = {s: slots * w / total for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    by_need = sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))
-    while (left := slots - sum(shares.values())) > 0:
-        for s in by_need[:left]:
-            shares[s] += 1
-    while left < 0:
-        shares[max(shares, key=lambda s: (shares[s], str(s)))] -= 1
-        left += 1
-    return shares
-
-
-def schedule(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in one period, earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    names = list(shares)
-    slots: dict[str | None, list[int]] = {s: [] for s in names}
+def schedule(weights: Mapping[str | None, float], slots: int) -> dict[str | None, list[int]]:
+    """The slots of each source with a positive weight, earliest deadline first among released blocks."""
+    total = sum(w for w in weights.values() if w > 0)
+    # Whole numbers keep releases and deadlines exact in mixes of any length.
+    shares = {s: max(1, round(w / total * 2**50)) for s, w in weights.items() if w > 0}
+    whole, names = sum(shares.values()), list(shares)
+    found: dict[str | None, list[int]] = {s: [] for s in names}
     waiting = [(0, i) for i in range(len(names))]  # (release, source)
     ready: list[tuple[int, int]] = []  # (deadline, source)
-    for slot in range(period):
+    for slot in range(slots if names else 0):
         while waiting and waiting[0][0] <= slot:
             _, i = heapq.heappop(waiting)
-            done, share = len(slots[names[i]]), shares[names[i]]
-            heapq.heappush(ready, (-(-(done + 1) * period // share), i))
+            heapq.heappush(ready, (-(-(len(found[names[i]]) + 1) * whole // shares[names[i]]), i))
         _, i = heapq.heappop(ready)
-        slots[names[i]].append(slot)
-        if (done := len(slots[names[i]])) < shares[names[i]]:
-            heapq.heappush(waiting, (done * period // shares[names[i]], i))
-    return slots
+        own = found[names[i]]
+        own.append(slot)
+        heapq.heappush(waiting, (len(own) * whole // shares[names[i]], i))
+    return found
+
+
+def _plan(sizes: Mapping[str, int], weights: Mapping[str, float], block_chars: int) -> tuple[int, list[tuple[str, int, int, int]]]:
+    """The block size, and for every slot its source, block and epoch, until each source has shown all its blocks."""
+    weights = {s: w for s, w in weights.items() if s in sizes and w > 0}
+    least = LEAST_SHARE * sum(weights.values())
+    weights = {s: max(w, least) for s, w in weights.items()}
+    total = sum(weights.values())
+    length = max((sizes[s] * total / w for s, w in weights.items()), default=0)
+    block_chars = max(block_chars, int(2 * length / MOST_SLOTS) + 1)
+    blocks = {s: max(1, -(-sizes[s] // block_chars)) for s in weights}
+    slots = max((int((blocks[s] + 1) * total / w) + 1 for s, w in weights.items()), default=0)
+    found = schedule(weights, slots)
+    end = max((found[s][blocks[s] - 1] for s in weights), default=-1)
+    return block_chars, [(s, j % blocks[s], j // blocks[s], at) for s in found for j, at in enumerate(found[s]) if at <= end]
 
 
 def mix(
@@ -91,17 +92,9 @@ def mix(
         weights = {"" if s is None else f"={s}": w for s, w in weights.items()}
     if weights is None:
         weights = {t["source"]: max(t["size"], 1) ** SMOOTHING for t in totals}
-    present = {t["source"]: t for t in totals}
-    shares = whole_shares({s: w for s, w in weights.items() if s in present})
-    slots = schedule(shares)
-    blocks = {s: max(1, -(-present[s]["size"] // block_chars)) for s in shares}
-    period = sum(shares.values())
-    # The mix ends with the slot in which the last source has shown all its blocks.
-    last = {s: divmod(blocks[s] - 1, shares[s]) for s in shares}
-    end = max((turn * period + slots[s][nth] for s, (turn, nth) in last.items()), default=0)
-    plan = spark.createDataFrame(
-        [(s, blocks[s], shares[s], slots[s]) for s in shares], "source string, blocks long, share long, slots array<int>"
-    )
+    block_chars, plan = _plan({t["source"]: t["size"] for t in totals}, weights, block_chars)
+    plan = spark.createDataFrame(plan, "source string, block long, epoch long, slot long")
+    ends = plan.groupBy("source").agg(F.max("block").alias("last"))
     buckets = sum(t["n"] for t in totals) // BUCKET_ROWS + 1
     rows = rows.withColumn("bucket", F.pmod("place", F.lit(buckets)))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("total"))
@@ -112,16 +105,8 @@ def mix(
     within = Window.partitionBy("source", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("at", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(sums, ["source", "bucket"])
-    placed = placed.select("row", "source", F.expr(f"(at + ahead) div {block_chars}").alias("block"))
-    placed = placed.join(F.broadcast(plan), "source")  # as many numbers as a period has slots
-    placed = placed.withColumn("block", F.least("block", F.col("blocks") - 1))
-    # A source's last epoch may start before the end and run past it; what lies beyond is cut off.
-    uses = F.expr(f"""
-        filter(
-            transform(
-                sequence(0L, ({end} div {max(period, 1)} + 1) * share div blocks),
-                epoch -> struct(
-                    (epoch * blocks + block) div share * {period} + slots[int((epoch * blocks + block) % share)] AS slot,
-                    epoch AS epoch)),
-            use -> use.slot <= {end})""")
-    return placed.select("row", "block", F.explode(uses).alias("use")).select("row", "use.slot", "block", "use.epoch")
+    placed = placed.join(F.broadcast(ends), "source")
+    block = F.least(F.expr(f"(at + ahead) div {block_chars}"), F.col("last"))
+    placed = placed.select("row", "source", block.alias("block"))
+    # The plan has one row a slot, at most MOST_SLOTS.
+    return placed.join(F.broadcast(plan), ["source", "block"]).select("row", "slot", "block", "epoch")

@@ -191,14 +191,26 @@ def test_proximity_search_allows_words_between(spark):
     assert spans(0) == {1: 0, 2: 0} and spans(1) == {1: 1, 2: 0}
 
 
-def test_schedule_stays_within_one_block():
-    shares = mixing.whole_shares({"a": 5, "b": 3.3, "c": 0.01, None: 1.7}, 200)
-    slots = mixing.schedule(shares)
-    period = sum(shares.values())
-    assert sorted(x for s in slots.values() for x in s) == list(range(period))
-    for source, share in shares.items():
-        for t in range(period + 1):
-            assert abs(sum(x < t for x in slots[source]) - t * share / period) < 1
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3.3, "c": 0.01, None: 1.7}, {"a": 1, "b": 1, "c": 1}, {"a": 1}])
+def test_schedule_stays_within_one_block_of_the_target_weights(weights):
+    length, total = 100_000, sum(weights.values())
+    slots = mixing.schedule(weights, length)
+    assert sorted(x for s in slots.values() for x in s) == list(range(length))
+    for source, weight in weights.items():
+        used = np.searchsorted(slots[source], np.arange(length + 1))
+        assert np.abs(used - np.arange(length + 1) * weight / total).max() < 1 + 1e-6
+
+
+def test_nothing_to_mix(docs):
+    assert mixing.schedule({}, 10) == {} and mixing.schedule({"a": 0}, 10) == {}
+    assert mixing.mix(docs, {"s0": 0, "s1": -1}).count() == 0
+    assert mixing.mix(docs, {"unknown": 1}).count() == 0
+
+
+@pytest.mark.parametrize("weights", [{"a": 3, "b": 1}, {"a": 1e9, "b": 1e-9}])
+def test_large_mixes_have_larger_blocks(weights):
+    block, plan = mixing._plan({"a": 10**14, "b": 10**9}, weights, 1000)
+    assert block > 10**8 and len(plan) <= mixing.MOST_SLOTS and {s for s, *_ in plan} == {"a", "b"}
 
 
 def test_mix_uses_every_document_and_repeats_small_sources(docs, texts, none):
