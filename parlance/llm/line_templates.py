@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parlance.llm.components import components
 from parlance.llm.texts import nested, text_key
 
 # Level 1 of the tree is the token count; this many leading tokens follow, and more where a leaf is split.
@@ -41,6 +42,9 @@ CONSTANT_SHARE = 0.5
 # Tokens that split a leaf are left out of the share, as they are constant by choice.
 MAX_VARIABLE_SHARE = 0.4
 
+# Lines of one template are dealt to so many tasks.
+SALTS = 16
+
 FIELD = "<*>"
 # A whole token that holds a digit: numbers, dates, versions, identifiers, addresses.
 NUMERIC_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
@@ -93,8 +97,8 @@ def _generalised(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     found, splits = different.select("hash", F.col("leaf").alias("general")).limit(0), 0
     while not different.isEmpty():
-        tokens = different.select("leaf", "hash", F.posexplode(F.split("masked", " ")).alias("position", "token"))
-        votes = tokens.groupBy("leaf", "position", "token").agg(F.count("*").alias("votes"))
+        tokens = different.select("leaf", "hash", "n", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+        votes = tokens.groupBy("leaf", "position", "token").agg(F.count("*").alias("votes"), F.sum("n").alias("texts"))
         fields = votes.groupBy("leaf", "position").agg(F.max("votes").alias("top"), F.sum("votes").alias("size"))
         varies = F.col("top") < CONSTANT_SHARE * F.col("size")
         leaves = fields.groupBy("leaf").agg(
@@ -109,9 +113,11 @@ def _generalised(lines: DataFrame, parsed: DataFrame) -> DataFrame:
         general = F.xxhash64("leaf", F.array_join(blank, " ")).alias("general")
         found = found.unionByName(judged.where("single").select("hash", general))
         mixed = judged.where(~F.col("single")).select("leaf", "n_tokens", "hash", "masked", "n", "size")
+        # A token that too few lines hold cannot lead to a template that recurs.
         best = (
-            tokens.join(mixed.select("hash", "size"), "hash")
-            .join(votes, ["leaf", "position", "token"])
+            tokens.drop("n")
+            .join(votes.where(F.col("texts") >= MIN_TEXTS), ["leaf", "position", "token"])
+            .join(mixed.select("hash", "size"), "hash")
             .where(F.col("votes") < CONSTANT_SHARE * F.col("size"))
             .groupBy("hash")
             .agg(F.max(F.struct("votes", (-F.col("position")).alias("place"), "token")).alias("best"))
@@ -135,21 +141,33 @@ def parsed_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def _held_by(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Lines joined with their templates. One template may hold any share of the lines, so these are dealt out."""
+    salted = templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    lines = lines.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int"))
+    return lines.join(salted, ["template", "salt"]).drop("salt")
+
+
 def shared_lines(parsed: DataFrame) -> DataFrame:
     """The lines whose template stands in at least ``MIN_TEXTS`` different texts (``texts``), once for equal texts."""
     held = parsed.groupBy("template").agg(F.count_distinct("key").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
-    return parsed.join(held, "template").dropDuplicates(["key", "line"]).checkpoint()
+    return _held_by(parsed, held).dropDuplicates(["key", "line"]).checkpoint()
 
 
 def recurring_templates(shared: DataFrame) -> DataFrame:
     """Templates that many texts hold, where the copies of a page count as one text.
 
-    Copies are known by the rarest line that they share: few of them lack it, and fewer the next one.
+    Copies are known by the rarest lines that they share: few of them lack these. The two rarest lines of
+    each copy belong to one page, and so do all lines that such pairs connect. So a page that grows
+    from version to version stays one page, although every version has other rarest lines.
     """
-    texts = shared.groupBy("key").agg(
-        (F.sum("size") > MAX_SHARED * F.max("total")).alias("copy"), F.min(F.struct("texts", "template")).alias("rarest")
-    )
-    page = F.when(F.col("copy"), F.col("rarest.template")).otherwise(F.xxhash64("key"))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("texts", "template"))), 1, 2)["template"]
+    copy = F.sum("size") > MAX_SHARED * F.max("total")
+    texts = shared.groupBy("key").agg(copy.alias("copy"), rarest.alias("rarest"))
+    links = texts.where(F.col("copy") & (F.size("rarest") == 2)).select(F.get("rarest", F.lit(0)).alias("a"), F.get("rarest", F.lit(1)).alias("b"))
+    joined = components(links.distinct()).toDF("first", "root")
+    texts = texts.withColumn("first", F.when(F.col("copy"), F.get("rarest", F.lit(0)))).join(joined, "first", "left")
+    page = F.coalesce("root", "first", F.xxhash64("key"))
     held = shared.select("template", "key").join(texts.select("key", page.alias("page")), "key")
     pages = held.groupBy("template").agg(F.count_distinct("page").alias("pages"))
     return pages.where(F.col("pages") >= MIN_TEXTS).select("template")
@@ -159,7 +177,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every document as struct ``row``, with ``kept_text``, ``n_lines`` and ``n_dropped``."""
     shared = shared_lines(parsed_lines(docs, text))
     drops = (
-        shared.join(recurring_templates(shared), "template", "left_semi")
+        _held_by(shared, recurring_templates(shared))
         .groupBy("key")
         .agg(F.collect_set("line").alias("drops"))
     )

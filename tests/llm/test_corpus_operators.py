@@ -108,6 +108,14 @@ def test_copies_of_a_page_do_not_hide_recurring_lines(spark):
     assert dropped(spark, [framed(i, notice) for i in range(20)] + equal + near) == [1] * 140
 
 
+def test_a_growing_page_keeps_its_lines(spark):
+    lines = [" ".join(prose(i, 6)) for i in range(30)]
+    versions = ["\n".join(lines[: i + 1]) for i in range(30)]
+    notice = "Free to share with friends"
+    assert dropped(spark, versions) == [0] * 30
+    assert dropped(spark, [f"{v}\n{notice}" for v in versions] + [framed(i, notice) for i in range(20)]) == [1] * 50
+
+
 def test_blank_lines_around_a_recurring_line_do_not_matter(spark):
     assert dropped(spark, [framed(i, "\nWrite to the editor\n") for i in range(30)]) == [1] * 30
 
