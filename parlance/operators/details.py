@@ -8,6 +8,8 @@ next to the parsed fields so those later fields are not lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,42 +18,7 @@ from parlance.functions import iso_record_date
 
 _S = T.StringType()
 
-# The detail document as the API writes it (camelCase keys, matched case-sensitively).
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("sessionCode", _S),
-        T.StructField(
-            "channel",
-            T.StructType(
-                [T.StructField("botUuid", _S), T.StructField("name", _S), T.StructField("description", _S)]
-            ),
-        ),
-        T.StructField(
-            "messages",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("messageId", _S),
-                        T.StructField("type", _S),
-                        T.StructField("content", _S),
-                        T.StructField("intent", _S),
-                        T.StructField("isNe", T.BooleanType()),
-                        T.StructField(
-                            "nlpResponses",
-                            T.ArrayType(
-                                T.StructType(
-                                    [T.StructField("responseType", _S), T.StructField("responseName", _S)]
-                                )
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        ),
-    ]
-)
-
-# The same document with the snake_case names the stored tables use.
+# The detail document with the snake_case names the stored tables use.
 NLP_RESPONSE = T.StructType([T.StructField("response_type", _S), T.StructField("response_name", _S)])
 MESSAGE = T.StructType(
     [
@@ -63,10 +30,6 @@ MESSAGE = T.StructType(
         T.StructField("nlp_responses", T.ArrayType(NLP_RESPONSE)),
     ]
 )
-CHANNEL = T.StructType(
-    [T.StructField("bot_uuid", _S), T.StructField("name", _S), T.StructField("description", _S)]
-)
-
 # Keys the pinned schema holds, at the top level and inside each message object.
 KNOWN_TOP_LEVEL_KEYS = ("sessionCode", "channel", "messages")
 KNOWN_MESSAGE_KEYS = ("messageId", "type", "content", "intent", "isNe", "nlpResponses")
@@ -87,25 +50,67 @@ QUARANTINE_COLUMNS = ["fetch_id", "original_session_code", "http_status", "reaso
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text is a complete, valid JSON object (truncated bodies and arrays are not)."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the text is one complete, valid JSON object and nothing else."""
+    # A parser stops at the end of a value, so what follows is checked by adding an element of our own.
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",7]"))) == 2
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone, F.lit(False))
+
+
+def _object(value: Column) -> Column:
+    """The fields of a JSON object; NULL for a value of any other type."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def _typed(value: Column, name: str, kind: str) -> Column:
+    """A JSON value of exactly the type ``name``; others are not converted but NULL."""
+    return F.when(F.schema_of_variant(value) == name, F.try_variant_get(value, "$", kind))
+
+
+def _text(value: Column) -> Column:
+    return _typed(value, "STRING", "string")
+
+
+def _objects(value: Column, fields: Callable[[Column], Column]) -> Column:
+    """Each object of a JSON array as ``fields`` of it; elements of other types are NULL."""
+    items = F.transform(F.try_variant_get(value, "$", "array<variant>"), _object)
+    return F.transform(items, lambda item: F.when(item.isNotNull(), fields(item)))
+
+
+def _nlp_response(item: Column) -> Column:
+    return F.struct(_text(item["responseType"]).alias("response_type"), _text(item["responseName"]).alias("response_name"))
+
+
+def _message(item: Column) -> Column:
+    return F.struct(
+        _text(item["messageId"]).alias("message_id"),
+        _text(item["type"]).alias("type"),
+        _text(item["content"]).alias("content"),
+        _text(item["intent"]).alias("intent"),
+        _typed(item["isNe"], "BOOLEAN", "boolean").alias("is_ne"),
+        _objects(item["nlpResponses"], _nlp_response).alias("nlp_responses"),
+    )
 
 
 def parse_pinned(details: DataFrame) -> DataFrame:
     """Parse each body with the pinned schema; one row per input row, errors included.
 
     Adds session_code, channel, messages (snake_case structs) and raw_api_response
-    (the body unchanged). Fields absent from the body, or in a body that is NULL,
-    not valid JSON or not an object, are NULL.
+    (the body unchanged). Fields absent from the body, of another JSON type, or in a
+    body that is NULL, not valid JSON or not an object, are NULL. A mistyped field or
+    array element leaves its neighbours as they are. Keys match case-sensitively.
     """
-    obj = is_json_object(F.col("payload"))
-    doc = F.when(obj, F.from_json(F.col("payload"), PAYLOAD_SCHEMA))
-    parsed = details.withColumn("_doc", doc)
+    body = F.when(is_json_object(F.col("payload")), F.try_parse_json("payload"))
+    parsed = details.withColumn("_doc", _object(body)).withColumn("_channel", _object(F.col("_doc")["channel"]))
+    channel = F.struct(
+        _text(F.col("_channel")["botUuid"]).alias("bot_uuid"),
+        _text(F.col("_channel")["name"]).alias("name"),
+        _text(F.col("_channel")["description"]).alias("description"),
+    )
     return parsed.select(
         *details.columns,
-        F.col("_doc.sessionCode").alias("session_code"),
-        F.col("_doc.channel").cast(CHANNEL).alias("channel"),
-        F.col("_doc.messages").cast(T.ArrayType(MESSAGE)).alias("messages"),
+        _text(F.col("_doc")["sessionCode"]).alias("session_code"),
+        F.when(F.col("_channel").isNotNull(), channel).alias("channel"),
+        _objects(F.col("_doc")["messages"], _message).cast(T.ArrayType(MESSAGE)).alias("messages"),
         F.col("payload").alias("raw_api_response"),
     )
 
