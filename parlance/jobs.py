@@ -9,6 +9,7 @@ so the returned rows are exactly what later runs and readers see.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from parlance.operators.flatten import ANSWER_COLUMNS, SESSION_TAG_COLUMNS, answ
 from parlance.operators.history import date_range_replace, read_history, snapshot_overwrite
 from parlance.operators.sessions import session_bounds as _session_bounds
 from parlance.operators.sessions import session_token_usage as _session_token_usage
-from parlance.plans import billing, call_flow, conversations, interactions, listings
+from parlance.plans import billing, call_flow, conversations, interactions, listings, llm_costs, source_checks, suggestions
+from parlance.plans.conversation_facts import conversation_facts as _conversation_facts
 from parlance.sources.tables import read_table
 from parlance.store import job_folder
 
@@ -122,6 +124,71 @@ def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_flow.session_outcomes(_t(spark, data_dir, "conversation_list"))
 
 
+def weekly_channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly IVR funnel split by bot channel."""
+    return call_flow.weekly_channel_funnel(_t(spark, data_dir, "conversation_list"))
+
+
+def call_flow_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily IVR funnel as it stood after every day on which further listings landed."""
+    return call_flow.call_flow_revisions(_t(spark, data_dir, "conversation_list"))
+
+
+# --------------------------------------------------------------------------- across sources
+
+
+def llm_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily LLM cost per model in US dollars, at the price valid when each request was made."""
+    return llm_costs.llm_cost_report(
+        _t(spark, data_dir, "genai_requests_usage"),
+        _t(spark, data_dir, "genai_request_model"),
+        _t(spark, data_dir, "genai_model_price"),
+    )
+
+
+def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed conversation listing has all its pages and sessions."""
+    return source_checks.listing_completeness(
+        _t(spark, data_dir, "conversation_list_request"), _t(spark, data_dir, "conversation_list")
+    )
+
+
+def tag_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, the sessions that carry it by the API, by the database and by both."""
+    return source_checks.tag_source_reconciliation(
+        _t(spark, data_dir, "conversation_list"), _t(spark, data_dir, "tag_use"), _t(spark, data_dir, "tag")
+    )
+
+
+def conversation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per conversation from the API's and the database's view of it."""
+    return _conversation_facts(
+        _t(spark, data_dir, "conversation_list"),
+        det.latest_conversations(_t(spark, data_dir, "conversation_details")),
+        _t(spark, data_dir, "user_interaction"),
+        _t(spark, data_dir, "genai_requests_usage"),
+    )
+
+
+def unmatched_request_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intents to suggest for requests that the bot did not match."""
+    return suggestions.unmatched_request_suggestions(det.latest_conversations(_t(spark, data_dir, "conversation_details")))
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the eight stored tables and two reports as named tables; a further run finds the same ones again.
+
+    The database is named after ``data_dir``, so that every source folder has tables of its own.
+    """
+    from parlance.operators.catalog import create_database
+    from parlance.plans.catalog_tables import catalog_refresh as refresh
+
+    database = f"parlance_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    create_database(spark, database, job_folder(spark, "catalog_refresh"))
+    names = ["conversation_list", "conversation_details", "message_list", "user_interaction", "genai_requests_usage", "tag", "tag_use"]
+    return refresh(spark, {name: _t(spark, data_dir, name) for name in names}, database)
+
+
 # --------------------------------------------------------------------------- API histories
 
 

@@ -16,10 +16,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlance.functions import half_up_div, hundredths_to_double, iso_record_date, percent_label
+from parlance.functions import half_up_div, hundredths_to_double, iso_record_date, percent_label, utc_date
 
 # Tags the bot sets when a call is transferred, when the caller's issue is
 # resolved, and when the caller asks for an agent.
@@ -150,33 +150,27 @@ def outcome_groups(
     )
 
 
-def _funnel(groups: DataFrame, key: Column, key_name: str, tags: FunnelTags) -> DataFrame:
+def _measures(duration: Column, mask: Column, tags: FunnelTags) -> dict[str, Column]:
+    """What one session's duration and tags add to its day's figures."""
     by_design_bits = sum(1 << (3 + i) for i in range(len(tags.by_design)))
-    m = F.col("mask")
-    per_group = groups.select(
-        key.alias(key_name),
-        "session_code",
-        half_up_div(F.col("duration_seconds") * 100, F.lit(60)).alias("minutes_h"),
-        _bit(m, 0).cast("int").alias("t"),
-        _bit(m, 1).cast("int").alias("c"),
-        _bit(m, 2).cast("int").alias("r"),
-        F.bit_count(m.bitwiseAND(F.lit(by_design_bits))).cast("long").alias("b"),
-    )
-    agg = per_group.groupBy(key_name).agg(
-        F.count("session_code").alias("calls_offered"),
-        F.sum("minutes_h").alias("minutes_h"),
-        F.sum("t").cast("long").alias("agent"),
-        F.sum("c").cast("long").alias("contained"),
-        F.sum("r").cast("long").alias("caller_requested"),
-        F.sum("b").cast("long").alias("by_design"),
-    )
+    return {
+        "minutes_h": half_up_div(duration * 100, F.lit(60)),
+        "agent": _bit(mask, 0).cast("long"),
+        "contained": _bit(mask, 1).cast("long"),
+        "caller_requested": _bit(mask, 2).cast("long"),
+        "by_design": F.bit_count(mask.bitwiseAND(F.lit(by_design_bits))).cast("long"),
+    }
+
+
+def _figures(summed: DataFrame, *keys: str) -> DataFrame:
+    """The report's columns from summed measures and ``calls_offered``."""
     has_outcome = (F.col("agent") + F.col("contained")) > 0
     offered = F.col("calls_offered")
     agent = F.when(has_outcome, F.col("agent"))
     contained = F.when(has_outcome, F.col("contained"))
     abandoned = offered - agent - contained
-    return agg.select(
-        key_name,
+    return summed.select(
+        *keys,
         "calls_offered",
         abandoned.alias("calls_abandoned"),
         percent_label(half_up_div(abandoned * 10000, offered)).alias("abandoned_pct"),
@@ -189,6 +183,14 @@ def _funnel(groups: DataFrame, key: Column, key_name: str, tags: FunnelTags) ->
     )
 
 
+def _funnel(groups: DataFrame, key: Column, key_name: str, tags: FunnelTags) -> DataFrame:
+    measures = _measures(F.col("duration_seconds"), F.col("mask"), tags)
+    summed = groups.withColumns(measures | {key_name: key}).groupBy(key_name).agg(
+        F.count("session_code").alias("calls_offered"), *[F.sum(name).alias(name) for name in measures]
+    )
+    return _figures(summed, key_name)
+
+
 def call_flow_report(
     listed: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE
 ) -> DataFrame:
@@ -228,6 +230,75 @@ def weekly_call_flow_report(
     return out
 
 
+def weekly_channel_funnel(
+    listed: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE
+) -> DataFrame:
+    """The weekly funnel per bot channel; a session listed under two channels is a call of each."""
+    rows = listed.select(
+        iso_record_date("conversation_started_at").alias("record_date"),
+        F.col("channel.uuid").alias("channel_uuid"),
+        F.col("channel.name").alias("channel_name"),
+        "session_code",
+        "duration_in_seconds",
+        _row_mask(tags).alias("mask"),
+    ).where(F.col("record_date").isNotNull())
+    if since is not None:
+        rows = rows.where(F.col("record_date") >= F.lit(since))
+    groups = rows.groupBy("record_date", "channel_uuid", "session_code").agg(
+        F.max("duration_in_seconds").alias("duration_seconds"),
+        F.bit_or("mask").alias("mask"),
+        F.min("channel_name").alias("channel_name"),
+    )
+    measures = _measures(F.col("duration_seconds"), F.col("mask"), tags)
+    summed = groups.withColumns(measures | {"week_start": week_start(F.col("record_date"))}).groupBy("week_start", "channel_uuid").agg(
+        F.min("channel_name").alias("channel_name"),
+        F.count("*").alias("calls_offered"),
+        *[F.sum(name).alias(name) for name in measures],
+    )
+    return _figures(summed, "week_start", "channel_uuid", "channel_name")
+
+
+def call_flow_revisions(
+    listed: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE
+) -> DataFrame:
+    """The daily funnel as it stood after each UTC day on which listings of a start day landed.
+
+    Every landing of a session becomes the change that it makes to its start day's sums: a further
+    call, a longer duration, a tag not seen before. Adding the changes up over the landing days gives
+    every revision in one pass, however many there are.
+    """
+    rows = listed.select(
+        iso_record_date("conversation_started_at").alias("record_date"),
+        utc_date("fetched_at").alias("as_of_date"),
+        "session_code",
+        "duration_in_seconds",
+        _row_mask(tags).alias("mask"),
+    ).where(F.col("record_date").isNotNull())
+    if since is not None:
+        rows = rows.where(F.col("record_date") >= F.lit(since))
+    landed = rows.groupBy("record_date", "session_code", "as_of_date").agg(
+        F.max("duration_in_seconds").alias("duration"), F.bit_or("mask").alias("mask")
+    )
+    session = Window.partitionBy("record_date", "session_code").orderBy("as_of_date")  # one row per landing day
+    so_far = session.rowsBetween(Window.unboundedPreceding, 0)
+    known = landed.withColumns({"duration": F.max("duration").over(so_far), "mask": F.bit_or("mask").over(so_far)})
+    known = known.withColumns(_measures(F.col("duration"), F.col("mask"), tags))
+    # ``timed`` tells a day without any duration from one whose durations are all zero.
+    known = known.withColumns(
+        {"calls_offered": F.col("session_code").isNotNull().cast("long"), "timed": F.col("minutes_h").isNotNull().cast("long")}
+    )
+    sums = ["calls_offered", "timed", *_measures(F.col("duration"), F.col("mask"), tags)]
+    now = {c: F.coalesce(F.col(c), F.lit(0)) for c in sums}
+    changes = known.select(
+        "record_date", "as_of_date", *[(now[c] - F.lag(now[c], 1, 0).over(session)).alias(c) for c in sums]
+    )
+    daily = changes.groupBy("record_date", "as_of_date").agg(*[F.sum(c).alias(c) for c in sums])
+    day = Window.partitionBy("record_date").orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, 0)
+    revised = daily.select("record_date", "as_of_date", *[F.sum(c).over(day).alias(c) for c in sums])
+    revised = revised.withColumn("minutes_h", F.when(F.col("timed") > 0, F.col("minutes_h")))
+    return _figures(revised, "record_date", "as_of_date")
+
+
 def abandoned_call_flows(listed: DataFrame, tags: FunnelTags = FunnelTags(), since: dt.date | None = GO_LIVE) -> DataFrame:
     """Where callers give up: abandoned calls per start day by the last flow they visited.
 

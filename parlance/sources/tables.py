@@ -95,6 +95,39 @@ TAG_USE = T.StructType(
     ]
 )
 
+CONVERSATION_LIST_REQUEST = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("range_start", T.TimestampType()),
+        T.StructField("range_end", T.TimestampType()),
+        T.StructField("page", T.LongType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("is_last", T.BooleanType()),
+        T.StructField("session_codes", T.ArrayType(_S)),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+
+GENAI_REQUEST_MODEL = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("model_name", _S),
+        T.StructField("prompt_tokens", T.LongType()),
+        T.StructField("completion_tokens", T.LongType()),
+    ]
+)
+
+GENAI_MODEL_PRICE = T.StructType(
+    [
+        T.StructField("price_id", T.LongType()),
+        T.StructField("model_name", _S),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("prompt_usd_per_million", T.DoubleType()),
+        T.StructField("completion_usd_per_million", T.DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "conversation_list": CONVERSATION_LIST,
     "conversation_details": CONVERSATION_DETAILS,
@@ -103,6 +136,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "genai_requests_usage": GENAI_REQUESTS_USAGE,
     "tag": TAG,
     "tag_use": TAG_USE,
+    "conversation_list_request": CONVERSATION_LIST_REQUEST,
+    "genai_request_model": GENAI_REQUEST_MODEL,
+    "genai_model_price": GENAI_MODEL_PRICE,
 }
 
 

@@ -60,6 +60,9 @@ TABLES = [
     "genai_requests_usage",
     "tag",
     "tag_use",
+    "conversation_list_request",
+    "genai_request_model",
+    "genai_model_price",
 ]
 
 

@@ -10,11 +10,14 @@ import pytest
 
 from parlance import jobs, steps
 from parlance.operators import details, flatten, history
-from parlance.plans import billing, call_flow, conversations, interactions, listings
+from parlance.plans import billing, call_flow, conversations, interactions, listings, llm_costs, source_checks
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
 PAIRS = [
+    ("llm_cost_report", jobs.llm_cost_report, llm_costs.LLM_COST_REPORT_SQL),
+    ("listing_completeness", jobs.listing_completeness, source_checks.LISTING_COMPLETENESS_SQL),
+    ("tag_source_reconciliation", jobs.tag_source_reconciliation, source_checks.TAG_SOURCE_RECONCILIATION_SQL),
     ("billing_report", jobs.billing_report, billing.BILLING_REPORT_SQL),
     ("billing_session_days", jobs.billing_session_days, billing.BILLING_SESSION_DAYS_SQL),
     ("monthly_billing_summary", jobs.monthly_billing_summary, billing.MONTHLY_BILLING_SUMMARY_SQL),
