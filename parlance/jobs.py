@@ -3,13 +3,16 @@
 ``data_dir`` is the folder holding the landed tables (``<name>.parquet``). Jobs
 that maintain a stored table write it under the session's shared checkpoint
 directory (see ``parlance.store``) and return the stored table as read back,
-so the returned rows are exactly what later runs and readers see.
+so the returned rows are exactly what later runs and readers see. Backfills and streams
+that were stopped continue where they were when they are run again over the same folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from parlance.functions import iso_record_date
 from parlance.operators import details as det
 from parlance.operators.flatten import ANSWER_COLUMNS, SESSION_TAG_COLUMNS, answers, session_tags
-from parlance.operators.history import date_range_replace, read_history, snapshot_overwrite
+from parlance.operators.history import completed_steps, date_range_replace, mark_step_done, read_history, snapshot_overwrite
 from parlance.operators.sessions import session_bounds as _session_bounds
 from parlance.operators.sessions import session_token_usage as _session_token_usage
 from parlance.plans import billing, call_flow, conversations, interactions, listings, llm_costs, source_checks, suggestions
@@ -35,6 +38,20 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _source_key(data_dir: str) -> str:
+    """A short name for a source folder."""
+    return f"{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+@contextmanager
+def _resumable(spark: SparkSession, job: str, data_dir: str) -> Iterator[str]:
+    """The folder of the job's unfinished run over ``data_dir``, or of a new run if the last one finished."""
+    runs = job_folder(spark, job, _source_key(data_dir))
+    finished = len(completed_steps(spark, f"{runs}/finished"))
+    yield f"{runs}/{finished}"
+    mark_step_done(spark, f"{runs}/finished", str(finished))
+
+
 def _refresh(spark: SparkSession, job: str, batch: DataFrame, columns: list[str], stage: bool = True) -> DataFrame:
     return _refresh_at(spark, f"{job_folder(spark, job)}/{job}", batch, columns, stage)
 
@@ -183,7 +200,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from parlance.operators.catalog import create_database
     from parlance.plans.catalog_tables import catalog_refresh as refresh
 
-    database = f"parlance_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    database = f"parlance_{_source_key(data_dir)}"
     create_database(spark, database, job_folder(spark, "catalog_refresh"))
     names = ["conversation_list", "conversation_details", "message_list", "user_interaction", "genai_requests_usage", "tag", "tag_use"]
     return refresh(spark, {name: _t(spark, data_dir, name) for name in names}, database)
@@ -512,20 +529,17 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     from parlance.plans.backfill import backfill_by_windows
 
     rows = answers(_t(spark, data_dir, "message_list"))
-    out = backfill_by_windows(spark, rows, job_folder(spark, "history_backfill"), length_days=30)
-    return out.select(*ANSWER_COLUMNS)
+    with _resumable(spark, "history_backfill", data_dir) as folder:
+        return backfill_by_windows(spark, rows, folder, length_days=30).select(*ANSWER_COLUMNS)
 
 
 def billing_backfill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the billing report history one calendar month at a time."""
     from parlance.plans.backfill import billing_backfill_by_month as backfill
 
-    return backfill(
-        spark,
-        _t(spark, data_dir, "user_interaction"),
-        _t(spark, data_dir, "genai_requests_usage"),
-        job_folder(spark, "billing_backfill_by_month"),
-    )
+    interactions, usage = _t(spark, data_dir, "user_interaction"), _t(spark, data_dir, "genai_requests_usage")
+    with _resumable(spark, "billing_backfill_by_month", data_dir) as folder:
+        return backfill(spark, interactions, usage, folder)
 
 
 # --------------------------------------------------------------------------- streaming
@@ -542,69 +556,60 @@ def stream_session_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session tags history kept current from the landed list records, as a stream."""
     from parlance.streaming import jobs as streaming
 
-    return streaming.stream_session_tags(
-        spark, _stream_source(spark, data_dir, "conversation_list"), job_folder(spark, "stream_session_tags")
-    )
+    with _resumable(spark, "stream_session_tags", data_dir) as folder:
+        return streaming.stream_session_tags(spark, _stream_source(spark, data_dir, "conversation_list"), folder)
 
 
 def stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers history kept current from the landed message list, as a stream."""
     from parlance.streaming import jobs as streaming
 
-    return streaming.stream_answers(
-        spark, _stream_source(spark, data_dir, "message_list"), job_folder(spark, "stream_answers")
-    )
+    with _resumable(spark, "stream_answers", data_dir) as folder:
+        return streaming.stream_answers(spark, _stream_source(spark, data_dir, "message_list"), folder)
 
 
 def stream_interactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned interactions kept current from the landed interactions, as a stream."""
     from parlance.streaming import jobs as streaming
 
-    return streaming.stream_interactions_clean(
-        spark, _stream_source(spark, data_dir, "user_interaction"), job_folder(spark, "stream_interactions_clean")
-    )
+    with _resumable(spark, "stream_interactions_clean", data_dir) as folder:
+        return streaming.stream_interactions_clean(spark, _stream_source(spark, data_dir, "user_interaction"), folder)
 
 
 def stream_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload quarantine kept current from landed detail responses, as a stream."""
     from parlance.streaming import jobs as streaming
 
-    return streaming.stream_payload_quarantine(
-        spark, _stream_source(spark, data_dir, "conversation_details"), job_folder(spark, "stream_payload_quarantine")
-    )
+    with _resumable(spark, "stream_payload_quarantine", data_dir) as folder:
+        return streaming.stream_payload_quarantine(spark, _stream_source(spark, data_dir, "conversation_details"), folder)
 
 
 def stream_billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing report kept current from landed interactions, as a stream."""
     from parlance.streaming import jobs as streaming
 
-    return streaming.stream_billing_report(
-        spark,
-        _stream_source(spark, data_dir, "user_interaction"),
-        _t(spark, data_dir, "genai_requests_usage"),
-        job_folder(spark, "stream_billing_report"),
-    )
+    with _resumable(spark, "stream_billing_report", data_dir) as folder:
+        return streaming.stream_billing_report(
+            spark, _stream_source(spark, data_dir, "user_interaction"), _t(spark, data_dir, "genai_requests_usage"), folder
+        )
 
 
 def stream_daily_call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily call volume kept current from landed list records, as a stream."""
     from parlance.streaming import jobs as streaming
 
-    return streaming.stream_daily_call_volume(
-        spark, _stream_source(spark, data_dir, "conversation_list"), job_folder(spark, "stream_daily_call_volume")
-    )
+    with _resumable(spark, "stream_daily_call_volume", data_dir) as folder:
+        return streaming.stream_daily_call_volume(spark, _stream_source(spark, data_dir, "conversation_list"), folder)
 
 
 def stream_tag_use_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily tag-use counts kept current from landed tag uses, as a stream."""
     from parlance.streaming import jobs as streaming
 
-    return streaming.stream_tag_use_counts(
-        spark,
-        _stream_source(spark, data_dir, "tag_use"),
-        _t(spark, data_dir, "tag"),
-        job_folder(spark, "stream_tag_use_counts"),
-    )
+    with _resumable(spark, "stream_tag_use_counts", data_dir) as folder:
+        return streaming.stream_tag_use_counts(
+            spark, _stream_source(spark, data_dir, "tag_use"), _t(spark, data_dir, "tag"), folder
+        )
 
 
 # --------------------------------------------------------------------------- learned jobs

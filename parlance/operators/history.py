@@ -44,6 +44,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the table at ``path`` with a known schema; no rows if nothing has been written to it."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def batch_bounds(batch: DataFrame, date_col: str = "record_date") -> DateRange | None:
     """First and last date of a batch; None when it is empty.
 

@@ -19,7 +19,7 @@ from parlance.operators.history import (
     completed_steps,
     date_range_replace,
     mark_step_done,
-    read_history,
+    read_stored,
 )
 from parlance.plans import billing
 
@@ -52,7 +52,7 @@ def _stage(spark: SparkSession, rows: DataFrame, folder: str, date_col: str) ->
     if "staged" not in completed_steps(spark, f"{folder}/_progress"):
         rows.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(staged)
         mark_step_done(spark, f"{folder}/_progress", "staged")
-    return spark.read.parquet(staged)
+    return read_stored(spark, staged, rows.schema)
 
 
 def backfill_by_windows(
@@ -80,7 +80,7 @@ def backfill_by_windows(
             batch = staged.where(F.col(date_col).between(F.lit(first), F.lit(last)))
             date_range_replace(spark, batch, table, date_col, stage=False)
             mark_step_done(spark, log, step)
-    return read_history(spark, table)
+    return read_stored(spark, table, rows.schema)
 
 
 def billing_backfill_by_month(
@@ -108,4 +108,5 @@ def billing_backfill_by_month(
             month_rows = staged.where(F.col("record_date").between(F.lit(first), F.lit(last)))
             date_range_replace(spark, billing.daily_from_billed(month_rows), table, stage=True)
             mark_step_done(spark, log, step)
-    return read_history(spark, table).select(*billing.REPORT_COLUMNS)
+    schema = billing.daily_from_billed(billed).schema
+    return read_stored(spark, table, schema).select(*billing.REPORT_COLUMNS)

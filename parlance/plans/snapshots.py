@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.operators.history import date_range_replace, read_history, snapshot_overwrite
+from parlance.operators.history import date_range_replace, read_stored, snapshot_overwrite
 from parlance.plans import billing
 from parlance.plans.interactions import clean_interactions
 from parlance.sources.jdbc import jdbc_scan
@@ -43,5 +43,5 @@ def refresh_snapshots(spark: SparkSession, sources: dict[str, DataFrame], folder
     )
     report = billing.billing_report(interactions, spark.read.parquet(f"{folder}/token_usage"))
     date_range_replace(spark, report, f"{folder}/billing_report")
-    summary.append(("billing_report", read_history(spark, f"{folder}/billing_report").count()))
+    summary.append(("billing_report", read_stored(spark, f"{folder}/billing_report", report.schema).count()))
     return spark.createDataFrame(summary, "table string, rows long")
