@@ -48,7 +48,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Read the table at ``path`` with a known schema; no rows if nothing has been written to it."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)  # Spark puts partition columns last
 
 
 def batch_bounds(batch: DataFrame, date_col: str = "record_date") -> DateRange | None:
