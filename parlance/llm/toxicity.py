@@ -9,8 +9,9 @@ subsequences, so scoring a snippet means adding up entries of one weight table.
 Labels belong to whole texts, while an insult is one word of many. Training therefore
 alternates: the machine learns from the present witnesses (the snippets that make their
 text toxic), then takes further snippets that it finds toxic and that are more frequent in
-toxic texts, and the highest ones of clean texts as counterexamples. A text's value is
-that of its most toxic snippet, turned into a probability by logistic calibration.
+toxic texts, and the highest ones of clean texts as counterexamples. A text's probability
+follows by logistic calibration from its most toxic snippet, from how much further toxic ones
+add to that, and from the number of snippets, as long texts hold a doubtful one more often.
 
 Snippets are words, with and without their punctuation, and runs of single characters
 ("i d i o t") put together. The
@@ -40,6 +41,8 @@ ROUNDS = 4
 # Log-likelihood gain from which a snippet is a witness at once, or once the machine agrees.
 SURE, LIKELY = 12.0, 3.0
 PIECE = 24
+# The highest value of a text without snippets, and the sum of further values from which more adds nothing.
+NO_VALUE, MOST_OTHERS = -3.0, 3.0
 # Offsets of the second and third character of a subsequence from its first.
 GAPS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -60,7 +63,7 @@ def snippets(text: str) -> set[str]:
         word = word.strip(EDGES)
         forms = [word] if len(word) > 2 else []
         if not word.isalnum():
-            forms.append("".join(c for c in word if c.isalnum()) or word[:PIECE])
+            forms.append("".join(c for c in word if c.isalnum()) or word)
         for form in forms:
             if len(form) > PIECE:
                 out.update(form[i : i + PIECE] for i in range(0, len(form) - PIECE // 2, PIECE // 2))
@@ -85,12 +88,11 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Machine(NamedTuple):
-    """Weights of the subsequences, the bias, and the calibration of a text's highest value."""
+    """Weights of the subsequences, the bias, and the calibration: a weight for each of a text's signs, and an offset."""
 
     table: np.ndarray
     bias: float
-    slope: float
-    offset: float
+    calibration: np.ndarray
 
 
 def values(table: np.ndarray, bias: float, words: list[str]) -> np.ndarray:
@@ -101,6 +103,15 @@ def values(table: np.ndarray, bias: float, words: list[str]) -> np.ndarray:
     return np.concatenate(out)
 
 
+def signs(value: np.ndarray) -> tuple[float, float, float]:
+    """What tells a toxic text: its highest value, the sum of its other positive ones, and its number of snippets."""
+    if not len(value):
+        return NO_VALUE, 0.0, 0.0
+    top = float(value.max())
+    others = float(np.maximum(value, 0).sum()) - max(top, 0.0)
+    return max(top, NO_VALUE), min(others, MOST_OTHERS), float(np.log1p(len(value)))
+
+
 def _landmarks(words: list[str], count: int) -> list[str]:
     """The words that the others resemble least, one after another (pivoted Cholesky of the kernel matrix)."""
     entries, weights = subsequences(words)
@@ -164,7 +175,8 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> Machine:
         seen |= longest
     if not toxic or not clean:
         share = float(np.mean(labels)) if labels else 0.5
-        return Machine(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+        offset = np.log((share + 1e-6) / (1 - share + 1e-6))
+        return Machine(np.zeros(1 << TABLE_BITS, np.float32), 0.0, np.array([0.0, 0.0, 0.0, offset]))
     rng = np.random.default_rng(seed)
     inside, outside = Counter(w for b in toxic for w in b), Counter(w for b in clean for w in b)
     share = len(toxic) / (len(toxic) + len(clean))
@@ -183,9 +195,8 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> Machine:
         witnesses = [w for w in ranked if evidence[w] >= SURE or (evidence[w] >= LIKELY and value[w] > 0)] or witnesses
         hardest = (sorted(b, key=lambda w: (-value[w], w))[:2] for b in clean)
         negative |= {w for top in hardest for w in top if value[w] > -1 and evidence.get(w, 0) < LIKELY}
-    top = np.array([max(value[w] for w in b) for b in toxic + clean])
-    slope, offset = _calibrate(top, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
-    return Machine(table, bias, slope, offset)
+    found = np.array([signs(np.array([value[w] for w in sorted(b)])) for b in toxic + clean])
+    return Machine(table, bias, _calibrate(found, np.repeat([1.0, 0.0], [len(toxic), len(clean)])))
 
 
 def _parts(word: str) -> set[str]:
@@ -203,18 +214,19 @@ def _evidence(inside: int, outside: int, share: float) -> float:
     return float(gain + (outside * np.log(outside / (total * (1 - share))) if outside else 0))
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a lightly regularised logistic regression."""
-    design, w = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
+def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights and offset of a lightly regularised logistic regression."""
+    design = np.column_stack([x, np.ones(len(x))])
+    w = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
         step = np.linalg.solve(
-            (design * (p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2), design.T @ (y - p) - 0.05 * w
+            (design * (p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(len(w)), design.T @ (y - p) - 0.05 * w
         )
         w = w + step
         if np.abs(step).max() < 1e-8:
             break
-    return float(w[0]), float(w[1])
+    return w
 
 
 def sample(docs: DataFrame, labels: DataFrame, label: str) -> tuple[list[str], list[int]]:
@@ -228,16 +240,20 @@ def sample(docs: DataFrame, labels: DataFrame, label: str) -> tuple[list[str], l
     return [r["text"] or "" for r in rows], [r["label"] for r in rows]
 
 
+def score_texts(texts: list[str], machine: Machine) -> np.ndarray:
+    """Probability that each text is toxic."""
+    bags = [sorted(snippets(t)) for t in texts]
+    words = sorted(set().union(*bags))
+    value = dict(zip(words, values(machine.table, machine.bias, words).tolist(), strict=True))
+    found = np.array([signs(np.array([value[w] for w in b])) for b in bags]).reshape(-1, 3)
+    return 1 / (1 + np.exp(-np.clip(found @ machine.calibration[:3] + machine.calibration[3], -700, 700)))
+
+
 def score(text: Column, machine: Machine) -> Column:
     """Probability that a text is toxic."""
-    table, bias, slope, offset = machine
 
     @F.pandas_udf("double")
     def scored(batches: pd.Series) -> pd.Series:
-        bags = [snippets(t or "") for t in batches]
-        words = sorted(set().union(*bags))
-        value = dict(zip(words, values(table, bias, words).tolist(), strict=True))
-        top = np.array([max((value[w] for w in b), default=-3.0) for b in bags])
-        return pd.Series(1 / (1 + np.exp(-np.clip(slope * top + offset, -700, 700))))
+        return pd.Series(score_texts([t or "" for t in batches], machine))
 
     return scored(text)

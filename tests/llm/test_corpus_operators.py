@@ -292,6 +292,34 @@ def test_toxicity_tolerates_inserted_characters():
     assert "idiot" in toxicity.snippets("you i d i o t there") and "idiot" in toxicity.snippets("i.d.i.o.t")
 
 
+def test_toxic_texts_of_other_documents_are_found(spark):
+    # Made-up texts: invented words, the toxic ones with some of ten mild insults, a few of them altered.
+    insults = ["numbskull", "blockhead", "nincompoop", "dunderhead", "twerp", "buffoon", "halfwit", "dimwit", "nitwit", "oaf"]
+
+    def text(i):
+        rng = random.Random(i)
+        own = [w if rng.random() < 0.7 else f"{w[:2]}-{w[2:]}" for w in rng.sample(insults, 3)] if i % 5 == 0 else []
+        return " ".join(rng.sample(words := [*prose(i, rng.choice([20, 60, 400])), *own], len(words)))
+
+    machine = toxicity.fit([text(i) for i in range(500)], [int(i % 5 == 0) for i in range(500)])
+    rows = [(i, text(i)) for i in range(500, 700)] + [(701, None), (702, ""), (703, " \n"), (704, "x" * 300_000), (500, text(500))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("clash"))
+    found = frame.select("doc_id", toxicity.score(F.col("text"), machine).alias("toxic")).collect()
+    assert all(0 <= r.toxic <= 1 for r in found) and len(found) == len(rows)
+    caught = [r.toxic >= 0.7 for r in found if r.doc_id <= 700 and r.doc_id % 5 == 0]
+    assert sum(caught) >= 0.9 * len(caught)
+    assert sum(r.toxic >= 0.7 for r in found if r.doc_id > 700 or r.doc_id % 5) <= 3
+
+
+def test_one_label_or_none_gives_one_score():
+    assert toxicity.score_texts(["a", ""], toxicity.fit([], [])).tolist() == [0.5, 0.5]
+    assert (toxicity.score_texts(["some words"], toxicity.fit(["some words"] * 3, [0] * 3)) < 0.01).all()
+
+
+def test_symbols_are_read_to_the_end():
+    assert any("!?" in s for s in toxicity.snippets("~" * 60 + "!?" + "~" * 5))
+
+
 def test_spelled_out_words_are_found_anywhere_in_a_long_token():
     # A made-up token of invented words with a mild insult.
     token = "-".join([*prose(5, 12), "i.d.i.o.t", *prose(6, 3)])
