@@ -122,10 +122,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     payload = F.when(F.col("type") == "metadata", F.col("payload"))
     found = warc.captures(warc.read_archives(spark, path).withColumn("payload", payload))
     page_id = F.regexp_extract(F.get("metadata", F.lit(0))["payload"].cast("string"), r"page-id: (-?\d+)", 1)
+    declared = F.substring_index("response.declared_digest", ":", -1)
+    damaged = (F.col("response.type") == "response") & (F.col("response.payload_digest") != declared)
     pages = found.select(
         page_id.try_cast("long").alias("page_id"),
         F.col("response.type").alias("record_type"),
-        F.substring_index("response.declared_digest", ":", -1).alias("payload_digest"),
+        F.when(damaged, F.raise_error(F.lit("a payload differs from its digest"))).otherwise(declared).alias("payload_digest"),
         F.col("response.payload_bytes").alias("payload_bytes"),
     ).checkpoint()
     stored = (

@@ -62,14 +62,18 @@ class Phrases:
         self.items = [sorted(x, key=lambda i: (i is None, i)) for x in items.values()]
 
 
-def build_shards(texts: DataFrame, terms: dict[bytes, int]) -> DataFrame:
-    """One row per shard of ``key``, ``id``, ``raw`` rows: its documents, and all postings in order of term."""
+def build_shards(texts: DataFrame, terms: dict[bytes, int], slop: int = 0) -> DataFrame:
+    """One row per shard of ``key``, ``id``, ``raw`` rows: its documents, and all postings in order of term.
+
+    Documents are so far apart that a search with this ``slop`` never joins words of two.
+    """
+    gap = slop + 1
 
     def shard(held: list[tuple[bytes, int | None, np.ndarray]]) -> pa.RecordBatch:
         sizes = np.array([len(x) for *_, x in held], np.int64)
-        starts = np.cumsum(sizes + 1) - sizes - 1  # one free place between documents
+        starts = np.cumsum(sizes + gap) - sizes - gap
         numbers = np.concatenate([x for *_, x in held])
-        places = np.arange(len(numbers)) + np.repeat(np.arange(len(held)), sizes)
+        places = np.arange(len(numbers)) + np.repeat(gap * np.arange(len(held)), sizes)
         known = numbers >= 0
         order = np.argsort(numbers[known], kind="stable")
         ends = np.cumsum(np.bincount(numbers[known], minlength=len(terms)))
@@ -185,7 +189,7 @@ def find_passages(
         rows = items.where(F.pmod(F.xxhash64("raw"), F.lit(blocks)) == block).collect()
         phrases = Phrases([(r["item"], bytes(r["raw"])) for r in rows])
         path = f"{job_folder(spark, 'positional_index')}/shards"
-        build_shards(texts, phrases.terms).write.parquet(path)
+        build_shards(texts, phrases.terms, slop).write.parquet(path)
         found.append(search_shards(spark.read.parquet(path), phrases, slop))
     if blocks == 1:
         return found[0]

@@ -199,6 +199,13 @@ def test_proximity_search_allows_words_between(spark):
     assert spans(0) == {1: 0, 2: 0} and spans(1) == {1: 1, 2: 0}
 
 
+def test_proximity_search_stays_inside_a_document(spark):
+    docs = spark.createDataFrame([(1, "red green x"), (2, "blue sky"), (3, "red green x y blue")], "doc_id long, text string").coalesce(1)
+    passage = spark.createDataFrame([(9, "red green blue")], "item_id long, text string")
+    found = positional_index.find_passages(docs, passage, slop=2).collect()
+    assert {r.id: len(r.spans) for r in found} == {1: 0, 2: 0, 3: 1}
+
+
 @pytest.mark.parametrize("weights", [{"a": 5, "b": 3.3, "c": 0.01, None: 1.7}, {"a": 1, "b": 1, "c": 1}, {"a": 1}])
 def test_schedule_stays_within_one_block_of_the_target_weights(weights):
     length, total = 100_000, sum(weights.values())
