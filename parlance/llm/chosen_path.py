@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -38,6 +40,8 @@ TREES = 3
 BRANCHES = 2
 # Minwise tokens of a set: enough for four levels without using one twice.
 TOKENS = 4 * TREES * BRANCHES
+# Sets with fewer equal tokens than this are not compared in full: 1 pair in 100,000 at the threshold has fewer.
+LEAST_TOKENS = TOKENS // 2
 # Most sets, and shingles of all sets together, that one task compares at a time.
 NODE_SETS = 400
 NODE_SHINGLES = 2_000_000
@@ -105,8 +109,8 @@ def _children(sets: DataFrame, level: int) -> DataFrame:
         names = F.lit(None)
         for t in range(TREES):
             names = F.when(F.col("tree") == t, F.array(*[child(t, b) for b in range(BRANCHES)])).otherwise(names)
-    rows = sets.select("set", "n", "tokens", F.col("size").alias("above"), F.explode(names).alias("child"))
-    return rows.select("set", "n", "tokens", "above", "child.*")
+    rows = sets.select("set", "n", F.col("size").alias("above"), F.explode(names).alias("child"))
+    return rows.select("set", "n", "above", "child.*")
 
 
 def _sized(members: DataFrame) -> DataFrame:
@@ -144,15 +148,49 @@ def _leaves(sets: DataFrame) -> DataFrame:
         leaf = F.xxhash64("content", "size").alias("node")
         leaves = members.where(ends).select(leaf, "set", "n", "size", "weight", "pivot")
         found = leaves if found is None else found.unionByName(leaves)
-        grown = members.where(~ends).drop("weight", "content", "pivot", "above")
+        grown = members.where(~ends).select("tree", "node", "set", "n", "size")
         if grown.isEmpty():
             return found.groupBy("node", "set", "n", "size", "weight").agg(F.bool_or("pivot").alias("pivot"))
+        grown = grown.join(sets.select("set", "tokens"), "set")
         level += 1
 
 
 # ------------------------------------------------------------------- comparisons
 
 
+def _with_partner(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of nodes of one block that have about as many equal tokens with another member as linked sets do.
+
+    Most nodes hold sets that share a phrase and little else; these need not be read in full.
+    """
+
+    columns = members.columns
+
+    def paired(rows: pd.DataFrame) -> pd.DataFrame:
+        """Rows come sorted by node, so members of one node are compared at every distance that occurs."""
+        node, tokens = rows["node"].to_numpy(), np.stack(rows["tokens"].to_numpy())
+        near, at, step = np.zeros(len(rows), bool), np.arange(len(rows)), 1
+        while len(at := at[at + step < len(rows)]) and len(at := at[node[at] == node[at + step]]):
+            close = at[(tokens[at] == tokens[at + step]).sum(axis=1) >= LEAST_TOKENS]
+            near[close] = near[close + step] = True
+            step += 1
+        return rows.loc[near, columns]
+
+    def by_node(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None  # the last node of a batch may go on in the next one
+        for batch in filter(len, batches):
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = rows["node"] == rows["node"].iloc[-1]
+            if not last.all():
+                yield paired(rows[~last])
+            rest = rows[last]
+        if rest is not None:
+            yield paired(rest)
+
+    rows = members.join(sets.select("set", "tokens"), "set").repartition("node").sortWithinPartitions("node")
+    return rows.select(*columns, "tokens").mapInPandas(by_node, members.schema)
+
+
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that join the sets as all links between them would: positions of two sets each."""
     sizes = np.array([len(s) for s in sets])
@@ -213,6 +251,7 @@ def similar_sets(sets: DataFrame, texts: DataFrame, shingle: int = SHINGLE_WORDS
 
     leaves = _leaves(sets.select("set", "n", "tokens"))
     leaves = leaves.withColumn("blocks", _blocks(F.col("size"), F.col("weight"))).checkpoint()
+    leaves = _with_partner(leaves.where("blocks = 1"), sets).unionByName(leaves.where("blocks > 1")).checkpoint()
     wanted = leaves.select("set").distinct().join(sets.select("set", "key"), "set")
     held = texts.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]).join(wanted, "key")
     held = held.select("set", hashes(text_bytes(F.col("text"))).alias("hashes")).checkpoint()
