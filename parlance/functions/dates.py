@@ -54,6 +54,12 @@ def iso_utc_epoch_seconds(col: Column | str) -> Column:
     return wall - off_secs
 
 
+def iso_utc_epoch_micros(col: Column | str) -> Column:
+    """Epoch microseconds of the instant an ISO string denotes, further digits cut off; NULL unless it is valid."""
+    digits = F.regexp_extract(_c(col), r"\.(\d{1,6})", 1)
+    return iso_utc_epoch_seconds(col) * 1_000_000 + F.rpad(digits, 6, "0").cast("long")
+
+
 def local_wall_clock(epoch_seconds: Column, zone: str) -> Column:
     """TIMESTAMP_NTZ wall-clock time in ``zone`` of an epoch-seconds instant."""
     utc_ntz = F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -23,7 +23,9 @@ from parlance.operators.flatten import ANSWER_COLUMNS, SESSION_TAG_COLUMNS, answ
 from parlance.operators.history import completed_steps, date_range_replace, mark_step_done, read_history, snapshot_overwrite
 from parlance.operators.sessions import session_bounds as _session_bounds
 from parlance.operators.sessions import session_token_usage as _session_token_usage
-from parlance.plans import billing, call_flow, conversations, interactions, listings, llm_costs, source_checks, suggestions
+from parlance.plans import answer_loops, billing, call_flow, capacity, conversations, interactions, listings, llm_costs
+from parlance.plans import source_checks, suggestions, trends
+from parlance.plans.billing_audit import billing_audit as _billing_audit
 from parlance.plans.conversation_facts import conversation_facts as _conversation_facts
 from parlance.sources.tables import read_table
 from parlance.store import job_folder
@@ -117,6 +119,11 @@ def token_usage_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's billing figures beside real use: minutes billed again, tokens used, requests submitted twice."""
+    return _billing_audit(_t(spark, data_dir, "user_interaction"), _t(spark, data_dir, "genai_requests_usage"))
+
+
 # --------------------------------------------------------------------------- call flow
 
 
@@ -151,9 +158,24 @@ def call_flow_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_flow.call_flow_revisions(_t(spark, data_dir, "conversation_list"))
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most conversations that ran at once, per start day and bot channel."""
+    return capacity.peak_concurrent_sessions(_t(spark, data_dir, "conversation_list"))
+
+
+def trending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs that turn up in more conversations than the week before lets expect, per day."""
+    return trends.trending_requests(_t(spark, data_dir, "user_interaction"))
+
+
 # --------------------------------------------------------------------------- across sources
 
 
+def bot_answer_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the bot repeated the same reply, how often, and whether an agent took over."""
+    return answer_loops.bot_answer_loops(_t(spark, data_dir, "user_interaction"), _t(spark, data_dir, "conversation_list"))
+
+
 def llm_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily LLM cost per model in US dollars, at the price valid when each request was made."""
     return llm_costs.llm_cost_report(

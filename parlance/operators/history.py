@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -194,12 +195,16 @@ def date_range_replace(
             fs.delete(staged, True)
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, path: str, date_col: str = "record_date") -> None:
-    """Overwrite exactly the day partitions present in ``rows``; every other day is kept.
+def replace_days(
+    spark: SparkSession, rows: DataFrame, path: str, date_col: str = "record_date", days: Iterable[dt.date] = ()
+) -> None:
+    """Overwrite the day partitions present in ``rows`` and empty those of ``days`` that it lacks; other days are kept.
 
     Used by incremental jobs whose recomputed days need not be contiguous.
     """
     _write_days(rows, path, date_col)
+    if days:
+        _empty_days(spark, path, rows.schema, date_col, sorted(set(days) - batch_days(rows, date_col)))
 
 
 def snapshot_overwrite(source: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlance.functions import half_up_div, hundredths_to_double
@@ -62,13 +62,13 @@ def daily_from_billed(rows: DataFrame) -> DataFrame:
 SUM_COLUMNS = ["record_date", "total_h", "token_sum", "token_n", "conversation_count", "requests"]
 
 
-def daily_sums(rows: DataFrame) -> DataFrame:
+def daily_sums(rows: DataFrame, *more: Column) -> DataFrame:
     """Additive daily sums of billed (session, day) rows, all exact integers.
 
     total_h: minutes in hundredths; token_sum and token_n: sum and count of
     non-NULL session tokens; conversation_count: non-NULL sessions; requests:
     user requests. Sums of disjoint sets of sessions add up, which lets
-    incremental jobs maintain them by deltas.
+    incremental jobs maintain them by deltas. ``more`` are further aggregates to add.
     """
     return rows.groupBy("record_date").agg(
         F.sum("minutes_h").cast("long").alias("total_h"),
@@ -76,11 +76,12 @@ def daily_sums(rows: DataFrame) -> DataFrame:
         F.count("token_usage").alias("token_n"),
         F.count("session_code").alias("conversation_count"),
         F.sum("user_requests").cast("long").alias("requests"),
+        *more,
     )
 
 
-def report_from_sums(sums: DataFrame) -> DataFrame:
-    """Daily report rows from ``daily_sums``: NULL tokens and requests when there are none."""
+def report_from_sums(sums: DataFrame, *more: Column) -> DataFrame:
+    """Daily report rows from ``daily_sums``, and ``more`` columns: NULL tokens and requests when there are none."""
     tokens = F.when(F.col("token_n") > 0, F.col("token_sum"))
     requests = F.when(F.col("requests") > 0, F.col("requests"))
     return sums.select(
@@ -91,6 +92,7 @@ def report_from_sums(sums: DataFrame) -> DataFrame:
         requests.alias("text_request"),
         hundredths_to_double(half_up_div(F.col("total_h"), F.col("conversation_count"))).alias("duration_average"),
         hundredths_to_double(half_up_div(requests * 100, F.col("conversation_count"))).alias("text_request_average"),
+        *more,
     )
 
 

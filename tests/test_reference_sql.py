@@ -10,11 +10,16 @@ import pytest
 
 from parlance import jobs, steps
 from parlance.operators import details, flatten, history
-from parlance.plans import billing, call_flow, conversations, interactions, listings, llm_costs, source_checks
+from parlance.plans import answer_loops, billing, billing_audit, call_flow, capacity, conversations, interactions, listings
+from parlance.plans import llm_costs, source_checks, trends
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
 PAIRS = [
+    ("billing_audit", jobs.billing_audit, billing_audit.BILLING_AUDIT_SQL),
+    ("peak_concurrent_sessions", jobs.peak_concurrent_sessions, capacity.PEAK_CONCURRENT_SESSIONS_SQL),
+    ("trending_requests", jobs.trending_requests, trends.TRENDING_REQUESTS_SQL),
+    ("bot_answer_loops", jobs.bot_answer_loops, answer_loops.BOT_ANSWER_LOOPS_SQL),
     ("llm_cost_report", jobs.llm_cost_report, llm_costs.LLM_COST_REPORT_SQL),
     ("listing_completeness", jobs.listing_completeness, source_checks.LISTING_COMPLETENESS_SQL),
     ("tag_source_reconciliation", jobs.tag_source_reconciliation, source_checks.TAG_SOURCE_RECONCILIATION_SQL),
