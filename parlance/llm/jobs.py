@@ -116,11 +116,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages written to web archives and read back as captures, repeated payloads stored once."""
-    path = f"{job_folder(spark, 'archived_pages')}/warc"
-    warc.write_archives(_table(spark, data_dir, "pages"), path, "2024-01-01T00:00:00Z")
+    folder = job_folder(spark, "archived_pages")
+    warc.write_archives(_table(spark, data_dir, "pages"), f"{folder}/warc", "2024-01-01T00:00:00Z")
     # Of the payloads, only those of the metadata records are wanted here: they name the page.
     payload = F.when(F.col("type") == "metadata", F.col("payload"))
-    found = warc.captures(warc.read_archives(spark, path).withColumn("payload", payload))
+    warc.read_archives(spark, f"{folder}/warc").withColumn("payload", payload).write.parquet(f"{folder}/records")
+    found = warc.captures(spark.read.parquet(f"{folder}/records"))
     page_id = F.regexp_extract(F.get("metadata", F.lit(0))["payload"].cast("string"), r"page-id: (-?\d+)", 1)
     declared = F.substring_index("response.declared_digest", ":", -1)
     damaged = (F.col("response.type") == "response") & (F.col("response.payload_digest") != declared)

@@ -27,7 +27,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 END = "\r\n"
 
 RECORD_SCHEMA = (
-    "type string, record_id string, concurrent_to string, uri string, date string, declared_digest string, "
+    "type string, record_id string, concurrent_to array<string>, uri string, date string, declared_digest string, "
     "payload binary, payload_bytes bigint, payload_digest string"
 )
 
@@ -97,10 +97,12 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {line[:40]!r}")
-        headers = {}
+        headers, concurrent = {}, []
         while (line := stream.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
             headers[name.strip().lower()] = value.strip()
+            if name.strip().lower() == "warc-concurrent-to":  # the one header that may be repeated
+                concurrent.append(value.strip())
         size = int(headers["content-length"])
         block = stream.read(size)
         if len(block) < size:
@@ -110,7 +112,7 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
         yield {
             "type": headers.get("warc-type"),
             "record_id": headers.get("warc-record-id"),
-            "concurrent_to": headers.get("warc-concurrent-to"),
+            "concurrent_to": concurrent,
             "uri": headers.get("warc-target-uri"),
             "date": headers.get("warc-date"),
             "declared_digest": headers.get("warc-payload-digest"),
@@ -122,7 +124,7 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives (plain or gzip) under ``path``."""
-    kinds = {"payload": pa.binary(), "payload_bytes": pa.int64()}
+    kinds = {"payload": pa.binary(), "payload_bytes": pa.int64(), "concurrent_to": pa.list_(pa.string())}
     schema = pa.schema([(c.split()[0], kinds.get(c.split()[0], pa.string())) for c in RECORD_SCHEMA.split(", ")])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,24 +146,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``capture_id`` with the nested ``response``, ``request`` and ``metadata`` records.
+    """One row per capture: ``capture_id``, the nested ``response``, and lists of its ``requests`` and ``metadata`` records.
 
     Requests and metadata may name the response they belong to, or the response may name its
-    request, in which case metadata may name the request too. Records without a response form
-    a capture with a NULL response.
+    request, in which case metadata may name the request too. A record may name several others: it
+    belongs to the first that leads to a response. Records without a response form
+    a capture with a NULL response. ``records`` is read several times, so write large ones first.
     """
     nested = F.struct(*[c for c in records.columns if c != "concurrent_to"]).alias("record")
-    is_main = F.col("type").isin("response", "revisit", "resource")
+    is_main = F.coalesce(F.col("type").isin("response", "revisit", "resource"), F.lit(False))
     main = records.where(is_main).select(F.col("record_id").alias("capture_id"), nested)
-    named = records.where(is_main & F.col("concurrent_to").isNotNull()).select(
-        F.col("concurrent_to").alias("other"), F.col("record_id").alias("capture_id")
-    )
-    others = records.where(~is_main).select("type", "record_id", "concurrent_to", nested)
-    for key in ("record_id", "concurrent_to"):
-        others = others.join(named.select(F.col("other").alias(key), F.col("capture_id").alias(f"by_{key}")), key, "left")
-    ids = F.coalesce("by_record_id", "by_concurrent_to", "concurrent_to", "record_id")
-    rest = others.groupBy(ids.alias("capture_id")).agg(
-        F.max(F.when(F.col("type") == "request", F.col("record"))).alias("request"),
-        F.collect_list(F.when(F.col("type") != "request", F.col("record"))).alias("metadata"),
+    names = F.concat(F.array("record_id"), F.coalesce("concurrent_to", F.array().cast("array<string>")))
+    leads = records.where(is_main).select(F.explode(names).alias("name"), F.col("record_id").alias("capture_id"))
+    leads = leads.groupBy("name").agg(F.min("capture_id").alias("capture_id"))
+    others = records.where(~is_main)
+    found = others.select("record_id", F.posexplode(names).alias("place", "name")).join(leads, "name")
+    found = found.groupBy("record_id").agg(F.min(F.struct("place", "capture_id"))["capture_id"].alias("found"))
+    rest = others.select("type", "record_id", F.get("concurrent_to", F.lit(0)).alias("named"), nested).join(found, "record_id", "left")
+    is_request = F.coalesce(F.col("type") == "request", F.lit(False))
+    rest = rest.groupBy(F.coalesce("found", "named", "record_id").alias("capture_id")).agg(
+        F.collect_list(F.when(is_request, F.col("record"))).alias("requests"),
+        F.collect_list(F.when(~is_request, F.col("record"))).alias("metadata"),
     )
     return main.withColumnRenamed("record", "response").join(rest, "capture_id", "full_outer")

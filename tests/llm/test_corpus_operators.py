@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import math
 import random
 import re
@@ -341,7 +342,40 @@ def test_archives_round_trip(spark, scratch):
     rows = warc.captures(warc.read_archives(spark, f"{scratch}/warc")).collect()
     found = {}
     for r in rows:
-        assert r.request.type == "request" and len(r.metadata) == 1
+        assert [q.type for q in r.requests] == ["request"] and len(r.metadata) == 1
         found[int(bytes(r.metadata[0].payload).split()[1])] = (r.response.type, bytes(r.response.payload).decode(), r.response.declared_digest)
     digest = lambda t: "sha1:" + hashlib.sha1((t or "").encode()).hexdigest()
     assert found == {i: ("revisit" if i == 1 else "response", "" if i == 1 else t or "", digest(t)) for i, _, t in pages}
+
+
+def test_records_may_name_several_others(spark):
+    # A made-up archive: the metadata names its request before its response, and one response names two requests.
+    record = lambda kind, name, *others: "\r\n".join(
+        ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *[f"WARC-Concurrent-To: {x}" for x in others], "Content-Length: 0", "", "", ""]
+    )
+    archive = [
+        record("request", "q1"),
+        record("response", "r1"),
+        record("metadata", "m1", "q1", "r1"),
+        record("response", "r2", "q2", "q3"),
+        record("request", "q2"),
+        record("request", "q3"),
+        record("metadata", "m2", "q3"),
+        record("metadata", "m3", "gone", "lost"),
+        record("warcinfo", "i"),
+    ]
+    parsed = list(warc.parse_records(io.BytesIO("\r\n".join(archive).encode())))
+    assert parsed[2]["concurrent_to"] == ["q1", "r1"] and parsed[0]["concurrent_to"] == []
+    columns = [c.split()[0] for c in warc.RECORD_SCHEMA.split(", ")]
+    records = spark.createDataFrame([tuple(r[c] for c in columns) for r in parsed], warc.RECORD_SCHEMA)
+    found = {
+        r.capture_id: (r.response and r.response.record_id, sorted(q.record_id for q in r.requests or []), [m.record_id for m in r.metadata or []])
+        for r in warc.captures(records).collect()
+    }
+    assert found == {
+        "q1": (None, ["q1"], []),
+        "r1": ("r1", [], ["m1"]),
+        "r2": ("r2", ["q2", "q3"], ["m2"]),
+        "gone": (None, [], ["m3"]),
+        "i": (None, [], ["i"]),
+    }
