@@ -21,11 +21,27 @@ def word_set(text: Column) -> Column:
 
 
 def _rarest(sets: DataFrame, frequency: DataFrame) -> DataFrame:
-    """One row per set and word among its rarest half and one more."""
-    ranked = sets.select("words", F.explode("words").alias("word")).join(frequency, "word")
-    ordered = ranked.groupBy("words").agg(F.array_sort(F.collect_list(F.struct("held", "word"))).alias("ranked"))
-    first = F.slice("ranked", 1, F.floor(F.size("words") * (1 - MIN_SIMILARITY)).cast("int") + 1)
-    return ordered.select("words", F.explode(first).alias("r")).select("words", "r.word")
+    """The rarest half of each set's words and one more, with their ``place`` in it from the rarest on, and its ``size``."""
+    ranked = sets.select("key", F.explode("words").alias("word")).join(frequency, "word")
+    ordered = ranked.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("held", "word"))).alias("ranked"))
+    size = F.size("ranked")
+    first = F.slice("ranked", 1, F.floor(size * (1 - MIN_SIMILARITY)).cast("int") + 1)
+    return ordered.select("key", size.alias("size"), F.posexplode(first).alias("place", "r")).select("key", "size", "place", "r.word")
+
+
+def _candidates(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs ``key``, ``other`` of sets that may be similar enough, all that are included.
+
+    Only keys and single words are joined, as sets of long messages would be repeated for each of their words.
+    From the first shared word on, both sets must have enough words left.
+    """
+    every = asked.unionByName(known).dropDuplicates(["key"])
+    frequency = every.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("held"))
+    wanted = _rarest(asked, frequency)
+    offered = _rarest(known, frequency).toDF("other", "other_size", "other_place", "word")
+    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = left * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.col("size") + F.col("other_size"))
+    return wanted.join(offered.hint("merge"), "word").where(enough).select("key", "other").distinct()
 
 
 def unmatched_request_suggestions(conversations: DataFrame) -> DataFrame:
@@ -34,24 +50,26 @@ def unmatched_request_suggestions(conversations: DataFrame) -> DataFrame:
     said = said.select(word_set(F.col("content")).alias("words"), F.coalesce("is_ne", F.lit(False)).alias("unmatched"), "intent")
     counted = said.where((F.size("words") > 0) & (F.col("unmatched") | F.col("intent").isNotNull()))
     intent = F.when(~F.col("unmatched"), F.col("intent")).alias("intent")
-    counted = counted.groupBy("words", "unmatched", intent).agg(F.count("*").alias("n")).checkpoint()
-    asked = counted.where("unmatched").select("words", F.col("n").alias("messages"))
-    known = counted.where("NOT unmatched").select("words", "intent", "n")
+    counted = counted.groupBy("words", "unmatched", intent).agg(F.count("*").alias("n"))
+    counted = counted.withColumn("key", F.unhex(F.md5(F.array_join("words", " ").cast("binary")))).checkpoint()
+    asked = counted.where("unmatched").select("key", "words", F.col("n").alias("messages"))
+    known = counted.where("NOT unmatched")
 
-    known_sets = known.select("words").distinct()
-    every = known_sets.unionByName(asked.select("words"))
-    frequency = every.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("held"))
-    wanted = _rarest(asked.select("words"), frequency)
-    offered = _rarest(known_sets, frequency).withColumnRenamed("words", "other")
-    sizes = F.least(F.size("words"), F.size("other")) >= MIN_SIMILARITY * F.greatest(F.size("words"), F.size("other"))
-    pairs = wanted.join(offered, "word").where(sizes).select("words", "other").distinct()
-    shared = F.size(F.array_intersect("words", "other"))
-    similarity = shared / (F.size("words") + F.size("other") - shared)
-    pairs = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
-    best = pairs.groupBy("words").agg(F.max("similarity").alias("similarity"))
-    nearest = pairs.join(best, ["words", "similarity"]).join(known.withColumnRenamed("words", "other"), "other")
-    intents = nearest.groupBy("words", "similarity", "intent").agg(F.sum("n").alias("n"))
-    chosen = intents.groupBy("words", "similarity").agg(F.min(F.struct(-F.col("n"), F.col("intent")))["intent"].alias("suggested_intent"))
-    return asked.join(chosen, "words", "left").select(
-        F.array_join("words", " ").alias("request_words"), "messages", "similarity", "suggested_intent"
+    asked_sets, known_sets = asked.select("key", "words"), known.select("key", "words").dropDuplicates(["key"])
+    equal = asked_sets.join(known_sets.select("key"), "key", "left_semi")  # no other set is as similar
+    others = asked_sets.join(known_sets.select("key"), "key", "left_anti")
+    pairs = _candidates(others, known_sets).join(others.hint("merge"), "key")
+    pairs = pairs.join(known_sets.toDF("other", "other_words").hint("merge"), "other")
+    shared = F.size(F.array_intersect("words", "other_words"))
+    similarity = shared / (F.size("words") + F.size("other_words") - shared)
+    pairs = pairs.select("key", "other", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
+    pairs = pairs.unionByName(equal.select("key", F.col("key").alias("other"), F.lit(1.0).alias("similarity")))
+    intents = pairs.join(known.select(F.col("key").alias("other"), "intent", "n").hint("merge"), "other")
+    intents = intents.groupBy("key", "similarity", "intent").agg(F.sum("n").alias("n"))
+    best = F.min(F.struct(-F.col("similarity"), -F.col("n"), F.col("intent"), F.col("similarity"))).alias("best")
+    return asked.join(intents.groupBy("key").agg(best), "key", "left").select(
+        F.array_join("words", " ").alias("request_words"),
+        "messages",
+        F.col("best.similarity").alias("similarity"),
+        F.col("best.intent").alias("suggested_intent"),
     )

@@ -157,6 +157,16 @@ def test_suggestions_equal_an_all_pairs_version(spark, sf0001):
     assert_same_rows(unmatched_request_suggestions(conversations).collect(), expected)
 
 
+def test_suggestions_for_very_long_messages(spark):
+    """The messages are made up for the test; repeated for each of their words, they would fill the memory."""
+    text = "array_join(transform(sequence({}, {}), i -> concat('w', i)), ' ')"
+    said = [(text.format(1, 30_000), True, "NULL"), (text.format(2, 30_001), False, "'billing'"), (text.format(20_000, 50_000), False, "'other'")]
+    messages = ", ".join(f"struct('USER_INPUT' AS type, {content} AS content, {missed} AS is_ne, {intent} AS intent)" for content, missed, intent in said)
+    conversations = spark.sql(f"SELECT 'a' AS original_session_code, DATE'2024-03-04' AS record_date, array({messages}) AS messages")
+    (found,) = unmatched_request_suggestions(conversations).collect()
+    assert (found.messages, found.similarity, found.suggested_intent) == (1, 29_999 / 30_001, "billing")
+
+
 # -------------------------------------------------------------------- named tables
 
 
