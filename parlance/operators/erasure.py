@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.operators.history import (
+    COMPRESSION,
     completed_steps,
     mark_step_done,
     read_history,
@@ -25,6 +26,9 @@ from parlance.operators.history import (
 )
 
 CODE_COLUMNS = ["session_code", "original_session_code"]
+# Up to so many requested codes are sent to every task. The tables' rows then stay where they are read,
+# and the files written aside hold as few days as those of the table.
+SENT_CODES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,10 +61,10 @@ def _set_aside(spark: SparkSession, table: StoredTable, codes: DataFrame, folder
     kept = marked.where(~hit).select(*stored.columns)
     if table.date_col:
         kept = kept.where(F.col(table.date_col).isin(spark.read.parquet(f"{folder}/report").first()["days"]))
-    kept.write.mode("overwrite").parquet(f"{folder}/kept")
+    kept.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{folder}/kept")
 
 
-def _erase(spark: SparkSession, table: StoredTable, codes: DataFrame, folder: str) -> DataFrame:
+def _erase(spark: SparkSession, table: StoredTable, codes: DataFrame, sent: bool, folder: str) -> DataFrame:
     log = f"{folder}/finished"
     if "set_aside" not in completed_steps(spark, log):
         if not table_exists(spark, table.path) or (table.date_col and not stored_days(spark, table.path, table.date_col)):
@@ -71,7 +75,7 @@ def _erase(spark: SparkSession, table: StoredTable, codes: DataFrame, folder: st
     taken = report.first()
     if taken["erased_rows"] and "replaced" not in completed_steps(spark, log):
         if table.date_col:
-            replace_days(spark, kept, table.path, table.date_col, taken["days"])
+            replace_days(spark, kept, table.path, table.date_col, taken["days"], rebalance=not sent)
         else:
             snapshot_overwrite(kept, table.path)
         mark_step_done(spark, log, "replaced")
@@ -96,8 +100,10 @@ def erase_sessions(spark: SparkSession, tables: Mapping[str, StoredTable], codes
         codes.write.mode("overwrite").parquet(f"{folder}/codes")
         mark_step_done(spark, f"{folder}/finished", "requested")
     codes = spark.read.parquet(f"{folder}/codes")
+    sent = codes.count() <= SENT_CODES
+    codes = F.broadcast(codes) if sent else codes
     reports = [
-        _erase(spark, table, codes, f"{folder}/{name}").select(F.lit(name).alias("table_name"), "erased_rows", "kept_rows", "erased_sessions")
+        _erase(spark, table, codes, sent, f"{folder}/{name}").select(F.lit(name).alias("table_name"), "erased_rows", "kept_rows", "erased_sessions")
         for name, table in tables.items()
     ]
     return reduce(DataFrame.unionByName, reports)

@@ -56,3 +56,19 @@ def test_a_stopped_erasure_is_completed(spark, scratch, tables, monkeypatch):
     lost = erase_sessions(spark, tables, _codes(spark, "a", "x"), f"{scratch}/run").collect()
     assert [tuple(r) for r in lost] == [("dated", 3, 3, 2), ("snapshot", 1, 2, 1), ("missing", 0, 0, 0)]
     assert _held(spark, tables) == KEPT
+
+
+@pytest.mark.parametrize("most_sent", [1_000_000, 0])
+def test_rows_are_shuffled_only_for_very_many_requests(spark, scratch, tables, monkeypatch, most_sent):
+    shuffled, replace_days = [], erasure.replace_days
+
+    def watched(spark, rows, *args, rebalance=True):
+        shuffled.append(rebalance)
+        replace_days(spark, rows, *args, rebalance=rebalance)
+
+    monkeypatch.setattr(erasure, "SENT_CODES", most_sent)
+    monkeypatch.setattr(erasure, "replace_days", watched)
+    lost = erase_sessions(spark, tables, _codes(spark, "a", "x"), f"{scratch}/run").collect()
+    assert [tuple(r) for r in lost] == [("dated", 3, 3, 2), ("snapshot", 1, 2, 1), ("missing", 0, 0, 0)]
+    assert _held(spark, tables) == KEPT
+    assert shuffled == [most_sent == 0]
