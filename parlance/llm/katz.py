@@ -30,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parlance.llm.texts import text_bytes
@@ -192,26 +192,28 @@ def build(spark: SparkSession, texts: DataFrame) -> Model:
 
     chance = _discounted(F.col("n"), keep_word) / (tokens + 1)
     words = words.withColumn("chance", chance)
-    context = counts.where("length = 1").select(F.col("word").alias("before"), F.col("n").alias("total"))
-    known = pairs.join(words.select("word", "chance"), "word").join(context, "before")
-    known = known.withColumn("own", _discounted(F.col("n"), keep_pair) / (F.col("total") + 1))
-    known.select("before", "word", "n", "own", "chance").write.parquet(f"{folder}/pairs")
-    known = spark.read.parquet(f"{folder}/pairs")
-    backoff = known.groupBy("before").agg(((1 - F.sum("own")) / (1 - F.sum("chance"))).alias("backoff")).checkpoint()
-    after = backoff.withColumnRenamed("before", "word")
-    weight = F.coalesce("backoff", F.lit(1.0))
-    single = words.join(after, "word", "left").select(
-        F.col("word").alias("entry"), "n", F.log10(F.col("chance") * weight).alias("value"), F.lit(True).alias("is_word")
-    )
-    double = known.join(backoff, "before").select(
+    after = Window.partitionBy("before")
+    known = pairs.join(words.select("word", "chance"), "word")
+    known = known.withColumn("own", _discounted(F.col("n"), keep_pair) / (F.sum("n").over(after) + 1))
+    known = known.withColumn("backoff", (1 - F.sum("own").over(after)) / (1 - F.sum("chance").over(after)))
+    double = known.select(
+        "before",
+        "backoff",
         pair_key(F.col("before"), F.col("word")).alias("entry"),
         "n",
         F.log10(F.col("own") / (F.col("backoff") * F.col("chance"))).alias("value"),
         F.lit(False).alias("is_word"),
     )
-    single.unionByName(double).write.parquet(f"{folder}/entries")
+    double.write.parquet(f"{folder}/pairs")
+    double = spark.read.parquet(f"{folder}/pairs")
+    backoff = double.groupBy("before").agg(F.first("backoff").alias("backoff")).checkpoint()
+    weight = F.coalesce("backoff", F.lit(1.0))
+    single = words.join(backoff.withColumnRenamed("before", "word"), "word", "left").select(
+        F.col("word").alias("entry"), "n", F.log10(F.col("chance") * weight).alias("value"), F.lit(True).alias("is_word")
+    )
+    single.write.parquet(f"{folder}/words")
     start = backoff.where(F.col("before") == signed(START)).first()
-    entries = spark.read.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/words").unionByName(double.drop("before", "backoff"))
     return Model(entries, tokens, distinct, unknown, float(np.log10(start["backoff"])) if start else 0.0)
 
 
