@@ -8,6 +8,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -277,6 +278,16 @@ def test_katz_scores_follow_the_recursion(docs, texts, none):
     assert katz.score_documents(none, F.lit(True))[0].count() == 0
 
 
+def test_katz_model_stores_less_than_the_text(spark, scratch, monkeypatch):
+    rng, words = random.Random(5), prose(5, 2000)
+    bodies = [" ".join(rng.choices(words, k=5000)) for _ in range(40)]  # nearly every pair is new
+    monkeypatch.setattr(katz, "job_folder", lambda *_: scratch)
+    scored, _ = katz.score_documents(spark.createDataFrame([*enumerate(bodies)], "doc_id long, text string"), F.col("doc_id") % 4 != 1)
+    assert scored.count() == len(bodies)
+    files = [p for p in Path(scratch.removeprefix("file:")).rglob("*") if p.is_file()]
+    assert files and sum(p.stat().st_size for p in files) < sum(map(len, bodies))
+
+
 def test_quality_model_separates_symbols_from_prose(spark):
     rows = [(i, " ".join(w + ("###" if i % 2 else "") for w in prose(i, 60)), 1 - i % 2) for i in range(80)] + [(99, None, None)]
     frame = quality_model.described(spark.createDataFrame(rows, "doc_id long, text string, label int"), "text", F.col("doc_id"), F.col("label"))
