@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from parlance.llm.components import components
 from parlance.llm.texts import text_bytes, text_key
+from parlance.store import brief_shuffles
 
 SHINGLE_WORDS = 3
 PERCENT = 85
@@ -278,12 +279,13 @@ def near_duplicates(
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links reach from the document."""
     body = F.col(f"`{text}`")
     prints = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), text_key(body).alias("key"), sketch(body, shingle).alias("s"))
-    prints = prints.select("doc_id", "key", "s.*").checkpoint()
-    sets = prints.where("n > 0").groupBy("set").agg(
-        F.min("key").alias("key"), F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("tokens").alias("tokens")
-    )
-    sets = sets.checkpoint()
-    groups = similar_sets(sets, docs.select(text_key(body).alias("key"), body.alias("text")), shingle, percent)
+    with brief_shuffles(docs.sparkSession):
+        prints = prints.select("doc_id", "key", "s.*").checkpoint()
+        sets = prints.where("n > 0").groupBy("set").agg(
+            F.min("key").alias("key"), F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("tokens").alias("tokens")
+        )
+        sets = sets.checkpoint()
+        groups = similar_sets(sets, docs.select(text_key(body).alias("key"), body.alias("text")), shingle, percent)
     rooted = sets.select("set", "low").join(groups.toDF("set", "root"), "set", "left")
     rooted = rooted.select("set", "low", F.coalesce("root", "set").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))

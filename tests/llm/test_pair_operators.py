@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -72,6 +73,16 @@ def test_no_texts_have_no_groups(docs):
     assert chosen_path.near_duplicates(docs.where("text IS NULL")).count() == 1
 
 
+def test_near_duplicates_leave_no_shuffle_files(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    held = lambda: {p.name for d in disks for p in Path(d).rglob("shuffle_*.data")}
+    rows = [(i, " ".join(f"w{(i // 2 * 31 + k) % 997}" for k in range(60))) for i in range(40)]
+    before = held()
+    found = chosen_path.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert not held() - before
+    assert found.count() == len(rows)
+
+
 def test_links_join_what_all_links_would():
     rng = np.random.default_rng(5)
     base = [np.unique(rng.integers(0, 1 << 60, 40, dtype=np.uint64)) for _ in range(6)]
